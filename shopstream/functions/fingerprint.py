@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _CANONICAL_NAN = np.frombuffer(np.array([0x7FF8000000000000], dtype="<u8").tobytes(), dtype="<f8")[0]
 
@@ -23,7 +24,7 @@ def fingerprint_bytes(values) -> str:
     return hashlib.sha256(arr.tobytes()).hexdigest()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fingerprint_udf(vectors: pd.Series) -> pd.Series:
     return vectors.map(fingerprint_bytes)
 

@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = INPUT_TABLES.get(name)
     if schema is None:
         return df
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
     return df.select(*names)
 
 
