@@ -37,7 +37,7 @@ def _feature_pipeline(min_df: float) -> Pipeline:
 def _classifier(reg: float) -> LogisticRegression:
     return LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_prob",
                               rawPredictionCol="_raw", predictionCol="_pred", regParam=reg,
-                              elasticNetParam=0.0, maxIter=50, tol=1e-6)
+                              elasticNetParam=0.0, maxIter=30, tol=1e-5)
 
 
 def log_loss(p: F.Column, y: F.Column) -> F.Column:
@@ -83,7 +83,7 @@ def save_model(model: IntentModel, spark, path: str) -> str:
 
 
 def train_intent_model(split_df: DataFrame, seed: str = "0", valid_share: float = 0.2,
-                       regs=(0.0, 0.01, 0.1, 1.0), min_df: float = 2.0) -> tuple[IntentModel, dict]:
+                       regs=(0.003, 0.03, 0.3), min_df: float = 2.0) -> tuple[IntentModel, dict]:
     """Fit on ``split == 'train'`` rows; choose the regularization on a hashed
     hold-out of them. The n-gram vocabulary is fitted once and the candidate
     classifiers train on the same cached feature vectors."""
