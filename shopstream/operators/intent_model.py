@@ -9,6 +9,7 @@ used for fitting. Training and scoring are ordinary distributed MLlib jobs.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.text import md5_fraction, seeded_key
 
 EPS = 1e-7
+ROWS_PER_PARTITION = 100_000
 UNKNOWN_ID = -1
 
 
@@ -92,7 +94,12 @@ def train_intent_model(split_df: DataFrame, seed: str = "0", valid_share: float
     features = _feature_pipeline(min_df).fit(train)
     vectors = features.transform(train).select("session_id_hash", "tokens", "_label", "_features")
     hold = md5_fraction(seeded_key(seed + "-select", F.col("session_id_hash"))) < valid_share
-    vectors = vectors.withColumn("_hold", hold).cache()
+    # Each optimizer iteration is one pass over the cached vectors; size the
+    # partitions by rows so small sets do not pay per-task overhead.
+    rows = train.count()
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4,
+                       math.ceil(rows / ROWS_PER_PARTITION)))
+    vectors = vectors.withColumn("_hold", hold).repartition(parts).cache()
     fit_rows = vectors.where(~F.col("_hold"))
     hold_rows = vectors.where(F.col("_hold"))
     best = None

@@ -35,7 +35,7 @@ def parse_payload(raw: Column) -> Column:
     Text that is not an object lands in ``_corrupt_record`` with every field
     null.
     """
-    fixed = F.regexp_replace(raw, _PY_NONE, "$1null$2")
+    fixed = F.when(raw.startswith("{'"), F.regexp_replace(raw, _PY_NONE, "$1null$2")).otherwise(raw)
     return F.from_json(fixed, _PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
                                                 "columnNameOfCorruptRecord": "_corrupt_record",
                                                 "allowSingleQuotes": "true"})
