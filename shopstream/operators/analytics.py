@@ -161,3 +161,26 @@ def catalog_coverage(browsing: DataFrame, catalog: DataFrame, units: DataFrame)
         F.count_if(has_rows & vec).alias("viewed_with_vector"),
         F.count_if(F.coalesce(F.col("_listed"), F.lit(False))).alias("catalog_skus"),
         F.count_if(F.coalesce(F.col("_listed"), F.lit(False)) & ~has_rows).alias("never_viewed"))
+
+
+# Reference SQL (DuckDB) over the exports.
+SKU_ACTIVITY_SQL = """
+WITH a AS (
+  SELECT product_sku_hash,
+    count(*) FILTER (WHERE product_action = 'detail') AS details,
+    count(*) FILTER (WHERE product_action = 'add') AS adds,
+    count(*) FILTER (WHERE product_action = 'remove') AS removes,
+    count(*) FILTER (WHERE product_action = 'purchase') AS purchases,
+    count(DISTINCT session_id_hash) FILTER (WHERE product_action = 'detail') AS detail_sessions
+  FROM browsing_train WHERE product_sku_hash IS NOT NULL GROUP BY 1)
+SELECT a.*, a.product_sku_hash IN (SELECT product_sku_hash FROM sku_to_content WHERE product_sku_hash IS NOT NULL) AS in_catalog
+FROM a
+"""
+
+TOP_VIEWED_SKUS_SQL = """
+WITH c AS (SELECT product_sku_hash, count(*) AS count FROM browsing_train
+           WHERE product_action = 'detail' AND product_sku_hash IS NOT NULL GROUP BY 1)
+SELECT CAST(rank AS INTEGER) AS rank, product_sku_hash, count FROM (
+  SELECT row_number() OVER (ORDER BY count DESC, product_sku_hash) AS rank, * FROM c)
+WHERE rank <= 100
+"""

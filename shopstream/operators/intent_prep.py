@@ -91,3 +91,23 @@ def intent_tensor_shapes(padded: DataFrame) -> DataFrame:
         length.cast("int").alias("padded_length"),
         (F.coalesce(F.min(F.size("padded")) == length, F.lit(True))).alias("all_equal_length"),
         F.count_if((F.col("label") == 1) & F.array_contains("padded", 4)).alias("purchase_in_positive"))
+
+
+# Reference SQL (DuckDB) over the export ``browsing_train``.
+INTENT_EVENTS_SQL = """
+SELECT session_id_hash, event_type, coalesce(product_action, '') AS product_action,
+  server_timestamp_epoch_ms
+FROM browsing_train
+"""
+
+ACTION_SEQUENCES_SQL = """
+WITH t AS (
+  SELECT session_id_hash, server_timestamp_epoch_ms, event_type, product_action,
+    CASE WHEN product_action IS NOT NULL AND product_action <> '' THEN product_action
+         WHEN event_type = 'pageview' THEN 'view' END AS token
+  FROM browsing_train WHERE session_id_hash IS NOT NULL)
+SELECT session_id_hash,
+  list(token ORDER BY server_timestamp_epoch_ms, event_type NULLS FIRST, product_action NULLS FIRST) AS tokens,
+  CAST(count(*) AS INTEGER) AS n_tokens
+FROM t WHERE token IS NOT NULL GROUP BY session_id_hash
+"""

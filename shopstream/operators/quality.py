@@ -237,3 +237,14 @@ def raw_payload_checks(raw: DataFrame) -> DataFrame:
     return (counts.join(shared, "organization_id", "left")
             .select("organization_id", "rows", "unparsed", "no_event_type", "null_session",
                     F.coalesce("shared_sessions", F.lit(0)).cast("bigint").alias("shared_sessions")))
+
+
+# Reference SQL (DuckDB) for the quarantine rule over ``browsing_train``.
+QUARANTINE_SQL = """
+SELECT *, CASE
+  WHEN session_id_hash IS NULL THEN 'null_session'
+  WHEN event_type IS NULL OR event_type NOT IN ('pageview', 'event_product') THEN 'bad_event_type'
+  WHEN product_action IS NOT NULL AND product_action NOT IN ('', 'detail', 'add', 'remove', 'purchase')
+    THEN 'bad_action' END AS reason
+FROM browsing_train
+"""

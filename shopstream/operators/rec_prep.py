@@ -160,3 +160,51 @@ def event_positions(browsing: DataFrame) -> DataFrame:
     w = Window.partitionBy("session_id_hash").orderBy(*order)
     return (browsing.where(F.col("session_id_hash").isNotNull())
             .withColumn("position", F.row_number().over(w).cast("int")))
+
+
+# Reference SQL (DuckDB) over the export ``browsing_train``.
+DETAIL_EVENTS_SQL = """
+SELECT session_id_hash, product_sku_hash, server_timestamp_epoch_ms
+FROM browsing_train WHERE product_action = 'detail'
+"""
+
+ITEM_SEQUENCES_SQL = """
+SELECT session_id_hash, min(server_timestamp_epoch_ms) AS start_time,
+  list(product_sku_hash ORDER BY server_timestamp_epoch_ms, product_sku_hash) AS items,
+  CAST(count(*) AS INTEGER) AS n_items
+FROM browsing_train
+WHERE product_action = 'detail' AND session_id_hash IS NOT NULL AND product_sku_hash IS NOT NULL
+GROUP BY session_id_hash
+"""
+
+TRAINING_SESSIONS_SQL = f"""
+WITH s AS ({ITEM_SEQUENCES_SQL}), k AS (SELECT * FROM s WHERE n_items BETWEEN 3 AND 20),
+r AS (SELECT *, row_number() OVER (ORDER BY start_time, session_id_hash) AS rn,
+             count(*) OVER () AS n FROM k)
+SELECT session_id_hash, start_time, items,
+  CASE WHEN rn <= floor(n * 0.95) THEN 'train' ELSE 'valid' END AS split
+FROM r
+"""
+
+ITEM_VOCABULARY_SQL = f"""
+WITH t AS ({TRAINING_SESSIONS_SQL}),
+c AS (SELECT item AS product_sku_hash, count(*) AS count
+      FROM (SELECT unnest(items) AS item FROM t WHERE split = 'train') GROUP BY 1)
+SELECT product_sku_hash, count,
+  CAST(row_number() OVER (ORDER BY count DESC, product_sku_hash) AS INTEGER) AS id
+FROM c WHERE count >= 3
+"""
+
+MASKED_ITEM_CORPUS_SQL = f"""
+WITH t AS ({TRAINING_SESSIONS_SQL}),
+x AS (SELECT session_id_hash, items, 1 AS copy FROM t WHERE split = 'train'),
+e AS (SELECT session_id_hash, copy, items, i, items[i] AS item,
+        CAST(('0x' || substr(md5('0:' || session_id_hash || ':' || copy || ':' || i), 1, 8)) AS UBIGINT)
+          / 4294967296.0 < 0.25 AS masked
+      FROM x, range(1, len(items) + 1) r(i))
+SELECT session_id_hash, copy,
+  string_agg(CASE WHEN masked THEN '[MASK]' ELSE item END, ' ' ORDER BY i) AS text,
+  string_agg(item, ' ' ORDER BY i) AS target,
+  CAST(count(*) FILTER (WHERE masked) AS INTEGER) AS n_masked
+FROM e GROUP BY session_id_hash, copy
+"""
