@@ -36,12 +36,14 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
                  query_key: str = "request_id", query_vec: str = "vector",
                  item_key: str = "product_sku_hash", item_vec: str = "unit",
                  exclude_same_key: bool = False, block_queries: int = 1024,
-                 block_items: int = 4096) -> DataFrame:
+                 block_items: int = 4096, group_col: str | None = None) -> DataFrame:
     """``(query_key, rank, item_key, score)``: the ``k`` best items per query.
 
     Ties (equal scores after rounding to 9 decimals) go to the smaller item
     key. With ``exclude_same_key`` an item never matches the query of the same
-    key (for item-to-item similarity).
+    key (for item-to-item similarity). With ``group_col`` (present on both
+    sides) a query is only scored against items of its own groups; a query
+    may appear in several groups, an item in one.
     """
     spark = queries.sparkSession
     n_q = queries.count()
@@ -53,14 +55,19 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
         return spark.createDataFrame([], schema)
     blocks, shards = _block_counts(n_q, n_i, block_queries, block_items,
                                    spark.sparkContext.defaultParallelism)
-    q = (queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"))
-         .withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(blocks)))
+    # Block keys must have the same type on both sides for the cogroup's
+    # hash partitioning to bring matching groups together.
+    group = [F.col(group_col).cast("int").alias("_g")] if group_col else [F.lit(0).alias("_g")]
+    q = (queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), *group)
+         .withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(blocks)).cast("int"))
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    it = (items.select(F.col(item_key).alias("_ik"), F.col(item_vec).alias("_iv"))
-          .withColumn("_ib", F.pmod(F.xxhash64("_ik"), F.lit(shards)))
+    it = (items.select(F.col(item_key).alias("_ik"), F.col(item_vec).alias("_iv"), *group)
+          .withColumn("_ib", F.pmod(F.xxhash64("_ik"), F.lit(shards)).cast("int"))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def best(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
+        qdf = qdf.drop(columns=["_g"], errors="ignore")
+        idf = idf.drop(columns=["_g"], errors="ignore")
         empty = pd.DataFrame({"_qk": pd.Series([], dtype=object), "_ik": pd.Series([], dtype=object),
                               "score": pd.Series([], dtype="float64"),
                               "_key": pd.Series([], dtype="float64")})
@@ -90,9 +97,57 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
         return pd.concat(outs, ignore_index=True) if outs else empty
 
     schema = f"_qk {out_key_type}, _ik {item_key_type}, score double, _key double"
-    cand = (q.groupBy("_qb", "_ib").cogroup(it.groupBy("_qb", "_ib"))
+    cand = (q.groupBy("_g", "_qb", "_ib").cogroup(it.groupBy("_g", "_qb", "_ib"))
             .applyInPandas(best, schema))
     w = Window.partitionBy("_qk").orderBy(F.col("_key").desc(), F.col("_ik").asc())
     return (cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("_qk").alias(query_key), F.col("rank").cast("int"),
                     F.col("_ik").alias(item_key), "score"))
+
+
+def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_hash",
+                       vec: str = "unit", cells: int | None = None, probes: int | None = None,
+                       seed: int = 11) -> DataFrame:
+    """Approximate item-to-item top-k with an inverted-file index.
+
+    MLlib k-means (cosine) splits the items into about sqrt(n) cells; each
+    item lives in its nearest cell and probes its ``probes`` nearest cells.
+    Exact cosines are computed only between an item and the items of the cells
+    it probes, so the work is about ``probes / cells`` of the exact product.
+    The centroid table (cells × dimension) is the only thing shipped to the
+    workers whole, and its size is checked.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    n = units.count()
+    spark = units.sparkSession
+    if n == 0:
+        return spark.createDataFrame([], f"`{key}` string, rank int, similar_sku_hash string, score double")
+    cells = cells or max(1, int(round(math.sqrt(n))))
+    probes = min(cells, probes or max(2, math.ceil(cells * 0.25)))
+    features = units.select(key, vec, array_to_vector(F.col(vec)).alias("_features"))
+    model = KMeans(k=cells, seed=seed, maxIter=20, distanceMeasure="cosine",
+                   featuresCol="_features").fit(features)
+    centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
+    if centers.nbytes > 64 * 1024 * 1024:
+        raise ValueError("too many cells for the centroid table; lower 'cells'")
+    shared = spark.sparkContext.broadcast(centers)
+    take = probes
+
+    def assign(batches):
+        cmat = shared.value
+        for pdf in batches:
+            mat = np.vstack(pdf[vec].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
+            order = np.argsort(-(mat @ cmat.T), axis=1, kind="stable")[:, :take]
+            yield pd.DataFrame({key: pdf[key].to_numpy(), "_home": order[:, 0].astype("int32"),
+                                "_probe": [list(map(int, r)) for r in order]})
+
+    placed = units.select(key, vec).mapInPandas(
+        assign, f"`{key}` string, _home int, _probe array<int>")
+    located = units.join(placed, key)
+    queries = located.select(key, F.col(vec).alias("_qvec"), F.explode("_probe").alias("_cell"))
+    items = located.select(F.col(key).alias("similar_sku_hash"), vec, F.col("_home").alias("_cell"))
+    top = top_k_by_dot(queries, items, k, key, "_qvec", "similar_sku_hash", vec,
+                       exclude_same_key=True, group_col="_cell")
+    return top.select(key, "rank", "similar_sku_hash", "score")

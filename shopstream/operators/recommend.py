@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import md5_prefix_number, seeded_key
 from ..functions.vectors import has_nan, mean_of_arrays, norm, scale_to_unit
-from .knn import top_k_by_dot
+from .knn import approx_top_k_cells, top_k_by_dot
 from .rec_prep import CONTEXT_LENGTH, request_items
 
 TOP_K = 10
@@ -116,3 +116,9 @@ def similar_items(units: DataFrame, k: int = TOP_K) -> DataFrame:
                        k, "product_sku_hash", "vector", "similar_sku_hash", "unit",
                        exclude_same_key=True)
     return top.select("product_sku_hash", "rank", "similar_sku_hash", "score")
+
+
+def approx_similar_items(units: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
+    """Approximate :func:`similar_items` through k-means cells; scores are exact
+    cosines of the returned pairs, recall depends on ``probes``."""
+    return approx_top_k_cells(units, k, probes=probes)

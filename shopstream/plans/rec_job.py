@@ -90,6 +90,10 @@ def similar_items(spark: SparkSession, root: str) -> DataFrame:
     return recommend.similar_items(catalog_unit_vectors(spark, root))
 
 
+def approx_similar_items(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.approx_similar_items(catalog_unit_vectors(spark, root))
+
+
 def item_embeddings_train(spark: SparkSession, root: str) -> DataFrame:
     training = training_sessions(spark, root)
     return embeddings.train_item_vectors(training, rec_prep.item_vocabulary(training))

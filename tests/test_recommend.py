@@ -21,13 +21,17 @@ def test_scores_of_the_worked_example(spark):
     assert math.isclose(top[0].score, 1 / math.sqrt(2)) and math.isclose(top[1].score, 0.5)
 
 
-def test_blocked_top_k_equals_brute_force(spark):
+import pytest
+
+
+@pytest.mark.parametrize("block_items", [128, 100000])
+def test_blocked_top_k_equals_brute_force(spark, block_items):
     rng = np.random.default_rng(3)
     items = [(f"i{j:04d}", [float(x) for x in np.round(rng.normal(size=4), 1)]) for j in range(900)]
     queries = [(q, [float(x) for x in rng.normal(size=4)]) for q in range(300)]
     it = spark.createDataFrame(items, "product_sku_hash string, unit array<double>")
     qs = spark.createDataFrame(queries, "request_id bigint, vector array<double>")
-    got = top_k_by_dot(qs, it, 5, block_queries=64, block_items=128).collect()
+    got = top_k_by_dot(qs, it, 5, block_queries=64, block_items=block_items).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.request_id, []).append((r.rank, r.product_sku_hash))
@@ -36,6 +40,7 @@ def test_blocked_top_k_equals_brute_force(spark):
         s = np.round(imat @ np.array(v), 9)
         want = sorted(range(len(items)), key=lambda j: (-s[j], items[j][0]))[:5]
         assert [k for _, k in sorted(by_q[q])] == [items[j][0] for j in want]
+    assert len(by_q) == len(queries)
 
 
 def test_similar_items_never_lists_itself(spark):
@@ -72,3 +77,19 @@ def test_fallback_offsets(spark):
            recommend.fallback_recommendations(req, vec, vocab).orderBy("rank").collect()]
     o = int(hashlib.md5(b"0:5").hexdigest()[:8], 16) % 12
     assert got == [f"k{(o + j) % 12 + 1}" for j in range(10)]
+
+
+def test_approximate_similar_items_recall(spark):
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(6, 8))
+    rows = [(f"k{i:03d}", [float(x) for x in centers[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(240)]
+    u = units(spark, rows)
+    exact = {}
+    for r in recommend.similar_items(u).collect():
+        exact.setdefault(r.product_sku_hash, set()).add(r.similar_sku_hash)
+    approx = {}
+    for r in recommend.approx_similar_items(u).collect():
+        approx.setdefault(r.product_sku_hash, set()).add(r.similar_sku_hash)
+        assert r.product_sku_hash != r.similar_sku_hash
+    recall = sum(len(exact[k] & approx.get(k, set())) / len(exact[k]) for k in exact) / len(exact)
+    assert recall >= 0.9
