@@ -52,11 +52,15 @@ def browsing_flattened(raw: DataFrame) -> DataFrame:
 
     A payload that does not parse gives null in all four fields; the row stays.
     """
-    p = parse_payload(F.col("raw_browsing_event"))
-    ok = p["_corrupt_record"].isNull()
-    return raw.select(
+    # Parse into one struct column first: Catalyst keeps an expensive
+    # expression that is referenced several times in its own projection
+    # instead of inlining it once per field.
+    parsed = raw.select("session_id_hash", "organization_id", "server_timestamp",
+                        parse_payload(F.col("raw_browsing_event")).alias("_p"))
+    ok = F.col("_p._corrupt_record").isNull()
+    return parsed.select(
         "session_id_hash", "organization_id", "server_timestamp",
-        *[F.when(ok, p[f]).alias(f) for f in PAYLOAD_FIELDS])
+        *[F.when(ok, F.col(f"_p.{f}")).alias(f) for f in PAYLOAD_FIELDS])
 
 
 def distinct_events(flat: DataFrame) -> DataFrame:
@@ -67,9 +71,11 @@ def distinct_events(flat: DataFrame) -> DataFrame:
     kept, exact copies included. Rows without session, time or type are dropped.
     """
     group = Window.partitionBy("session_id_hash", "organization_id", "server_timestamp")
+    # Rows without a type never equal the winner (``min`` skips nulls), so the
+    # type test happens after the window; a filter on the parsed type before
+    # it would be pushed below the projection and parse the payload again.
     return (flat
-            .where(F.col("session_id_hash").isNotNull() & F.col("server_timestamp").isNotNull()
-                   & F.col("event_type").isNotNull())
+            .where(F.col("session_id_hash").isNotNull() & F.col("server_timestamp").isNotNull())
             .withColumn("_winner", F.min("event_type").over(group))
             .where(F.col("event_type") == F.col("_winner"))
             .select("session_id_hash", "server_timestamp", "organization_id", *PAYLOAD_FIELDS,
