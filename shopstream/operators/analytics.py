@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .warehouse import DISTINCT_EVENTS_SQL as _DISTINCT_EVENTS_SQL
 from .warehouse import SESSION_KEYS
 
 PRODUCT_ACTIONS = ["detail", "add", "remove", "purchase"]
@@ -184,3 +185,19 @@ SELECT CAST(rank AS INTEGER) AS rank, product_sku_hash, count FROM (
   SELECT row_number() OVER (ORDER BY count DESC, product_sku_hash) AS rank, * FROM c)
 WHERE rank <= 100
 """
+
+# Reference SQL (DuckDB) for the daily funnel, over ``browsing_train_raw``.
+
+
+DAILY_FUNNEL_SQL = f"""
+WITH d AS ({_DISTINCT_EVENTS_SQL}),
+s AS (SELECT session_id_hash, organization_id, min(server_timestamp) AS start_time,
+        bool_or(coalesce(normalized_action = 'detail', false)) AS det,
+        bool_or(coalesce(contains(normalized_action, 'add'), false)) AS cart,
+        bool_or(coalesce(normalized_action = 'purchase', false)) AS pur
+      FROM d GROUP BY 1, 2)
+SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, organization_id, count(*) AS sessions,
+  count(*) FILTER (WHERE det) AS detail_sessions, count(*) FILTER (WHERE cart) AS cart_sessions,
+  count(*) FILTER (WHERE pur) AS purchase_sessions
+FROM s GROUP BY 1, 2
+"""

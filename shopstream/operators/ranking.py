@@ -54,3 +54,29 @@ def first_rows(df: DataFrame, order: list[Column], k: int, probe: str | None = N
             work = narrowed
     ranked = with_global_rank(work, order, "_head_rank")
     return ranked.where(F.col("_head_rank") <= k).drop("_head_rank")
+
+
+def with_position_in_group(df: DataFrame, group: str, order: list[Column],
+                           position_col: str = "position") -> DataFrame:
+    """1-based position of each row within ``group`` in ``order``, exact.
+
+    Unlike ``row_number()`` over a window partitioned by ``group``, a group
+    holding a large share of all rows is not moved into one task: the rows are
+    range-partitioned on (group, order), which can split one group across
+    partitions, and each (partition, group) pair learns how many rows of its
+    group sit in earlier partitions. That table has one row per pair, so it
+    grows with the number of groups, not with their size.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = (df.where(F.col(group).isNotNull()).orderBy(F.col(group), *order)
+               .withColumn("_mono", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mono"), 33)
+    index = F.col("_mono").bitwiseAND(F.lit(_LOW_BITS))
+    pieces = (ordered.groupBy(part.alias("_part"), F.col(group))
+              .agg(F.min(index).alias("_first"), F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = ordered.withColumn("_part", part).join(offsets.drop("_n"), ["_part", group])
+    return (placed.withColumn(position_col, (F.col("_before") + index - F.col("_first") + 1).cast("int"))
+            .drop("_part", "_mono", "_first", "_before"))

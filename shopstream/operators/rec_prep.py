@@ -4,11 +4,11 @@ masked-item text)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import md5_fraction, seeded_key, split_list
-from .ranking import with_global_rank
+from .ranking import with_global_rank, with_position_in_group
 
 DETAIL_EVENT_COLUMNS = ["session_id_hash", "product_sku_hash", "server_timestamp_epoch_ms"]
 CONTEXT_LENGTH = 19
@@ -157,9 +157,8 @@ def event_positions(browsing: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in
              ["server_timestamp_epoch_ms", "event_type", "product_action", "product_sku_hash",
               "hashed_url"]]
-    w = Window.partitionBy("session_id_hash").orderBy(*order)
-    return (browsing.where(F.col("session_id_hash").isNotNull())
-            .withColumn("position", F.row_number().over(w).cast("int")))
+    return with_position_in_group(browsing, "session_id_hash", order).select(
+        *browsing.columns, "position")
 
 
 # Reference SQL (DuckDB) over the export ``browsing_train``.
@@ -208,3 +207,10 @@ SELECT session_id_hash, copy,
   CAST(count(*) FILTER (WHERE masked) AS INTEGER) AS n_masked
 FROM e GROUP BY session_id_hash, copy
 """
+
+EVENT_POSITIONS_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY session_id_hash ORDER BY server_timestamp_epoch_ms,
+    event_type NULLS FIRST, product_action NULLS FIRST, product_sku_hash NULLS FIRST,
+    hashed_url NULLS FIRST) AS INTEGER) AS position
+FROM browsing_train WHERE session_id_hash IS NOT NULL
+"""

@@ -122,3 +122,44 @@ def approx_similar_items(units: DataFrame, k: int = TOP_K, probes: int | None =
     """Approximate :func:`similar_items` through k-means cells; scores are exact
     cosines of the returned pairs, recall depends on ``probes``."""
     return approx_top_k_cells(units, k, probes=probes)
+
+
+# Reference SQL (DuckDB) over ``sku_to_content`` and ``rec_requests``.
+_PARSED_CATALOG_SQL = """
+SELECT product_sku_hash,
+  CASE WHEN description_vector IS NULL OR trim(description_vector, '[] ') = '' THEN []::DOUBLE[]
+       ELSE list_transform(string_split(trim(description_vector, '[] '), ','),
+              lambda x: CASE WHEN trim(x) = '' THEN 'NaN'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END)
+  END AS v
+FROM sku_to_content
+"""
+
+CATALOG_UNIT_VECTORS_SQL = f"""
+WITH p AS ({_PARSED_CATALOG_SQL}),
+ok AS (SELECT * FROM p WHERE len(v) > 0 AND NOT list_bool_or(list_transform(v, lambda x: isnan(x)))),
+common AS (SELECT len(v) AS n FROM p WHERE len(v) > 0 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+pick AS (SELECT product_sku_hash, min(v) AS v FROM ok WHERE len(v) = (SELECT n FROM common) GROUP BY 1),
+nrm AS (SELECT product_sku_hash, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM pick)
+SELECT product_sku_hash,
+  CASE WHEN norm = 0 THEN list_transform(v, lambda x: x * 0.0) ELSE list_transform(v, lambda x: x / norm) END AS unit,
+  norm
+FROM nrm
+"""
+
+RECOMMEND_TOP10_SQL = f"""
+WITH u AS ({CATALOG_UNIT_VECTORS_SQL}),
+r AS (SELECT request_id, trim(s) AS sku, i FROM rec_requests,
+        unnest(string_split(CASE WHEN session IS NULL OR session = '' THEN NULL ELSE session END, ','))
+        WITH ORDINALITY AS t(s, i)),
+k AS (SELECT r.request_id, r.i, u.unit FROM r JOIN u ON r.sku = u.product_sku_hash WHERE r.sku <> ''),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY i DESC) AS rn FROM k)
+         WHERE rn <= 19),
+dims AS (SELECT request_id, d, avg(unit[d]) AS x
+         FROM last, range(1, 51) g(d) GROUP BY 1, 2),
+ctx AS (SELECT request_id, list(x ORDER BY d) AS vec FROM dims GROUP BY 1),
+sc AS (SELECT c.request_id, u.product_sku_hash,
+         list_sum(list_transform(range(1, 51), lambda d: c.vec[d] * u.unit[d])) AS score FROM ctx c, u)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, product_sku_hash, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_sku_hash) AS rank
+  FROM sc) WHERE rank <= 10
+"""

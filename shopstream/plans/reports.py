@@ -113,3 +113,13 @@ def validation_history(spark: SparkSession, root: str, flow: str = "checks", run
     back = spark.read.parquet(path).where(F.col("run_id") == run_id)
     return back.select("flow", "run_id", "table_name", "check", "column", "success",
                        "observed_value", "element_count", "unexpected_count")
+
+
+# Reference SQL (DuckDB) for the head cap with its default k.
+EVENT_HEAD_CAP_SQL = """
+SELECT session_id_hash, event_type, product_action, product_sku_hash, server_timestamp_epoch_ms, hashed_url
+FROM browsing_train
+ORDER BY server_timestamp_epoch_ms, session_id_hash NULLS FIRST, event_type NULLS FIRST,
+  product_action NULLS FIRST, product_sku_hash NULLS FIRST, hashed_url NULLS FIRST
+LIMIT 300000
+"""

@@ -65,3 +65,18 @@ def search_results_flat(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     ).select("session_id_hash", "organization_id", "server_timestamp", "query_string",
              F.coalesce(F.col("_sku"), F.lit("")).alias("product_sku_hash"),
              (F.col("_pos") + 1).cast("int").alias("rank"), "query_vector")
+
+
+# Reference SQL (DuckDB) over ``sku_to_content``, with the default tenant and time.
+CONTENT_FLATTENED_SQL = """
+SELECT product_sku_hash, 'org0' AS organization_id,
+  TIMESTAMPTZ '2021-06-05 01:19:47+00' AS ingestion_timestamp,
+  CASE WHEN description_vector IS NULL OR trim(description_vector, '[] ') = '' THEN []::DOUBLE[]
+       ELSE list_transform(string_split(trim(description_vector, '[] '), ','),
+              lambda x: CASE WHEN trim(x) = '' THEN 'NaN'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END) END AS item_vector,
+  CASE WHEN image_vector IS NULL OR trim(image_vector, '[] ') = '' THEN []::DOUBLE[]
+       ELSE list_transform(string_split(trim(image_vector, '[] '), ','),
+              lambda x: CASE WHEN trim(x) = '' THEN 'NaN'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END) END AS image_vector,
+  CAST(round(TRY_CAST(trim(price_bucket) AS DECIMAL(38, 10))) AS DECIMAL(38, 0)) AS price_bucket
+FROM sku_to_content
+"""

@@ -2,8 +2,9 @@
 
 import pytest
 
-from shopstream.operators import analytics, intent_prep, quality, rec_prep
-from shopstream.plans import intent_job, rec_job, reports
+from shopstream.operators import analytics, intent_prep, quality, rec_prep, recommend
+from shopstream.plans import intent_job, rec_job, reports, warehouse_job
+from shopstream.sources import ingest
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -14,9 +15,15 @@ CASES = [
     ("training_sessions", rec_job.training_sessions, rec_prep.TRAINING_SESSIONS_SQL),
     ("item_vocabulary", rec_job.item_vocabulary, rec_prep.ITEM_VOCABULARY_SQL),
     ("masked_item_corpus", rec_job.masked_item_corpus, rec_prep.MASKED_ITEM_CORPUS_SQL),
+    ("ordered_event_positions", reports.ordered_event_positions, rec_prep.EVENT_POSITIONS_SQL),
     ("sku_activity", reports.sku_activity, analytics.SKU_ACTIVITY_SQL),
     ("top_viewed_skus", reports.top_viewed_skus, analytics.TOP_VIEWED_SKUS_SQL),
     ("quarantine_bad_events", intent_job.quarantine_bad_events, quality.QUARANTINE_SQL),
+    ("daily_funnel", warehouse_job.daily_funnel, analytics.DAILY_FUNNEL_SQL),
+    ("catalog_unit_vectors", rec_job.catalog_unit_vectors, recommend.CATALOG_UNIT_VECTORS_SQL),
+    ("recommend_top10", rec_job.recommend_top10, recommend.RECOMMEND_TOP10_SQL),
+    ("content_flattened", reports.content_flattened, ingest.CONTENT_FLATTENED_SQL),
+    ("event_head_cap", reports.event_head_cap, reports.EVENT_HEAD_CAP_SQL),
 ]
 
 

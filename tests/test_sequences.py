@@ -112,3 +112,15 @@ def test_random_split_hash(spark):
     for k, v in got.items():
         h = int(hashlib.md5(f"0:{k}".encode()).hexdigest()[:8], 16) / 2 ** 32
         assert v == ("test" if h < 0.25 else "train")
+
+
+def test_positions_split_a_hot_group_across_partitions(spark):
+    from shopstream.operators.ranking import with_position_in_group
+    hot = [("hot", i % 97, i) for i in range(3000)]
+    rest = [(f"s{i % 40}", i % 7, i) for i in range(1000)]
+    df = spark.createDataFrame(hot + rest, "g string, t int, id int").repartition(9)
+    got = with_position_in_group(df, "g", [F.col("t"), F.col("id")]).collect()
+    want = {}
+    for g, t, i in sorted(hot + rest, key=lambda r: (r[0], r[1], r[2])):
+        want[(g, i)] = len([1 for k in want if k[0] == g]) + 1
+    assert {(r.g, r.id): r.position for r in got} == want
