@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.actions import LABEL_TOKEN_IDS, PAD_ID, local_action_token, one_hot
 from ..functions.text import md5_fraction, seeded_key
-from .labelling import label_sessions, unknown_action_sessions
+from .labelling import label_sessions, label_sql, unknown_action_sessions
 
 INTENT_EVENT_COLUMNS = ["session_id_hash", "event_type", "product_action", "server_timestamp_epoch_ms"]
 
@@ -111,3 +111,6 @@ SELECT session_id_hash,
   CAST(count(*) AS INTEGER) AS n_tokens
 FROM t WHERE token IS NOT NULL GROUP BY session_id_hash
 """
+LABELLED_INTENT_SET_SQL = label_sql(
+    f"SELECT session_id_hash, tokens AS acts FROM ({ACTION_SEQUENCES_SQL})",
+    "session_id_hash", LABEL_TOKEN_IDS)

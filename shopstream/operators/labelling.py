@@ -69,3 +69,26 @@ def unknown_action_sessions(df: DataFrame, actions_col: str, vocabulary: dict[st
     known = list(vocabulary)
     return (df.where(~all_known(actions, vocabulary))
             .select(*keys, F.filter(actions, lambda x: ~x.isin(known)).alias("unknown_actions")))
+
+
+def label_sql(actions_sql: str, keys: str, vocabulary: dict[str, int]) -> str:
+    """Reference SQL (DuckDB) of the labelling rule over a relation with
+    ``keys`` and an ordered ``acts`` list."""
+    known = ", ".join(f"'{k}'" for k in vocabulary)
+    cases = " ".join(f"WHEN '{k}' THEN {v}" for k, v in vocabulary.items())
+    return f"""
+WITH a AS ({actions_sql}),
+k AS (SELECT *, coalesce(list_position(acts, 'add'), 0) AS pa,
+        coalesce(list_position(acts, 'purchase'), 0) AS pp FROM a
+      WHERE coalesce(list_bool_and(list_transform(acts, lambda x: x IN ({known}))), true)),
+l AS (SELECT *, CASE WHEN pp > 0 AND pa > 0 AND pp > pa THEN 1 WHEN pp = 0 AND pa > 0 THEN 0 END AS label
+      FROM k),
+p AS (SELECT *, coalesce(list_position(list_slice(acts, pp + 1, len(acts)), 'purchase'), 0) AS p2
+      FROM l WHERE label IS NOT NULL),
+c AS (SELECT *, CASE WHEN p2 > 0 THEN list_slice(acts, 1, pp + p2 - 1) ELSE acts END AS cut FROM p)
+SELECT {keys}, label,
+  CAST(list_concat([0], list_transform(
+    CASE WHEN label = 1 THEN list_concat(list_slice(cut, 1, pp - 1), list_slice(cut, pp + 1, len(cut)))
+         ELSE acts END, lambda x: CASE x {cases} END), [1]) AS INTEGER[]) AS tokens
+FROM c
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.actions import WAREHOUSE_LABEL_TOKEN_IDS, normalized_action
-from .labelling import label_sessions, unknown_action_sessions
+from .labelling import label_sessions, label_sql, unknown_action_sessions
 
 SESSION_KEYS = ["session_id_hash", "organization_id"]
 PAYLOAD_FIELDS = ["event_type", "product_action", "product_sku_hash", "hashed_url"]
@@ -227,3 +227,10 @@ FROM arr JOIN s ON arr.session_id_hash = s.session_id_hash AND arr.organization_
 CART_SESSIONS_SQL = f"""
 SELECT * FROM ({SESSIONS_SQL}) WHERE add_action_count > 0
 """
+
+CART_LABELS_SQL = label_sql(
+    f"""SELECT session_id_hash, organization_id,
+          list_filter(list_transform(events, lambda e: e.normalized_action),
+                      lambda x: x IS NOT NULL AND x <> '') AS acts
+        FROM ({CART_SESSIONS_SQL})""",
+    "session_id_hash, organization_id", WAREHOUSE_LABEL_TOKEN_IDS)

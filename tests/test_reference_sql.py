@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstream.operators import analytics, intent_prep, quality, rec_prep, recommend
+from shopstream.operators import analytics, intent_prep, quality, rec_prep, recommend, warehouse
 from shopstream.plans import intent_job, rec_job, reports, warehouse_job
 from shopstream.sources import ingest
 from tests.conftest import assert_same, duck
@@ -24,6 +24,8 @@ CASES = [
     ("recommend_top10", rec_job.recommend_top10, recommend.RECOMMEND_TOP10_SQL),
     ("content_flattened", reports.content_flattened, ingest.CONTENT_FLATTENED_SQL),
     ("event_head_cap", reports.event_head_cap, reports.EVENT_HEAD_CAP_SQL),
+    ("labelled_intent_set", intent_job.labelled_intent_set, intent_prep.LABELLED_INTENT_SET_SQL),
+    ("warehouse_cart_labels", warehouse_job.warehouse_cart_labels, warehouse.CART_LABELS_SQL),
 ]
 
 
