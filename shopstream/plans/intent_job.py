@@ -4,6 +4,9 @@ batch scoring of queries and requests with the fitted model."""
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,38 +16,72 @@ from ..operators import warehouse as wh
 from ..session import work_path
 from ..sources.tables import read_table
 from .steps import RunSteps
+from .tables import materialize
+
+log = logging.getLogger("shopstream")
 
 
 def _browsing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "browsing_train")
 
 
-def intent_events(spark: SparkSession, root: str) -> DataFrame:
-    return intent_prep.intent_events(_browsing(spark, root))
+def intent_events(spark: SparkSession, root: str, run_id: str | None = None,
+                  on_failure: str = "warn") -> DataFrame:
+    """Prepared intent events, written sorted by session and time under the
+    run's folder and validated with the intent suite before use."""
+    steps = RunSteps(spark, "intent", run_id or uuid.uuid4().hex[:12])
+    events = steps.step("intent_events", lambda: intent_prep.intent_events(_browsing(spark, root)),
+                        sort_by=["session_id_hash", "server_timestamp_epoch_ms"])
+    quality.enforce(steps.record("intent_event_checks",
+                                 quality.run_checks(events, quality.INTENT_EVENT_SUITE)),
+                    "intent_events", on_failure)
+    return events
 
 
-def intent_event_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_checks(intent_events(spark, root), quality.INTENT_EVENT_SUITE)
+def intent_event_checks(spark: SparkSession, root: str, flow: str = "intent",
+                        run_id: str | None = None, on_failure: str = "warn") -> DataFrame:
+    """The intent suite's results, stored under flow, run id and table."""
+    from .reports import store_check_results
+    results = quality.run_checks(intent_prep.intent_events(_browsing(spark, root)),
+                                 quality.INTENT_EVENT_SUITE)
+    stored = store_check_results(spark, results, flow, run_id or uuid.uuid4().hex[:12], "intent_events")
+    quality.enforce(stored, "intent_events", on_failure)
+    return stored
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine_reason(_browsing(spark, root))
+    """Every row with its first broken rule; accepted and quarantined rows are
+    also written apart."""
+    flagged = quality.quarantine_reason(_browsing(spark, root))
+    from .tables import table_location
+    quality.write_quarantine(flagged, table_location(spark, "accepted_events", "quarantine"),
+                             table_location(spark, "quarantined_events", "quarantine"))
+    return flagged
 
 
 def action_sequences(spark: SparkSession, root: str) -> DataFrame:
     return intent_prep.action_sequences(_browsing(spark, root))
 
 
-def labelled_intent_set(spark: SparkSession, root: str) -> DataFrame:
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
     return intent_prep.labelled_intent_set(action_sequences(spark, root))
 
 
+def labelled_intent_set(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled sessions; sessions left out for unknown tokens are written as
+    a side table and their number is logged."""
+    left_out = materialize(intent_prep.sessions_with_unknown_tokens(action_sequences(spark, root)),
+                           "left_out_sessions", "intent")
+    log.warning("labelled intent set: %d sessions left out for unknown tokens", left_out.count())
+    return _labelled(spark, root)
+
+
 def random_split(spark: SparkSession, root: str) -> DataFrame:
-    return intent_prep.random_split(labelled_intent_set(spark, root))
+    return intent_prep.random_split(_labelled(spark, root))
 
 
 def padded_one_hot(spark: SparkSession, root: str) -> DataFrame:
-    return intent_prep.padded_one_hot(labelled_intent_set(spark, root))
+    return intent_prep.padded_one_hot(_labelled(spark, root))
 
 
 def intent_tensor_shapes(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +136,6 @@ def intent_training_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole intent job for a fresh run id, reporting failed checks as
     warnings (the exports hold null session ids and ``click`` actions, which
     the intent suite rejects). Use :func:`run_intent_job` to stop on failure."""
-    import uuid
     return run_intent_job(spark, root, uuid.uuid4().hex[:12], on_failure="warn")
 
 

@@ -22,16 +22,33 @@ def _browsing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "browsing_train")
 
 
-def detail_events(spark: SparkSession, root: str) -> DataFrame:
-    return rec_prep.detail_events(_browsing(spark, root))
+def detail_events(spark: SparkSession, root: str, run_id: str | None = None,
+                  on_failure: str = "warn") -> DataFrame:
+    """Prepared detail events, written sorted by session and time under the
+    run's folder and validated with the recommendation suite before use."""
+    import uuid
+    steps = RunSteps(spark, "recommendation", run_id or uuid.uuid4().hex[:12])
+    details = steps.step("detail_events", lambda: rec_prep.detail_events(_browsing(spark, root)),
+                         sort_by=["session_id_hash", "server_timestamp_epoch_ms"])
+    quality.enforce(steps.record("detail_event_checks",
+                                 quality.run_checks(details, quality.DETAIL_EVENT_SUITE)),
+                    "detail_events", on_failure)
+    return details
 
 
-def detail_event_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_checks(detail_events(spark, root), quality.DETAIL_EVENT_SUITE)
+def detail_event_checks(spark: SparkSession, root: str, flow: str = "recommendation",
+                        run_id: str | None = None, on_failure: str = "warn") -> DataFrame:
+    """The recommendation suite's results, stored under flow, run id and table."""
+    import uuid
+    from .reports import store_check_results
+    results = quality.run_checks(rec_prep.detail_events(_browsing(spark, root)), quality.DETAIL_EVENT_SUITE)
+    stored = store_check_results(spark, results, flow, run_id or uuid.uuid4().hex[:12], "detail_events")
+    quality.enforce(stored, "detail_events", on_failure)
+    return stored
 
 
 def item_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return rec_prep.item_sequences(detail_events(spark, root))
+    return rec_prep.item_sequences(rec_prep.detail_events(_browsing(spark, root)))
 
 
 def training_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +60,8 @@ def item_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
-    from .intent_job import labelled_intent_set
-    return rec_prep.corpus_stats(labelled_intent_set(spark, root), training_sessions(spark, root))
+    from .intent_job import _labelled
+    return rec_prep.corpus_stats(_labelled(spark, root), training_sessions(spark, root))
 
 
 def leave_last_out(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,10 @@ def _browsing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_raw_load(spark: SparkSession, root: str, org: str = ingest.DEFAULT_ORG) -> DataFrame:
-    return ingest.warehouse_raw_load(_browsing(spark, root), org)
+    """Raw warehouse rows of the browsing export, replacing the
+    ``browsing_train_raw`` table of the ``raw`` schema folder."""
+    from .tables import materialize
+    return materialize(ingest.warehouse_raw_load(_browsing(spark, root), org), "browsing_train_raw", "raw")
 
 
 def load_raw_browsing(spark: SparkSession, csv_path: str, target: str,
@@ -36,11 +39,23 @@ def load_raw_browsing(spark: SparkSession, csv_path: str, target: str,
 
 
 def search_results_flat(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.search_results_flat(read_table(spark, root, "search_train"))
+    """One row per ranked result; also writes the raw search table and the
+    ``search_flattened`` model."""
+    from .tables import materialize
+    search = read_table(spark, root, "search_train")
+    materialize(ingest.search_raw_table(search), "search_train_raw", "raw")
+    return materialize(ingest.search_results_flat(search), "search_flattened")
 
 
 def content_flattened(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.content_flattened(read_table(spark, root, "sku_to_content"))
+    """Parsed catalog rows; also writes the raw catalog table and warns when
+    a flattened column is missing."""
+    from .tables import materialize
+    catalog = read_table(spark, root, "sku_to_content")
+    materialize(ingest.catalog_raw_table(catalog), "sku_to_content_raw", "raw")
+    flat = ingest.content_flattened(catalog)
+    quality.enforce(quality.run_checks(flat, quality.CONTENT_SUITE), "content_flattened", "warn")
+    return flat
 
 
 def browsing_daily_write(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -81,7 +96,8 @@ def search_query_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_result_views(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.search_result_views(search_results_flat(spark, root), _browsing(spark, root))
+    flat = ingest.search_results_flat(read_table(spark, root, "search_train"))
+    return analytics.search_result_views(flat, _browsing(spark, root))
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +110,19 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_profile({name: read_table(spark, root, name) for name in INPUT_TABLES})
 
 
+def store_check_results(spark: SparkSession, results: DataFrame, flow: str, run_id: str,
+                        table_name: str, history: str | None = None) -> DataFrame:
+    """Store one suite's results in the history under (flow, run id, table);
+    rewriting the same key replaces it. Returns the stored rows."""
+    path = history or work_path(spark, "check_results")
+    rows = results.select(F.lit(flow).alias("flow"), F.lit(run_id).alias("run_id"),
+                          F.lit(table_name).alias("table_name"), "*")
+    replace_partitions(rows, path, ["flow", "run_id", "table_name"])
+    back = (spark.read.parquet(path)
+            .where((F.col("flow") == flow) & (F.col("run_id") == run_id) & (F.col("table_name") == table_name)))
+    return back.select(*results.columns)
+
+
 def validation_history(spark: SparkSession, root: str, flow: str = "checks", run_id: str = "latest",
                        history: str | None = None) -> DataFrame:
     """Append both suites' results to the history and read back this run.
@@ -101,11 +130,13 @@ def validation_history(spark: SparkSession, root: str, flow: str = "checks", run
     The history is partitioned by ``run_id`` and written with dynamic
     partition overwrite, so rerunning a run id replaces its rows.
     """
-    from .intent_job import intent_event_checks
-    from .rec_job import detail_event_checks
+    from ..operators import intent_prep, rec_prep
     path = history or work_path(spark, "validation_history")
-    results = (intent_event_checks(spark, root).withColumn("table_name", F.lit("intent_events"))
-               .unionByName(detail_event_checks(spark, root).withColumn("table_name", F.lit("detail_events"))))
+    browsing = _browsing(spark, root)
+    intent = quality.run_checks(intent_prep.intent_events(browsing), quality.INTENT_EVENT_SUITE)
+    detail = quality.run_checks(rec_prep.detail_events(browsing), quality.DETAIL_EVENT_SUITE)
+    results = (intent.withColumn("table_name", F.lit("intent_events"))
+               .unionByName(detail.withColumn("table_name", F.lit("detail_events"))))
     rows = results.select(F.lit(flow).alias("flow"), "table_name", "check", "column", "success",
                           "observed_value", "element_count", "unexpected_count",
                           F.lit(run_id).alias("run_id"))

@@ -12,6 +12,7 @@ from ..session import work_path
 from ..sources.ingest import content_flattened, search_results_flat
 from ..sources.tables import read_table
 from .steps import RunSteps
+from .tables import materialize
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -22,35 +23,53 @@ def browsing_flattened(spark: SparkSession, root: str) -> DataFrame:
     return wh.browsing_flattened(_raw(spark, root))
 
 
-def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+def _events(spark: SparkSession, root: str) -> DataFrame:
     return wh.distinct_events(wh.browsing_flattened(_raw(spark, root)))
 
 
-def session_stats(spark: SparkSession, root: str) -> DataFrame:
-    return wh.session_stats(distinct_events(spark, root))
+def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated events, materialized as the ``distinct_events`` table
+    (replaced on each run)."""
+    return materialize(_events(spark, root), "distinct_events")
+
+
+def session_stats(spark: SparkSession, root: str, on_failure: str = "raise") -> DataFrame:
+    """Session statistics after their range checks pass."""
+    stats = wh.session_stats(_events(spark, root)).cache()
+    quality.enforce(quality.run_checks(stats, quality.SESSION_STATS_SUITE), "session_stats", on_failure)
+    return stats
 
 
 def sessions(spark: SparkSession, root: str) -> DataFrame:
-    return wh.sessions(distinct_events(spark, root))
+    """Ordered sessions, materialized as the ``sessions`` table sorted by start time."""
+    return materialize(wh.sessions(_events(spark, root)), "sessions", sort_by=["start_time"])
 
 
 def cart_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return wh.cart_sessions(sessions(spark, root))
+    return wh.cart_sessions(wh.sessions(_events(spark, root)))
 
 
 def warehouse_cart_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled set of the warehouse flow (the model view; see
-    :func:`run_warehouse_job` for the full job with its writes and gates)."""
+    """The whole warehouse job for a fresh run id (see :func:`run_warehouse_job`)."""
+    import uuid
+    return run_warehouse_job(spark, root, uuid.uuid4().hex[:12])
+
+
+def cart_labels_view(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled cart sessions computed without the job's writes and gates."""
     return wh.cart_labels(cart_sessions(spark, root))
 
 
 def session_stats_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_checks(session_stats(spark, root), quality.SESSION_STATS_SUITE)
+    return quality.run_checks(wh.session_stats(_events(spark, root)), quality.SESSION_STATS_SUITE)
 
 
 def content_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Existence checks of the flattened catalog columns; failures only warn."""
     cf = content_flattened(read_table(spark, root, "sku_to_content"))
-    return quality.run_checks(cf, quality.CONTENT_SUITE)
+    results = quality.run_checks(cf, quality.CONTENT_SUITE).cache()
+    quality.enforce(results, "content_flattened", "warn")
+    return results
 
 
 def model_contracts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +86,7 @@ def raw_payload_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.daily_funnel(distinct_events(spark, root))
+    return analytics.daily_funnel(_events(spark, root))
 
 
 def abandonment_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +101,7 @@ def tenant_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_session_length_quantiles(session_stats(spark, root))
+    return approx.approx_session_length_quantiles(wh.session_stats(_events(spark, root)))
 
 
 def run_warehouse_job(spark: SparkSession, root: str, run_id: str, on_failure: str = "raise",

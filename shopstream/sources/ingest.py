@@ -44,6 +44,27 @@ def content_flattened(catalog: DataFrame, org: str = DEFAULT_ORG,
         F.round(price, 0).cast("decimal(38,0)").alias("price_bucket"))
 
 
+def catalog_raw_table(catalog: DataFrame, org: str = DEFAULT_ORG,
+                      ingestion_time: dt.datetime = DEFAULT_INGESTION_TIME) -> DataFrame:
+    """Catalog rows in the warehouse raw form: one JSON metadata object with
+    both vectors (the description vector as ``item_vector``) and the price bucket."""
+    metadata = F.to_json(F.struct(parse_float_array(F.col("description_vector")).alias("item_vector"),
+                                  parse_float_array(F.col("image_vector")).alias("image_vector"),
+                                  F.col("price_bucket")), {"ignoreNullFields": "false"})
+    return catalog.select("product_sku_hash",
+                          F.lit(ingestion_time).cast("timestamp").alias("ingestion_timestamp"),
+                          F.lit(org).alias("organization_id"), metadata.alias("metadata"))
+
+
+def search_raw_table(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
+    """Searches in the warehouse raw form: one row per ranked result with a
+    JSON payload of SKU, rank and query vector."""
+    flat = search_results_flat(search, org)
+    payload = F.to_json(F.struct("product_sku_hash", "rank", "query_vector"), {"ignoreNullFields": "false"})
+    return flat.select("session_id_hash", "server_timestamp", "organization_id", "query_string",
+                       payload.alias("raw_search_event"))
+
+
 def search_raw(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """One row per search with its fingerprint, parsed vector and result list."""
     vector = parse_float_array(F.col("query_vector"))
