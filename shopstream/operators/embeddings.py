@@ -8,6 +8,8 @@ are scaled to unit length so that a dot product is a cosine.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame
@@ -16,15 +18,23 @@ from pyspark.sql import functions as F
 from ..functions.vectors import scale_to_unit
 
 
+SESSIONS_PER_PARTITION = 500_000
+
+
 def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = 48,
                        window: int = 5, min_count: int = 3, passes: int = 15,
-                       partitions: int = 1, seed: int = 7) -> DataFrame:
+                       partitions: int | None = None, seed: int = 7) -> DataFrame:
     """``(product_sku_hash, vector)``: unit vectors of the vocabulary items.
 
-    ``partitions`` > 1 trains partitions in parallel and averages them (faster
-    on large corpora, slightly noisier vectors).
+    Training runs on ``partitions`` tasks whose updates are averaged each
+    pass; by default one task per 500,000 training sessions, so a small corpus
+    trains in one task (best vectors) and a large one spreads over the cluster.
     """
     train = training.where(F.col("split") == "train").select("items")
+    if partitions is None:
+        sessions = train.count()
+        partitions = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4,
+                                math.ceil(sessions / SESSIONS_PER_PARTITION)))
     w2v = Word2Vec(vectorSize=dimension, windowSize=window, minCount=min_count, maxIter=passes,
                    numPartitions=partitions, seed=seed, inputCol="items", outputCol="_v",
                    maxSentenceLength=1000)

@@ -87,6 +87,17 @@ def fallback_recommendations(requests: DataFrame, vectors: DataFrame, vocabulary
             .select("request_id", "rank", "product_sku_hash"))
 
 
+def serve_recommendations(requests: DataFrame, units: DataFrame, vocabulary: DataFrame,
+                          seed: str = "0", k: int = TOP_K) -> DataFrame:
+    """Recommendations for every request: the top ``k`` by context vector, or
+    the seeded fallback when a request has no usable context."""
+    vectors = session_context_vectors(requests, units)
+    top = recommend_top10(vectors, units, k).withColumn("source", F.lit("similarity"))
+    fallback = (fallback_recommendations(requests, vectors, vocabulary, seed, k)
+                .withColumn("score", F.lit(None).cast("double")).withColumn("source", F.lit("fallback")))
+    return top.unionByName(fallback)
+
+
 def hit_rate_at_k(training: DataFrame, units: DataFrame, k: int = TOP_K) -> DataFrame:
     """Share of all validation sessions whose last item is in the top ``k`` of
     the earlier items' context vector. Unscored sessions and unknown targets

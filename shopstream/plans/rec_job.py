@@ -93,6 +93,16 @@ def recommend_top10(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_top10(vectors, units)
 
 
+def serve_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every request: similarity where the request has known
+    items, the seeded fallback otherwise; written as the ``recommendations`` table."""
+    from .tables import materialize
+    units = catalog_unit_vectors(spark, root)
+    served = recommend.serve_recommendations(read_table(spark, root, "rec_requests"), units,
+                                             item_vocabulary(spark, root))
+    return materialize(served, "recommendations", "serving")
+
+
 def fallback_recommendations(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "rec_requests")
     vectors = recommend.session_context_vectors(requests, catalog_unit_vectors(spark, root))
