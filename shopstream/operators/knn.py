@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 SCORE_DECIMALS = 9
 
 
@@ -46,6 +48,12 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
     may appear in several groups, an item in one.
     """
     spark = queries.sparkSession
+    # Both inputs are read three times (two counts for block sizing, then the
+    # product); checkpointing them to the shared folder computes each once.
+    checkpoint_root(spark)
+    extra = [group_col] if group_col else []
+    queries = queries.select(query_key, query_vec, *extra).checkpoint(eager=True)
+    items = items.select(item_key, item_vec, *extra).checkpoint(eager=True)
     n_q = queries.count()
     n_i = items.count()
     out_key_type = dict(queries.dtypes)[query_key]

@@ -43,8 +43,9 @@ def search_results_flat(spark: SparkSession, root: str) -> DataFrame:
     ``search_flattened`` model."""
     from .tables import materialize
     search = read_table(spark, root, "search_train")
-    materialize(ingest.search_raw_table(search), "search_train_raw", "raw")
-    return materialize(ingest.search_results_flat(search), "search_flattened")
+    flat = materialize(ingest.search_results_flat(search), "search_flattened")
+    materialize(ingest.search_raw_from_flat(flat), "search_train_raw", "raw")
+    return flat
 
 
 def content_flattened(spark: SparkSession, root: str) -> DataFrame:

@@ -59,7 +59,11 @@ def catalog_raw_table(catalog: DataFrame, org: str = DEFAULT_ORG,
 def search_raw_table(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """Searches in the warehouse raw form: one row per ranked result with a
     JSON payload of SKU, rank and query vector."""
-    flat = search_results_flat(search, org)
+    return search_raw_from_flat(search_results_flat(search, org))
+
+
+def search_raw_from_flat(flat: DataFrame) -> DataFrame:
+    """The raw search form from already flattened result rows."""
     payload = F.to_json(F.struct("product_sku_hash", "rank", "query_vector"), {"ignoreNullFields": "false"})
     return flat.select("session_id_hash", "server_timestamp", "organization_id", "query_string",
                        payload.alias("raw_search_event"))
