@@ -234,3 +234,49 @@ CART_LABELS_SQL = label_sql(
                       lambda x: x IS NOT NULL AND x <> '') AS acts
         FROM ({CART_SESSIONS_SQL})""",
     "session_id_hash, organization_id", WAREHOUSE_LABEL_TOKEN_IDS)
+
+ABANDONMENT_BY_DAY_SQL = f"""
+WITH l AS ({CART_LABELS_SQL}), s AS ({SESSION_STATS_SQL})
+SELECT CAST(s.start_time AT TIME ZONE 'UTC' AS DATE) AS day, l.organization_id,
+  count(*) AS labelled, count(*) FILTER (WHERE label = 1) AS purchased,
+  count(*) FILTER (WHERE label = 0) AS abandoned,
+  count(*) FILTER (WHERE label = 0) / count(*) AS abandon_rate
+FROM l JOIN s ON l.session_id_hash = s.session_id_hash AND l.organization_id = s.organization_id
+GROUP BY 1, 2
+"""
+
+TENANT_SUMMARY_SQL = f"""
+WITH r AS (SELECT organization_id, count(*) AS raw_rows FROM browsing_train_raw GROUP BY 1),
+d AS (SELECT organization_id, count(*) AS events FROM ({DISTINCT_EVENTS_SQL}) GROUP BY 1),
+s AS (SELECT organization_id, count(*) AS sessions, count(*) FILTER (WHERE add_action_count > 0) AS cart_sessions
+      FROM ({SESSION_STATS_SQL}) GROUP BY 1),
+l AS (SELECT organization_id, count(*) FILTER (WHERE label = 1) AS purchased,
+        count(*) FILTER (WHERE label = 0) AS abandoned FROM ({CART_LABELS_SQL}) GROUP BY 1)
+SELECT r.organization_id, r.raw_rows, coalesce(d.events, 0) AS events, coalesce(s.sessions, 0) AS sessions,
+  coalesce(s.cart_sessions, 0) AS cart_sessions, coalesce(l.purchased, 0) AS purchased,
+  coalesce(l.abandoned, 0) AS abandoned,
+  CASE WHEN coalesce(s.sessions, 0) = 0 THEN NULL ELSE d.events / s.sessions END AS mean_actions
+FROM r LEFT JOIN d USING (organization_id) LEFT JOIN s USING (organization_id)
+  LEFT JOIN l USING (organization_id)
+"""
+
+RAW_PAYLOAD_CHECKS_SQL = r"""
+WITH src AS (
+  SELECT *, CASE WHEN raw_browsing_event LIKE '{''%'
+      THEN regexp_replace(replace(raw_browsing_event, '''', '"'),
+                          '([:,\[]\s*)None(\s*[,}\]])', '\1null\2', 'g')
+      ELSE raw_browsing_event END AS j
+  FROM browsing_train_raw),
+ok AS (SELECT *, coalesce(CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' END, false) AS good FROM src),
+pairs AS (SELECT DISTINCT session_id_hash, organization_id FROM browsing_train_raw
+          WHERE session_id_hash IS NOT NULL),
+shared AS (SELECT session_id_hash FROM pairs GROUP BY 1 HAVING count(*) > 1),
+sh AS (SELECT organization_id, count(*) AS shared_sessions FROM pairs
+       WHERE session_id_hash IN (SELECT session_id_hash FROM shared) GROUP BY 1),
+c AS (SELECT organization_id, count(*) AS rows, count(*) FILTER (WHERE NOT good) AS unparsed,
+        count(*) FILTER (WHERE good AND (CASE WHEN good THEN json_extract_string(j, '$.event_type') END) IS NULL)
+          AS no_event_type,
+        count(*) FILTER (WHERE session_id_hash IS NULL) AS null_session
+      FROM ok GROUP BY 1)
+SELECT c.*, coalesce(sh.shared_sessions, 0) AS shared_sessions FROM c LEFT JOIN sh USING (organization_id)
+"""

@@ -26,6 +26,9 @@ CASES = [
     ("event_head_cap", reports.event_head_cap, reports.EVENT_HEAD_CAP_SQL),
     ("labelled_intent_set", intent_job.labelled_intent_set, intent_prep.LABELLED_INTENT_SET_SQL),
     ("warehouse_cart_labels", warehouse_job.warehouse_cart_labels, warehouse.CART_LABELS_SQL),
+    ("abandonment_by_day", warehouse_job.abandonment_by_day, warehouse.ABANDONMENT_BY_DAY_SQL),
+    ("tenant_summary", warehouse_job.tenant_summary, warehouse.TENANT_SUMMARY_SQL),
+    ("raw_payload_checks", warehouse_job.raw_payload_checks, warehouse.RAW_PAYLOAD_CHECKS_SQL),
 ]
 
 
