@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from ..sources.writers import event_date
 
 
-def approx_daily_sessions(browsing: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day: HyperLogLog++ estimates of distinct sessions and SKUs."""
-    return (browsing.groupBy(event_date(F.col("server_timestamp_epoch_ms")).alias("day"))
-            .agg(F.approx_count_distinct("session_id_hash", rsd).alias("sessions"),
-                 F.approx_count_distinct("product_sku_hash", rsd).alias("products")))
+def approx_daily_sessions(browsing: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per UTC day: estimates of distinct sessions and SKUs from HLL sketches.
+
+    The DataSketches HLL sketch keeps exact coupons while a day is small and
+    switches to 2**lg_config_k registers when it grows (about 0.8% standard
+    error at the default), so small days are exact and large days stay well
+    inside a 5% error; per-task sketches merge map-side.
+    """
+    day = event_date(F.col("server_timestamp_epoch_ms")).alias("day")
+    sketches = browsing.groupBy(day).agg(
+        F.hll_sketch_agg("session_id_hash", lg_config_k).alias("_s"),
+        F.hll_sketch_agg("product_sku_hash", lg_config_k).alias("_p"))
+    return sketches.select("day", F.hll_sketch_estimate("_s").cast("bigint").alias("sessions"),
+                           F.hll_sketch_estimate("_p").cast("bigint").alias("products"))
 
 
 def approx_session_length_quantiles(stats: DataFrame, quantiles=(0.5, 0.9, 0.99),
