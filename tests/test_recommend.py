@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from shopstream.operators import recommend
 from shopstream.operators.knn import top_k_by_dot

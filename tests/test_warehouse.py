@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shopstream.operators import warehouse as wh
 from shopstream.sources.tables import RAW_BROWSING_SCHEMA, read_table
