@@ -51,3 +51,18 @@ def intent_request_encoding(requests: DataFrame, form: str = "local") -> DataFra
     return tok.select("request_id", one_hot(ids).alias("one_hot"),
                       F.size("tokens").alias("n_steps"),
                       F.size(F.filter(ids, lambda i: i.isNull())).alias("unknown"))
+
+
+# Reference SQL (DuckDB) over ``intent_queries``.
+INTENT_QUERY_TOKENS_SQL = """
+WITH t AS (
+  SELECT query_id, list_filter(list_transform(query, lambda e: CASE
+      WHEN e.product_action IS NOT NULL AND e.product_action <> '' THEN e.product_action
+      WHEN e.event_type = 'pageview' THEN 'view' END), lambda x: x IS NOT NULL) AS tokens
+  FROM intent_queries)
+SELECT query_id, coalesce(tokens, []::VARCHAR[]) AS tokens,
+  CAST(list_concat([0], list_filter(list_transform(coalesce(tokens, []::VARCHAR[]), lambda x: CASE x
+      WHEN 'add' THEN 2 WHEN 'remove' THEN 3 WHEN 'purchase' THEN 4 WHEN 'detail' THEN 5
+      WHEN 'view' THEN 6 END), lambda i: i IS NOT NULL), [1]) AS INTEGER[]) AS ids
+FROM t
+"""

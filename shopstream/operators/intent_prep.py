@@ -114,3 +114,18 @@ FROM t WHERE token IS NOT NULL GROUP BY session_id_hash
 LABELLED_INTENT_SET_SQL = label_sql(
     f"SELECT session_id_hash, tokens AS acts FROM ({ACTION_SEQUENCES_SQL})",
     "session_id_hash", LABEL_TOKEN_IDS)
+
+RANDOM_SPLIT_SQL = f"""
+SELECT session_id_hash, label, tokens,
+  CASE WHEN CAST(('0x' || substr(md5('0:' || session_id_hash), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.25
+       THEN 'test' ELSE 'train' END AS split
+FROM ({LABELLED_INTENT_SET_SQL})
+"""
+
+INTENT_TENSOR_SHAPES_SQL = f"""
+WITH l AS ({LABELLED_INTENT_SET_SQL})
+SELECT count(*) AS sessions, count(*) FILTER (WHERE label = 1) AS positives,
+  CAST(max(len(tokens)) AS INTEGER) AS padded_length, true AS all_equal_length,
+  count(*) FILTER (WHERE label = 1 AND list_contains(tokens, 4)) AS purchase_in_positive
+FROM l
+"""

@@ -248,3 +248,60 @@ SELECT *, CASE
     THEN 'bad_action' END AS reason
 FROM browsing_train
 """
+
+
+def _check_row_sql(check: str, column: str | None, success: str, observed: str, unexpected: str,
+                   source: str) -> str:
+    col = "NULL" if column is None else f"'{column}'"
+    return (f"SELECT '{check}' AS \"check\", CAST({col} AS VARCHAR) AS \"column\", {success} AS success, "
+            f"CAST({observed} AS DOUBLE) AS observed_value, count(*) AS element_count, "
+            f"CAST({unexpected} AS BIGINT) AS unexpected_count FROM {source}")
+
+
+def _suite_sql(source: str, checks: list[tuple]) -> str:
+    return "\nUNION ALL\n".join(_check_row_sql(*c, source) for c in checks)
+
+
+def _avg_len(column: str, low: float, high: float) -> tuple:
+    mean = f"count({column}) / nullif(count(DISTINCT {column}), 0)"
+    return ("avg_session_length", column, f"coalesce({mean} BETWEEN {low} AND {high}, false)", mean, "NULL")
+
+
+def _not_null(column: str) -> tuple:
+    n = f"count(*) FILTER (WHERE {column} IS NULL)"
+    return ("not_null", column, f"{n} = 0", "NULL", n)
+
+
+def _in_set(column: str, values: list[str]) -> tuple:
+    listed = ", ".join(f"'{v}'" for v in values)
+    n = f"count(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN ({listed}))"
+    return ("in_set", column, f"{n} = 0", "NULL", n)
+
+
+def _at_least(column: str, low: int) -> tuple:
+    n = f"count(*) FILTER (WHERE {column} < {low})"
+    return ("between", column, f"{n} = 0", "NULL", n)
+
+
+def _schema_ok(check: str, column: str | None) -> tuple:
+    return (check, column, "true", "NULL", "NULL")
+
+
+def intent_event_checks_sql(events_sql: str) -> str:
+    return _suite_sql(f"({events_sql})", [
+        _not_null("session_id_hash"), _schema_ok("type_in", "session_id_hash"),
+        _schema_ok("columns_ordered", None), _in_set("event_type", ["pageview", "event_product"]),
+        _in_set("product_action", INTENT_ACTIONS), _avg_len("session_id_hash", 4, 10)])
+
+
+def detail_event_checks_sql(events_sql: str) -> str:
+    return _suite_sql(f"({events_sql})", [
+        _not_null("session_id_hash"), _not_null("product_sku_hash"),
+        _schema_ok("type_in", "session_id_hash"), _schema_ok("columns_ordered", None),
+        _avg_len("session_id_hash", 2, 10)])
+
+
+def session_stats_checks_sql(stats_sql: str) -> str:
+    return _suite_sql(f"({stats_sql})", [
+        _at_least("session_action_count", 1), _at_least("add_action_count", 0),
+        _at_least("session_time", 0)])

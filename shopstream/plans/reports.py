@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics, approx, quality, rec_prep, recommend
+from ..operators.intent_prep import INTENT_EVENTS_SQL as _INTENT_EVENTS_SQL
+from ..operators.intent_prep import LABELLED_INTENT_SET_SQL as _LABELLED_SQL
 from ..operators.ranking import first_rows
+from ..operators.rec_prep import DETAIL_EVENTS_SQL as _DETAIL_EVENTS_SQL
+from ..operators.rec_prep import TRAINING_SESSIONS_SQL as _TRAINING_SQL
+from ..operators.warehouse import SESSION_STATS_SQL as _SESSION_STATS_SQL
 from ..session import work_path
 from ..sources import ingest
 from ..sources.tables import INPUT_TABLES, read_table
@@ -155,3 +160,19 @@ ORDER BY server_timestamp_epoch_ms, session_id_hash NULLS FIRST, event_type NULL
   product_action NULLS FIRST, product_sku_hash NULLS FIRST, hashed_url NULLS FIRST
 LIMIT 300000
 """
+
+
+INTENT_EVENT_CHECKS_SQL = quality.intent_event_checks_sql(_INTENT_EVENTS_SQL)
+DETAIL_EVENT_CHECKS_SQL = quality.detail_event_checks_sql(_DETAIL_EVENTS_SQL)
+SESSION_STATS_CHECKS_SQL = quality.session_stats_checks_sql(_SESSION_STATS_SQL)
+
+CORPUS_STATS_SQL = f"""
+SELECT 'intent' AS corpus, count(DISTINCT session_id_hash) AS sessions,
+  CAST(max(len(tokens)) AS INTEGER) AS max_length,
+  (SELECT count(DISTINCT t) FROM (SELECT unnest(tokens) AS t FROM ({_LABELLED_SQL}))) AS distinct_items
+FROM ({_LABELLED_SQL})
+UNION ALL
+SELECT 'recommendation', count(*), CAST(max(len(items)) AS INTEGER),
+  (SELECT count(DISTINCT t) FROM (SELECT unnest(items) AS t FROM ({_TRAINING_SQL}) WHERE split = 'train'))
+FROM ({_TRAINING_SQL}) WHERE split = 'train'
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstream.operators import analytics, intent_prep, quality, rec_prep, recommend, warehouse
+from shopstream.operators import analytics, encoding, intent_prep, quality, rec_prep, recommend, warehouse
 from shopstream.plans import intent_job, rec_job, reports, warehouse_job
 from shopstream.sources import ingest
 from tests.conftest import assert_same, duck
@@ -29,6 +29,13 @@ CASES = [
     ("abandonment_by_day", warehouse_job.abandonment_by_day, warehouse.ABANDONMENT_BY_DAY_SQL),
     ("tenant_summary", warehouse_job.tenant_summary, warehouse.TENANT_SUMMARY_SQL),
     ("raw_payload_checks", warehouse_job.raw_payload_checks, warehouse.RAW_PAYLOAD_CHECKS_SQL),
+    ("random_split", intent_job.random_split, intent_prep.RANDOM_SPLIT_SQL),
+    ("intent_tensor_shapes", intent_job.intent_tensor_shapes, intent_prep.INTENT_TENSOR_SHAPES_SQL),
+    ("intent_query_tokens", intent_job.intent_query_tokens, encoding.INTENT_QUERY_TOKENS_SQL),
+    ("intent_event_checks", intent_job.intent_event_checks, reports.INTENT_EVENT_CHECKS_SQL),
+    ("detail_event_checks", rec_job.detail_event_checks, reports.DETAIL_EVENT_CHECKS_SQL),
+    ("session_stats_checks", warehouse_job.session_stats_checks, reports.SESSION_STATS_CHECKS_SQL),
+    ("corpus_stats", rec_job.corpus_stats, reports.CORPUS_STATS_SQL),
 ]
 
 
