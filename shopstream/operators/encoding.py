@@ -66,3 +66,19 @@ SELECT query_id, coalesce(tokens, []::VARCHAR[]) AS tokens,
       WHEN 'view' THEN 6 END), lambda i: i IS NOT NULL), [1]) AS INTEGER[]) AS ids
 FROM t
 """
+
+INTENT_REQUEST_ENCODING_SQL = """
+WITH t AS (SELECT request_id, CASE WHEN session IS NULL OR session = '' THEN []::VARCHAR[]
+                                   ELSE string_split(session, ',') END AS tk FROM intent_requests),
+f AS (SELECT request_id, CASE WHEN len(tk) > 0 AND tk[1] = 'start' AND tk[len(tk)] = 'end' THEN tk
+                              ELSE ['start'] || tk || ['end'] END AS tk FROM t),
+i AS (SELECT request_id, tk, list_transform(tk, lambda x: CASE x WHEN 'start' THEN 0 WHEN 'end' THEN 1
+        WHEN 'add' THEN 2 WHEN 'remove' THEN 3 WHEN 'purchase' THEN 4 WHEN 'detail' THEN 5
+        WHEN 'view' THEN 6 WHEN 'pageview' THEN 6 END) AS ids FROM f)
+SELECT request_id,
+  CAST(list_transform(ids, lambda i: list_transform(range(7), lambda j: CASE WHEN i = j THEN 1 ELSE 0 END))
+       AS INTEGER[][]) AS one_hot,
+  CAST(len(tk) AS INTEGER) AS n_steps,
+  CAST(len(list_filter(ids, lambda i: i IS NULL)) AS INTEGER) AS unknown
+FROM i
+"""

@@ -129,3 +129,14 @@ SELECT count(*) AS sessions, count(*) FILTER (WHERE label = 1) AS positives,
   count(*) FILTER (WHERE label = 1 AND list_contains(tokens, 4)) AS purchase_in_positive
 FROM l
 """
+
+PADDED_ONE_HOT_SQL = f"""
+WITH l AS ({LABELLED_INTENT_SET_SQL}), m AS (SELECT max(len(tokens)) AS n FROM l),
+p AS (SELECT session_id_hash, label,
+        tokens || list_transform(range((SELECT n FROM m) - len(tokens)), lambda x: 7) AS padded FROM l)
+SELECT session_id_hash, label, CAST(padded AS INTEGER[]) AS padded,
+  CAST(list_transform(padded, lambda i: list_transform(range(7), lambda j: CASE WHEN i = j THEN 1 ELSE 0 END))
+       AS INTEGER[][]) AS one_hot,
+  CAST(list_transform(padded, lambda i: CASE WHEN i <> 7 THEN 1 ELSE 0 END) AS INTEGER[]) AS mask
+FROM p
+"""

@@ -214,3 +214,31 @@ SELECT *, CAST(row_number() OVER (PARTITION BY session_id_hash ORDER BY server_t
     hashed_url NULLS FIRST) AS INTEGER) AS position
 FROM browsing_train WHERE session_id_hash IS NOT NULL
 """
+
+_REQUEST_ITEMS_SQL = """
+SELECT request_id, trim(s) AS sku, i FROM rec_requests,
+  unnest(string_split(CASE WHEN session IS NULL OR session = '' THEN NULL ELSE session END, ','))
+  WITH ORDINALITY AS t(s, i)
+"""
+
+REC_CONTEXT_WINDOWS_SQL = f"""
+WITH v AS ({ITEM_VOCABULARY_SQL}), r AS ({_REQUEST_ITEMS_SQL}),
+k AS (SELECT r.request_id, list(v.id ORDER BY r.i) AS ids FROM r JOIN v ON r.sku = v.product_sku_hash
+      WHERE r.sku <> '' GROUP BY 1),
+a AS (SELECT q.request_id, coalesce(k.ids, []::INTEGER[]) AS ids FROM rec_requests q LEFT JOIN k USING (request_id)),
+w AS (SELECT request_id, ids, ids[greatest(len(ids) - 18, 1):] AS last FROM a)
+SELECT request_id, CAST(last || list_transform(range(20 - len(last)), lambda x: 0) AS INTEGER[]) AS window,
+  CAST(len(ids) AS INTEGER) AS n_context
+FROM w
+"""
+
+LEAVE_LAST_OUT_SQL = f"""
+WITH t AS ({TRAINING_SESSIONS_SQL}), v AS ({ITEM_VOCABULARY_SQL}),
+val AS (SELECT session_id_hash, items FROM t WHERE split = 'valid'),
+e AS (SELECT session_id_hash, unnest(items[1:len(items) - 1]) AS sku,
+        generate_subscripts(items[1:len(items) - 1], 1) AS i FROM val),
+c AS (SELECT e.session_id_hash, list(v.id ORDER BY e.i) AS ctx FROM e JOIN v ON e.sku = v.product_sku_hash GROUP BY 1)
+SELECT val.session_id_hash, CAST(coalesce(c.ctx, []) AS INTEGER[]) AS context, val.items[len(val.items)] AS target,
+  val.items[len(val.items)] IN (SELECT product_sku_hash FROM v) AS known_target
+FROM val LEFT JOIN c USING (session_id_hash)
+"""

@@ -174,3 +174,25 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, product_sku_hash, score FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_sku_hash) AS rank
   FROM sc) WHERE rank <= 10
 """
+
+SESSION_CONTEXT_VECTORS_SQL = f"""
+WITH u AS ({CATALOG_UNIT_VECTORS_SQL}),
+r AS (SELECT request_id, trim(s) AS sku, i FROM rec_requests,
+        unnest(string_split(CASE WHEN session IS NULL OR session = '' THEN NULL ELSE session END, ','))
+        WITH ORDINALITY AS t(s, i)),
+k AS (SELECT r.request_id, r.i, u.unit FROM r JOIN u ON r.sku = u.product_sku_hash WHERE r.sku <> ''),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY i DESC) AS rn FROM k)
+         WHERE rn <= 19),
+dims AS (SELECT request_id, d, avg(unit[d]) AS x, count(*) AS n FROM last, range(1, 51) g(d) GROUP BY 1, 2)
+SELECT request_id, list(x ORDER BY d) AS vector, CAST(max(n) AS INTEGER) AS n_items FROM dims GROUP BY 1
+"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH u AS ({CATALOG_UNIT_VECTORS_SQL}),
+sc AS (SELECT a.product_sku_hash, b.product_sku_hash AS similar_sku_hash,
+         list_sum(list_transform(range(1, 51), lambda d: a.unit[d] * b.unit[d])) AS score
+       FROM u a JOIN u b ON a.product_sku_hash <> b.product_sku_hash)
+SELECT product_sku_hash, CAST(rank AS INTEGER) AS rank, similar_sku_hash, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_sku_hash ORDER BY round(score, 9) DESC, similar_sku_hash) AS rank
+  FROM sc) WHERE rank <= 10
+"""

@@ -202,3 +202,35 @@ def score_next_item_model(spark: SparkSession, root: str) -> DataFrame:
         return embeddings.embedding_scorer(matrix.value)
 
     return score_windows(windows, make_predict, vocab)
+
+
+FALLBACK_RECOMMENDATIONS_SQL = f"""
+WITH v AS ({rec_prep.ITEM_VOCABULARY_SQL}), c AS ({recommend.SESSION_CONTEXT_VECTORS_SQL}),
+n AS (SELECT count(*) AS size FROM v),
+o AS (SELECT request_id, CAST(('0x' || substr(md5('0:' || request_id), 1, 8)) AS UBIGINT) % (SELECT size FROM n) AS off
+      FROM rec_requests WHERE request_id NOT IN (SELECT request_id FROM c)),
+j AS (SELECT request_id, off, j FROM o, range(0, 10) r(j) WHERE j < (SELECT size FROM n))
+SELECT request_id, CAST(j + 1 AS INTEGER) AS rank, v.product_sku_hash
+FROM j JOIN v ON v.id = ((j.off + j.j) % (SELECT size FROM n)) + 1
+"""
+
+HIT_RATE_AT_10_SQL = f"""
+WITH t AS ({rec_prep.TRAINING_SESSIONS_SQL}), u AS ({recommend.CATALOG_UNIT_VECTORS_SQL}),
+val AS (SELECT session_id_hash, items FROM t WHERE split = 'valid'),
+e AS (SELECT session_id_hash, unnest(items[1:len(items) - 1]) AS sku,
+        generate_subscripts(items[1:len(items) - 1], 1) AS i FROM val),
+k AS (SELECT e.session_id_hash, e.i, u.unit FROM e JOIN u ON e.sku = u.product_sku_hash),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id_hash ORDER BY i DESC) AS rn FROM k)
+         WHERE rn <= 19),
+dims AS (SELECT session_id_hash, d, avg(unit[d]) AS x FROM last, range(1, 51) g(d) GROUP BY 1, 2),
+ctx AS (SELECT session_id_hash, list(x ORDER BY d) AS vec FROM dims GROUP BY 1),
+sc AS (SELECT c.session_id_hash, u.product_sku_hash,
+         list_sum(list_transform(range(1, 51), lambda d: c.vec[d] * u.unit[d])) AS score FROM ctx c, u),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id_hash
+          ORDER BY round(score, 9) DESC, product_sku_hash) AS rank FROM sc) WHERE rank <= 10),
+hit AS (SELECT DISTINCT top.session_id_hash FROM top JOIN val ON top.session_id_hash = val.session_id_hash
+        AND top.product_sku_hash = val.items[len(val.items)])
+SELECT count(*) AS sessions, (SELECT count(*) FROM ctx) AS scored, (SELECT count(*) FROM hit) AS hits,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE (SELECT count(*) FROM hit) / count(*) END AS hit_rate
+FROM val
+"""

@@ -176,3 +176,35 @@ SELECT 'recommendation', count(*), CAST(max(len(items)) AS INTEGER),
   (SELECT count(DISTINCT t) FROM (SELECT unnest(items) AS t FROM ({_TRAINING_SQL}) WHERE split = 'train'))
 FROM ({_TRAINING_SQL}) WHERE split = 'train'
 """
+
+BROWSING_DAILY_WRITE_SQL = """
+SELECT *, CAST(make_timestamp(server_timestamp_epoch_ms * 1000) AS DATE) AS event_date FROM browsing_train
+"""
+
+SEARCH_RESULT_VIEWS_SQL = """
+WITH s AS (
+  SELECT session_id_hash, server_timestamp_epoch_ms AS ts,
+    CASE WHEN product_skus_hash IS NULL OR trim(product_skus_hash, '[] ') = '' THEN []::VARCHAR[]
+         ELSE list_transform(string_split(trim(product_skus_hash, '[] '), ','), lambda x: trim(x, ' '''))
+    END AS res
+  FROM search_train),
+r AS (SELECT session_id_hash, ts, unnest(res) AS sku, generate_subscripts(res, 1) AS rank FROM s),
+v AS (SELECT r.*, EXISTS (SELECT 1 FROM browsing_train b WHERE b.session_id_hash = r.session_id_hash
+        AND b.product_sku_hash = r.sku AND b.product_action = 'detail'
+        AND b.server_timestamp_epoch_ms >= r.ts) AS viewed FROM r)
+SELECT CAST(rank AS INTEGER) AS rank, count(*) AS shown, count(*) FILTER (WHERE viewed) AS viewed,
+  count(*) FILTER (WHERE viewed) / count(*) AS view_rate
+FROM v GROUP BY rank
+"""
+
+CATALOG_COVERAGE_SQL = f"""
+WITH u AS ({recommend.CATALOG_UNIT_VECTORS_SQL}),
+v AS (SELECT product_sku_hash, count(*) AS n FROM browsing_train WHERE product_sku_hash IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT product_sku_hash FROM sku_to_content WHERE product_sku_hash IS NOT NULL)
+SELECT (SELECT coalesce(sum(n), 0) FROM v) AS product_rows,
+  (SELECT coalesce(sum(n), 0) FROM v WHERE product_sku_hash IN (SELECT product_sku_hash FROM u)) AS with_vector,
+  (SELECT count(*) FROM v) AS viewed_skus,
+  (SELECT count(*) FROM v WHERE product_sku_hash IN (SELECT product_sku_hash FROM u)) AS viewed_with_vector,
+  (SELECT count(*) FROM c) AS catalog_skus,
+  (SELECT count(*) FROM c WHERE product_sku_hash NOT IN (SELECT product_sku_hash FROM v)) AS never_viewed
+"""

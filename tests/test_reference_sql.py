@@ -36,6 +36,16 @@ CASES = [
     ("detail_event_checks", rec_job.detail_event_checks, reports.DETAIL_EVENT_CHECKS_SQL),
     ("session_stats_checks", warehouse_job.session_stats_checks, reports.SESSION_STATS_CHECKS_SQL),
     ("corpus_stats", rec_job.corpus_stats, reports.CORPUS_STATS_SQL),
+    ("intent_request_encoding", intent_job.intent_request_encoding, encoding.INTENT_REQUEST_ENCODING_SQL),
+    ("padded_one_hot", intent_job.padded_one_hot, intent_prep.PADDED_ONE_HOT_SQL),
+    ("search_result_views", reports.search_result_views, reports.SEARCH_RESULT_VIEWS_SQL),
+    ("catalog_coverage", reports.catalog_coverage, reports.CATALOG_COVERAGE_SQL),
+    ("rec_context_windows", rec_job.rec_context_windows, rec_prep.REC_CONTEXT_WINDOWS_SQL),
+    ("leave_last_out", rec_job.leave_last_out, rec_prep.LEAVE_LAST_OUT_SQL),
+    ("session_context_vectors", rec_job.session_context_vectors, recommend.SESSION_CONTEXT_VECTORS_SQL),
+    ("similar_items", rec_job.similar_items, recommend.SIMILAR_ITEMS_SQL),
+    ("fallback_recommendations", rec_job.fallback_recommendations, rec_job.FALLBACK_RECOMMENDATIONS_SQL),
+    ("hit_rate_at_10", rec_job.hit_rate_at_10, rec_job.HIT_RATE_AT_10_SQL),
 ]
 
 
