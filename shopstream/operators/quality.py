@@ -305,3 +305,39 @@ def session_stats_checks_sql(stats_sql: str) -> str:
     return _suite_sql(f"({stats_sql})", [
         _at_least("session_action_count", 1), _at_least("add_action_count", 0),
         _at_least("session_time", 0)])
+
+
+def content_checks_sql(table: str = "sku_to_content") -> str:
+    """Reference SQL of the column-existence suite over the flattened catalog,
+    whose columns always include the three checked ones."""
+    rows = [f"SELECT 'column_exists' AS \"check\", '{c}' AS \"column\", true AS success, "
+            f"CAST(NULL AS DOUBLE) AS observed_value, count(*) AS element_count, "
+            f"CAST(NULL AS BIGINT) AS unexpected_count FROM {table}"
+            for c in ["item_vector", "image_vector", "price_bucket"]]
+    return "\nUNION ALL\n".join(rows)
+
+
+def table_profile_sql(schemas: dict[str, str]) -> str:
+    """Reference SQL of :func:`table_profile` for tables with declared schemas
+    (``name type`` pairs; nested types have no distinct count)."""
+    parts = []
+    for table, schema in schemas.items():
+        depth, cur, cols = 0, "", []
+        for ch in schema:
+            if ch == "," and depth == 0:
+                cols.append(cur.strip())
+                cur = ""
+                continue
+            depth += ch in "<("
+            depth -= ch in ">)"
+            cur += ch
+        cols.append(cur.strip())
+        for col in cols:
+            name, dtype = col.split(" ", 1)
+            dtype = dtype.replace(" ", "")
+            nested = dtype.startswith(("array", "struct", "map"))
+            distinct = "CAST(NULL AS BIGINT)" if nested else f"count(DISTINCT {name})"
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS \"column\", '{dtype}' AS data_type, "
+                         f"count(*) AS rows, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+                         f"{distinct} AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)

@@ -208,3 +208,6 @@ SELECT (SELECT coalesce(sum(n), 0) FROM v) AS product_rows,
   (SELECT count(*) FROM c) AS catalog_skus,
   (SELECT count(*) FROM c WHERE product_sku_hash NOT IN (SELECT product_sku_hash FROM v)) AS never_viewed
 """
+
+CONTENT_CHECKS_SQL = quality.content_checks_sql()
+TABLE_PROFILE_SQL = quality.table_profile_sql(INPUT_TABLES)

@@ -46,6 +46,8 @@ CASES = [
     ("similar_items", rec_job.similar_items, recommend.SIMILAR_ITEMS_SQL),
     ("fallback_recommendations", rec_job.fallback_recommendations, rec_job.FALLBACK_RECOMMENDATIONS_SQL),
     ("hit_rate_at_10", rec_job.hit_rate_at_10, rec_job.HIT_RATE_AT_10_SQL),
+    ("content_checks", warehouse_job.content_checks, reports.CONTENT_CHECKS_SQL),
+    ("table_profile", reports.table_profile, reports.TABLE_PROFILE_SQL),
 ]
 
 
