@@ -18,7 +18,10 @@ PRODUCT_ACTIONS = ["detail", "add", "remove", "purchase"]
 
 
 def utc_day(ts) -> F.Column:
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(86_400_000_000)))
+                                  / F.lit(86_400_000_000)).cast("int"))
 
 
 def daily_funnel(events: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def test_session_length_quantiles_rank_error(spark, sf001):
         for r in approx.approx_session_length_quantiles(stats).collect():
             lo, hi = bisect.bisect_left(values, r[out]), bisect.bisect_right(values, r[out])
             assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, sf001):
+    from shopstream.plans import warehouse_job
+    before = sorted(map(tuple, warehouse_job.daily_funnel(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = sorted(map(tuple, warehouse_job.daily_funnel(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
