@@ -234,3 +234,10 @@ SELECT count(*) AS sessions, (SELECT count(*) FROM ctx) AS scored, (SELECT count
   CASE WHEN count(*) = 0 THEN 0.0 ELSE (SELECT count(*) FROM hit) / count(*) END AS hit_rate
 FROM val
 """
+
+SERVE_RECOMMENDATIONS_SQL = f"""
+SELECT request_id, rank, product_sku_hash, score, 'similarity' AS source FROM ({recommend.RECOMMEND_TOP10_SQL})
+UNION ALL
+SELECT request_id, rank, product_sku_hash, CAST(NULL AS DOUBLE) AS score, 'fallback' AS source
+FROM ({FALLBACK_RECOMMENDATIONS_SQL})
+"""
