@@ -32,6 +32,20 @@ def item_sequences(details: DataFrame) -> DataFrame:
             .withColumn("n_items", F.size("items")))
 
 
+def bounded_item_sequences(details: DataFrame, min_items: int = 3, max_items: int = 20) -> DataFrame:
+    """:func:`item_sequences` of the sessions with ``min_items``..``max_items``
+    items only.
+
+    Item counts per session are combined map-side first and out-of-range
+    sessions are dropped before any list is collected, so a bot session with
+    millions of views is never gathered into one task.
+    """
+    rows = details.where(F.col("session_id_hash").isNotNull() & F.col("product_sku_hash").isNotNull())
+    sizes = (rows.groupBy("session_id_hash").agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n").between(min_items, max_items)).select("session_id_hash"))
+    return item_sequences(rows.join(sizes, "session_id_hash", "left_semi"))
+
+
 def training_sessions(sequences: DataFrame, min_items: int = 3, max_items: int = 20,
                       train_share: float = 0.95) -> DataFrame:
     """Sessions of ``min_items``..``max_items`` items split in time.

@@ -52,7 +52,8 @@ def item_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return rec_prep.training_sessions(item_sequences(spark, root))
+    details = rec_prep.detail_events(_browsing(spark, root))
+    return rec_prep.training_sessions(rec_prep.bounded_item_sequences(details))
 
 
 def item_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +149,7 @@ def run_rec_job(spark: SparkSession, root: str, run_id: str, on_failure: str = "
                                  quality.run_checks(details, quality.DETAIL_EVENT_SUITE)),
                     "detail_events", on_failure)
     training = steps.step("training_sessions",
-                          lambda: rec_prep.training_sessions(rec_prep.item_sequences(details)))
+                          lambda: rec_prep.training_sessions(rec_prep.bounded_item_sequences(details)))
     vocab = steps.step("vocabulary", lambda: rec_prep.item_vocabulary(training))
     vectors = steps.step("vectors", lambda: embeddings.train_item_vectors(training, vocab))
     units = vectors.select("product_sku_hash", F.col("vector").alias("unit"))
