@@ -50,6 +50,25 @@ def labelled_intent_set(sequences: DataFrame) -> DataFrame:
     return label_sessions(sequences, "tokens", LABEL_TOKEN_IDS, ["session_id_hash"])
 
 
+def labelled_from_browsing(browsing: DataFrame) -> DataFrame:
+    """:func:`labelled_intent_set` of :func:`action_sequences`, collecting only
+    sessions that can be labelled.
+
+    A session needs an ``add`` token and no token outside the vocabulary; both
+    are per-session flags combined map-side, so sessions that would be dropped
+    (for example long bot sessions without adds) are never gathered into lists.
+    """
+    token = local_action_token(F.col("product_action"), F.col("event_type"))
+    rows = browsing.where(F.col("session_id_hash").isNotNull()).withColumn("_t", token)
+    known = list(LABEL_TOKEN_IDS)
+    candidates = (rows.where(F.col("_t").isNotNull()).groupBy("session_id_hash")
+                  .agg(F.max((F.col("_t") == "add").cast("int")).alias("_add"),
+                       F.max((~F.col("_t").isin(known)).cast("int")).alias("_unknown"))
+                  .where((F.col("_add") == 1) & (F.col("_unknown") == 0)).select("session_id_hash"))
+    kept = browsing.join(candidates, "session_id_hash", "left_semi")
+    return labelled_intent_set(action_sequences(kept))
+
+
 def sessions_with_unknown_tokens(sequences: DataFrame) -> DataFrame:
     """Sessions left out of the labelled set because of tokens such as ``click``."""
     return unknown_action_sessions(sequences, "tokens", LABEL_TOKEN_IDS, ["session_id_hash"])

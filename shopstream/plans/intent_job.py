@@ -64,7 +64,7 @@ def action_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return intent_prep.labelled_intent_set(action_sequences(spark, root))
+    return intent_prep.labelled_from_browsing(_browsing(spark, root))
 
 
 def labelled_intent_set(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +153,8 @@ def run_intent_job(spark: SparkSession, root: str, run_id: str,
     quality.enforce(steps.record("intent_event_checks",
                                  quality.run_checks(events, quality.INTENT_EVENT_SUITE)),
                     "intent_events", on_failure)
-    labelled = steps.step("labelled_intent_set", lambda: intent_prep.labelled_intent_set(
-        intent_prep.action_sequences(_browsing(spark, root))))
+    labelled = steps.step("labelled_intent_set",
+                          lambda: intent_prep.labelled_from_browsing(_browsing(spark, root)))
     split = steps.step("random_split", lambda: intent_prep.random_split(labelled))
     path = steps.path("model")
     if steps.done("model"):
