@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics, approx, quality
 from ..operators import warehouse as wh
-from ..session import work_path
 from ..sources.ingest import content_flattened, search_results_flat
 from ..sources.tables import read_table
 from .steps import RunSteps
@@ -139,6 +138,3 @@ def run_warehouse_job(spark: SparkSession, root: str, run_id: str, on_failure: s
     steps.step("left_out_sessions", lambda: wh.cart_sessions_left_out(cart))
     return steps.step("cart_labels", lambda: wh.cart_labels(cart))
 
-
-def default_run_path(spark: SparkSession) -> str:
-    return work_path(spark, "runs")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROWSING_SCHEMA = ("session_id_hash string, event_type string, product_action string, "
                    "product_sku_hash string, server_timestamp_epoch_ms bigint, hashed_url string")
@@ -56,6 +57,33 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
            .csv(path))
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     types = [part.strip().split(" ", 1)[1] for part in schema.split(",")]
-    from pyspark.sql import functions as F
     return raw.select(*[F.col(n).try_cast(t).alias(n) if t != "string" else F.col(n)
                         for n, t in zip(names, types)])
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, target: str, schema: str,
+                   partition_by: list[str] | None = None) -> str:
+    """Convert a CSV export to Parquet at ``target`` (replaced), optionally
+    partitioned; columns are matched to ``schema`` by header name."""
+    writer = read_csv(spark, csv_path, schema).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
+
+
+SCORING_FILE_SCHEMA = "query array<struct<event_type:string,product_action:string>>"
+
+
+def read_scoring_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON scoring file: one array of ``{"query": [event, ...]}`` objects.
+
+    Returns ``(query_id, query)`` with ids numbered from 1 in file order, the
+    shape of the ``intent_queries`` table, so the same encoders score it.
+    """
+    rows = spark.read.schema(SCORING_FILE_SCHEMA).option("multiLine", True).json(path)
+    numbered = rows.withColumn("_pos", F.monotonically_increasing_id())
+    from ..operators.ranking import with_global_rank
+    ranked = with_global_rank(numbered, [F.col("_pos")], "query_id")
+    return ranked.select(F.col("query_id").cast("bigint"), F.coalesce("query", F.array().cast(
+        "array<struct<event_type:string,product_action:string>>")).alias("query"))
