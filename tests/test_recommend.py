@@ -92,3 +92,23 @@ def test_approximate_similar_items_recall(spark):
         assert r.product_sku_hash != r.similar_sku_hash
     recall = sum(len(exact[k] & approx.get(k, set())) / len(exact[k]) for k in exact) / len(exact)
     assert recall >= 0.9
+
+
+def test_masked_item_scorer_ranks_by_model_scores(spark):
+    from shopstream.operators.next_item import score_windows
+    vocab = spark.createDataFrame([(f"k{i}", i, 3) for i in range(1, 16)],
+                                  "product_sku_hash string, id int, count bigint")
+    windows = spark.createDataFrame([(1, [3, 5] + [16] + [0] * 17), (2, [0] * 20)],
+                                    "request_id bigint, window array<int>")
+    weights = np.linspace(0.0, 1.0, 17)
+
+    def make_predict():
+        def predict(w):
+            # A fixed scorer for the test: item i scores weights[i] plus the window's first id.
+            return weights[None, :] + w[:, :1]
+        return predict
+
+    got = score_windows(windows, make_predict, vocab, k=5).orderBy("request_id", "rank").collect()
+    first = [r.product_sku_hash for r in got if r.request_id == 1]
+    assert first == ["UNK", "k15", "k14", "k13", "k12"]
+    assert [r.rank for r in got if r.request_id == 2] == [1, 2, 3, 4, 5]
