@@ -29,6 +29,16 @@ def warehouse_raw_load(spark: SparkSession, root: str, org: str = ingest.DEFAULT
     return materialize(ingest.warehouse_raw_load(_browsing(spark, root), org), "browsing_train_raw", "raw")
 
 
+def load_raw_table(spark: SparkSession, csv_path: str, schema: str,
+                   shaper, target: str) -> str:
+    """CSV export → any raw table: read by header name against ``schema``,
+    apply ``shaper`` (a DataFrame → DataFrame function that may emit one row,
+    several or none per input row, e.g. with ``explode``), replace ``target``."""
+    from ..sources.tables import read_csv
+    shaper(read_csv(spark, csv_path, schema)).write.mode("overwrite").parquet(target)
+    return target
+
+
 def load_raw_browsing(spark: SparkSession, csv_path: str, target: str,
                       org: str = ingest.DEFAULT_ORG) -> str:
     """CSV export → raw warehouse table at ``target`` (replaced as a whole).

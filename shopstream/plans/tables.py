@@ -21,3 +21,12 @@ def materialize(df: DataFrame, name: str, schema: str = "warehouse",
     path = table_location(spark, name, schema)
     replace_table(df, path, sort_by=sort_by)
     return spark.read.parquet(path)
+
+
+def publish(df: DataFrame, name: str, as_view: bool = True, schema: str = "warehouse") -> DataFrame:
+    """Publish a model under ``name``: a temporary view (recomputed on each
+    read) or a table replaced under the shared folder."""
+    if as_view:
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    return materialize(df, name, schema)

@@ -33,3 +33,23 @@ def test_scoring_file_is_numbered_in_order(spark):
     queries = read_scoring_file(spark, f"{folder}/queries.json")
     got = {r.query_id: list(r.ids) for r in intent_query_tokens(queries).collect()}
     assert got == {1: [0, 6, 2, 1], 2: [0, 1], 3: [0, 1]}
+
+
+def test_raw_load_with_a_one_to_many_shaper(spark):
+    from pyspark.sql import functions as F
+
+    from shopstream.plans.reports import load_raw_table
+    from shopstream.plans.tables import publish
+    from shopstream.sources.tables import SEARCH_SCHEMA
+    folder = tempfile.mkdtemp(prefix="raw-")
+    # Made-up search export rows for the test.
+    with open(f"{folder}/search.csv", "w") as f:
+        f.write("session_id_hash,query_vector,product_skus_hash,server_timestamp_epoch_ms\n")
+        f.write("s1,\"[0.5, 1.0]\",\"['a', 'b']\",1000\n")
+        f.write("s2,[],[],2000\n")
+    from shopstream.sources.ingest import search_results_flat
+    out = load_raw_table(spark, f"{folder}/search.csv", SEARCH_SCHEMA, search_results_flat, f"{folder}/raw")
+    rows = spark.read.parquet(out).orderBy("server_timestamp", "rank").collect()
+    assert [(r.product_sku_hash, r.rank) for r in rows] == [("a", 1), ("b", 2), ("", None)]
+    view = publish(spark.read.parquet(out).where(F.col("rank").isNotNull()), "search_results_view")
+    assert spark.table("search_results_view").count() == view.count() == 2
