@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics, approx, quality
 from ..operators import warehouse as wh
-from ..sources.ingest import content_flattened, search_results_flat
+from ..sources.ingest import CONTENT_FLATTENED_SQL, content_flattened, search_results_flat
 from ..sources.tables import read_table
 from .steps import RunSteps
 from .tables import materialize
@@ -138,3 +138,51 @@ def run_warehouse_job(spark: SparkSession, root: str, run_id: str, on_failure: s
     steps.step("left_out_sessions", lambda: wh.cart_sessions_left_out(cart))
     return steps.step("cart_labels", lambda: wh.cart_labels(cart))
 
+
+
+_SEARCH_FLATTENED_NULLS_SQL = r"""
+WITH s AS (
+  SELECT session_id_hash, server_timestamp_epoch_ms, query_vector,
+    CASE WHEN product_skus_hash IS NULL OR trim(product_skus_hash, '[] ') = '' THEN [NULL]::VARCHAR[]
+         ELSE list_transform(string_split(trim(product_skus_hash, '[] '), ','), lambda x: trim(x, ' '''))
+    END AS res,
+    product_skus_hash IS NULL OR trim(product_skus_hash, '[] ') = '' AS empty
+  FROM search_train),
+u AS (SELECT *, unnest(res) AS sku, generate_subscripts(res, 1) AS i FROM s)
+SELECT session_id_hash, 'org0' AS organization_id, make_timestamp(server_timestamp_epoch_ms * 1000) AS server_timestamp,
+  sha256(coalesce(query_vector, '')) AS query_string, coalesce(sku, '') AS product_sku_hash,
+  CASE WHEN empty THEN NULL ELSE i END AS rank,
+  CASE WHEN query_vector IS NULL THEN [] ELSE [0.0] END AS query_vector
+FROM u
+"""
+
+
+def _null_count_sql(model: str, sql: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{model}' AS model, '{c}' AS \"column\", count(*) AS rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+        f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS success FROM ({sql})" for c in columns)
+
+
+MODEL_CONTRACTS_SQL = "\nUNION ALL\n".join([
+    _null_count_sql("browsing_flattened", wh.BROWSING_FLATTENED_SQL,
+                    ["session_id_hash", "organization_id", "server_timestamp", *wh.PAYLOAD_FIELDS]),
+    _null_count_sql("distinct_events", wh.DISTINCT_EVENTS_SQL,
+                    ["session_id_hash", "server_timestamp", "organization_id", *wh.PAYLOAD_FIELDS,
+                     "normalized_action"]),
+    _null_count_sql("session_stats", wh.SESSION_STATS_SQL,
+                    ["session_id_hash", "organization_id", "start_time", "end_time", "session_time",
+                     "session_action_count", "add_action_count"]),
+    _null_count_sql("sessions", wh.SESSIONS_SQL,
+                    ["session_id_hash", "organization_id", "events", "start_time", "add_action_count",
+                     "session_action_count"]),
+    _null_count_sql("cart_sessions", wh.CART_SESSIONS_SQL,
+                    ["session_id_hash", "organization_id", "events", "start_time", "add_action_count",
+                     "session_action_count"]),
+    _null_count_sql("search_flattened", _SEARCH_FLATTENED_NULLS_SQL,
+                    ["session_id_hash", "organization_id", "server_timestamp", "query_string",
+                     "product_sku_hash", "rank", "query_vector"]),
+    _null_count_sql("content_flattened", CONTENT_FLATTENED_SQL,
+                    ["product_sku_hash", "organization_id", "ingestion_timestamp", "item_vector",
+                     "image_vector", "price_bucket"]),
+])
