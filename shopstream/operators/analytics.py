@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.ingest import PARSED_SEARCH_SQL
 from .warehouse import DISTINCT_EVENTS_SQL as _DISTINCT_EVENTS_SQL
 from .warehouse import SESSION_KEYS
 
@@ -204,3 +205,16 @@ SELECT CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, organization_id, coun
   count(*) FILTER (WHERE pur) AS purchase_sessions
 FROM s GROUP BY 1, 2
 """
+
+
+SEARCH_QUERY_STATS_SQL = f"""
+WITH p AS ({PARSED_SEARCH_SQL}),
+cat AS (SELECT DISTINCT product_sku_hash FROM sku_to_content WHERE product_sku_hash IS NOT NULL),
+r AS (SELECT query_string, unnest(res) AS sku FROM p),
+ic AS (SELECT query_string, count(*) AS in_catalog FROM r WHERE sku IN (SELECT product_sku_hash FROM cat)
+       GROUP BY 1)
+SELECT p.query_string, count(*) AS searches, count(DISTINCT session_id_hash) AS sessions,
+  sum(len(res)) AS results, coalesce(max(ic.in_catalog), 0) AS in_catalog,
+  count(*) FILTER (WHERE empty) AS empty_searches
+FROM p LEFT JOIN ic USING (query_string) GROUP BY p.query_string
+"""

@@ -105,3 +105,41 @@ SELECT product_sku_hash, 'org0' AS organization_id,
   CAST(round(TRY_CAST(trim(price_bucket) AS DECIMAL(38, 10))) AS DECIMAL(38, 0)) AS price_bucket
 FROM sku_to_content
 """
+
+# Reference SQL (DuckDB) of the query fingerprint: the IEEE-754 bits of each
+# element rebuilt arithmetically (NaN and unreadable values as the canonical NaN),
+# written little-endian, hashed with SHA-256.
+_EXPONENT_SQL = ("(floor(log2(abs(x))) + CASE WHEN abs(x) / pow(2.0, floor(log2(abs(x)))) >= 2 THEN 1 "
+                 "WHEN abs(x) / pow(2.0, floor(log2(abs(x)))) < 1 THEN -1 ELSE 0 END)")
+_BITS_SQL = (f"CASE WHEN x IS NULL OR isnan(x) THEN 9221120237041090560::UBIGINT WHEN x = 0 THEN 0::UBIGINT "
+             f"ELSE (CASE WHEN x < 0 THEN 9223372036854775808::UBIGINT ELSE 0::UBIGINT END) "
+             f"+ (CAST({_EXPONENT_SQL} + 1023 AS UBIGINT) << 52) "
+             f"+ CAST((abs(x) / pow(2.0, {_EXPONENT_SQL}) - 1.0) * 4503599627370496.0 AS UBIGINT) END")
+_LITTLE_ENDIAN_SQL = "lambda h: " + " || ".join(f"substr(h, {15 - 2 * k}, 2)" for k in range(8))
+FINGERPRINT_SQL = (f"sha256(unhex(array_to_string(list_transform(list_transform(qv, "
+                   f"lambda x: lpad(lower(hex({_BITS_SQL})), 16, '0')), {_LITTLE_ENDIAN_SQL}), '')))")
+
+PARSED_SEARCH_SQL = f"""
+SELECT session_id_hash, server_timestamp_epoch_ms, qv, {FINGERPRINT_SQL} AS query_string, res,
+  len(res) = 0 AS empty
+FROM (
+  SELECT session_id_hash, server_timestamp_epoch_ms,
+    CASE WHEN query_vector IS NULL OR trim(query_vector, '[] ') = '' THEN []::DOUBLE[]
+         ELSE list_transform(string_split(trim(query_vector, '[] '), ','), lambda x: CASE
+           WHEN trim(x) = '' THEN 'NaN'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END) END AS qv,
+    CASE WHEN product_skus_hash IS NULL OR trim(product_skus_hash, '[] ') = '' THEN []::VARCHAR[]
+         ELSE list_transform(string_split(trim(product_skus_hash, '[] '), ','), lambda x: trim(x, ' '''))
+    END AS res
+  FROM search_train)
+"""
+
+SEARCH_RESULTS_FLAT_SQL = f"""
+WITH p AS ({PARSED_SEARCH_SQL}),
+u AS (SELECT *, unnest(CASE WHEN empty THEN [NULL]::VARCHAR[] ELSE res END) AS sku,
+        generate_subscripts(CASE WHEN empty THEN [NULL]::VARCHAR[] ELSE res END, 1) AS i FROM p)
+SELECT session_id_hash, 'org0' AS organization_id,
+  TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(server_timestamp_epoch_ms) AS server_timestamp,
+  query_string, coalesce(sku, '') AS product_sku_hash,
+  CAST(CASE WHEN empty THEN NULL ELSE i END AS INTEGER) AS rank, qv AS query_vector
+FROM u
+"""

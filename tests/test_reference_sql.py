@@ -48,6 +48,8 @@ CASES = [
     ("hit_rate_at_10", rec_job.hit_rate_at_10, rec_job.HIT_RATE_AT_10_SQL),
     ("content_checks", warehouse_job.content_checks, reports.CONTENT_CHECKS_SQL),
     ("model_contracts", warehouse_job.model_contracts, warehouse_job.MODEL_CONTRACTS_SQL),
+    ("search_results_flat", reports.search_results_flat, ingest.SEARCH_RESULTS_FLAT_SQL),
+    ("search_query_stats", reports.search_query_stats, analytics.SEARCH_QUERY_STATS_SQL),
     ("serve_recommendations", rec_job.serve_recommendations, rec_job.SERVE_RECOMMENDATIONS_SQL),
     ("table_profile", reports.table_profile, reports.TABLE_PROFILE_SQL),
 ]
