@@ -221,3 +221,9 @@ SELECT (SELECT coalesce(sum(n), 0) FROM v) AS product_rows,
 
 CONTENT_CHECKS_SQL = quality.content_checks_sql()
 TABLE_PROFILE_SQL = quality.table_profile_sql(INPUT_TABLES)
+
+VALIDATION_HISTORY_SQL = f"""
+SELECT 'checks' AS flow, 'latest' AS run_id, 'intent_events' AS table_name, * FROM ({INTENT_EVENT_CHECKS_SQL})
+UNION ALL
+SELECT 'checks', 'latest', 'detail_events', * FROM ({DETAIL_EVENT_CHECKS_SQL})
+"""

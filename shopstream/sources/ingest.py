@@ -143,3 +143,12 @@ SELECT session_id_hash, 'org0' AS organization_id,
   CAST(CASE WHEN empty THEN NULL ELSE i END AS INTEGER) AS rank, qv AS query_vector
 FROM u
 """
+
+WAREHOUSE_RAW_LOAD_SQL = """
+SELECT session_id_hash,
+  TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(server_timestamp_epoch_ms) AS server_timestamp,
+  'org0' AS organization_id,
+  CAST(json_object('event_type', event_type, 'product_action', product_action,
+                   'product_sku_hash', product_sku_hash, 'hashed_url', hashed_url) AS VARCHAR) AS raw_browsing_event
+FROM browsing_train
+"""
