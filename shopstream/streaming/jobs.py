@@ -39,13 +39,20 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
-def _run(query) -> None:
+def _start(writer, processing_time: str | None):
+    """Start a query: drain what is available and stop (default), or keep
+    running with a fixed micro-batch interval such as ``'1 minute'``."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
-def flatten_stream(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
+def flatten_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                   processing_time: str | None = None) -> DataFrame:
     """Flatten raw browsing payloads as files arrive.
 
     Parsed rows go to ``out/flattened``; payloads that do not parse also go to
@@ -59,8 +66,7 @@ def flatten_stream(spark: SparkSession, folder: str, out: str, checkpoint: str)
         bad = batch.where(~wh.payload_parsed(F.col("raw_browsing_event")))
         write_changes(bad, f"{out}/quarantine", batch_id)
 
-    _run(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    _start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
     return spark.read.parquet(f"{out}/flattened").drop("batch_id")
 
 
@@ -93,7 +99,8 @@ def _merge_session(key, frames, state, lateness_ms):
 
 
 def session_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                   allowed_lateness: str = "7 days", max_files: int | None = None) -> None:
+                   allowed_lateness: str = "7 days", max_files: int | None = None,
+                   processing_time: str | None = None):
     """Maintain de-duplicated events, statistics, sessions and cart labels.
 
     Each micro-batch writes, for every session it touched, the session's
@@ -127,8 +134,8 @@ def session_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
         write_changes(labelled.unionByName(gone), f"{out}/cart_labels", batch_id)
         events.unpersist()
 
-    _run(tracked.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _start(tracked.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint), processing_time)
 
 
 def _interval_ms(text: str) -> int:
@@ -148,7 +155,8 @@ def current_models(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     }
 
 
-def scoring_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, model) -> DataFrame:
+def scoring_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, model,
+                   processing_time: str | None = None) -> DataFrame:
     """Score intent requests as files arrive with an already loaded model."""
     from ..operators.encoding import intent_request_encoding
     from ..plans.intent_job import score_requests
@@ -158,6 +166,6 @@ def scoring_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(score_requests(model, intent_request_encoding(batch)), out, batch_id)
 
-    _run(requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    _start(requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
+           processing_time)
     return spark.read.parquet(out).drop("batch_id")
