@@ -57,6 +57,7 @@ def _keyed_state(spark: SparkSession, arrivals: str, schema, folder: str) -> Dat
     stream_session = spark.newSession()
     for key, value in {
         "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
         "spark.sql.session.timeZone": "UTC",
     }.items():
