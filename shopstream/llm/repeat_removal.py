@@ -129,12 +129,16 @@ def _near_hits(batch: pa.RecordBatch):
     return near
 
 
-def _shared(by_id: bool):
-    """Finds the hits in one hash range, and passes on those that are known."""
+def _joined(table: pa.Table, name: str, dtype: type, planes: bool = False) -> np.ndarray:
+    packs = table.column(name).to_pylist()
+    return np.concatenate([_from_planes(p, dtype) if planes else np.frombuffer(p, dtype) for p in packs])
+
+
+def _shared(ranges: int, by_id: bool):
+    """Finds the hits in one hash range, and packs them, with those known, by document range."""
     def find(table: pa.Table) -> pa.Table:
         def joined(name: str, dtype: type, planes: bool = False) -> np.ndarray:
-            packs = table.column(name).to_pylist()
-            return np.concatenate([_from_planes(p, dtype) if planes else np.frombuffer(p, dtype) for p in packs])
+            return _joined(table, name, dtype, planes)
         hashes = joined("hashes", np.uint64 if by_id else np.uint32, True)
         keys, places = joined("keys", np.int64), joined("places", np.uint32, True)
         ids = joined("ids", np.int64)
@@ -145,18 +149,29 @@ def _shared(by_id: bool):
             count = np.diff(np.append(begins, len(order)))
             hit = order[np.repeat((count > 1) & (places[order[begins]] % BLOCK == 0), count)]
         keys = np.concatenate([keys[hit], joined("known_keys", np.int64)])
-        places = np.concatenate([places[hit], joined("known_places", np.uint32, True)]).astype(np.int32)
-        order = np.argsort(keys, kind="stable")
-        distinct, begins = np.unique(keys[order], return_index=True)
-        return pa.table({"key": distinct, "hits": pa.ListArray.from_arrays(
-            np.append(begins, len(order)).astype(np.int32), places[order])})
+        places = np.concatenate([places[hit], joined("known_places", np.uint32, True)])
+        home = keys % ranges
+        order = np.lexsort((keys, home))
+        homes, begins = np.unique(home[order], return_index=True)
+        parts = np.split(order, begins[1:]) if len(homes) else []
+        return pa.table({"home": homes, "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                         "places": pa.array([_planes(places[p]) for p in parts], pa.binary())})
     return find
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """All hits of each document in one range of documents."""
+    keys, places = _joined(table, "keys", np.int64), _joined(table, "places", np.uint32, True)
+    order = np.argsort(keys, kind="stable")
+    distinct, begins = np.unique(keys[order], return_index=True)
+    return pa.table({"key": distinct, "hits": pa.ListArray.from_arrays(
+        np.append(begins, len(order)).astype(np.int32), places[order].astype(np.int32))})
+
+
 def _hits(docs: DataFrame, ranges: int, width: int, by_id: bool) -> DataFrame:
-    found = (docs.mapInArrow(_packs(ranges, width, by_id), _PACK)
-             .groupBy("range").applyInArrow(_shared(by_id), "key long, hits array<int>"))
-    return found.groupBy("key").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    return (docs.mapInArrow(_packs(ranges, width, by_id), _PACK)
+            .groupBy("range").applyInArrow(_shared(ranges, by_id), "home long, keys binary, places binary")
+            .groupBy("home").applyInArrow(_by_document, "key long, hits array<int>"))
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
