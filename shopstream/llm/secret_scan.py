@@ -89,7 +89,9 @@ def evidence_against_randomness(found: Column) -> Column:
         k, n = float(len(alphabet)), F.length(found).cast("double")
         squares = reduce(lambda a, b: a + b, [
             F.pow(n - F.length(F.replace(found, F.lit(c), F.lit(""))), F.lit(2.0)) for c in alphabet])
-        chi = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        # The cube root of chi-squared over its degrees of freedom is close to normal (Wilson-Hilferty).
+        narrow = 2 / (9 * (k - 1))
+        chi = (F.cbrt((squares * k / n - n) / (k - 1)) - (1 - narrow)) / narrow ** 0.5
         places = F.transform(F.split(found, ""), lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
         middle, spread = (k - 1) / 2, (k * k - 1) / 12
         shifted = F.transform(places, lambda x: x - middle)
