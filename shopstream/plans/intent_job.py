@@ -14,7 +14,8 @@ from ..operators import encoding, intent_prep, quality
 from ..operators import intent_model as im
 from ..operators import warehouse as wh
 from ..session import work_path
-from ..sources.tables import read_table
+from ..sources.files import content_tag, path_exists
+from ..sources.tables import read_table, table_path
 from .steps import RunSteps
 from .tables import materialize
 
@@ -107,17 +108,16 @@ def model_path(spark: SparkSession, name: str = "intent_model") -> str:
     return work_path(spark, "models", name)
 
 
-def _data_tag(root: str) -> str:
-    import hashlib
-    return hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+def _data_tag(spark: SparkSession, root: str) -> str:
+    """Names the data that a model was fitted on; changed files give another name."""
+    return content_tag(spark, table_path(root, "browsing_train"))
 
 
 def saved_intent_model(spark: SparkSession, root: str) -> im.IntentModel:
     """The classifier saved by :func:`train_intent` for this data folder,
     fitted and saved first when there is none yet."""
-    from .steps import _exists
-    path = model_path(spark, f"intent_model/{_data_tag(root)}")
-    if _exists(spark, path + "/meta/_SUCCESS"):
+    path = model_path(spark, f"intent_model/{_data_tag(spark, root)}")
+    if path_exists(spark, path + "/meta/_SUCCESS"):
         return im.IntentModel.load(spark, path)
     model, _ = fit_intent_model(spark, root)
     im.save_model(model, spark, path)
@@ -127,7 +127,7 @@ def saved_intent_model(spark: SparkSession, root: str) -> im.IntentModel:
 def train_intent(spark: SparkSession, root: str) -> DataFrame:
     """Test-row probabilities of the classifier; the model is saved for scoring jobs."""
     model, split = fit_intent_model(spark, root)
-    im.save_model(model, spark, model_path(spark, f"intent_model/{_data_tag(root)}"))
+    im.save_model(model, spark, model_path(spark, f"intent_model/{_data_tag(spark, root)}"))
     test = split.where(F.col("split") == "test")
     return model.score(test).select("session_id_hash", "label", "probability", "predicted")
 
@@ -215,8 +215,8 @@ def prediction_profile(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("rows") / F.lit(float(max(total, 1)))))
 
 
-def warehouse_intent_training(spark: SparkSession, root: str, run_id: str = "latest",
-                              on_failure: str = "warn") -> DataFrame:
+def warehouse_intent_training(spark: SparkSession, root: str, run_id: str | None = None,
+                              on_failure: str = "raise") -> DataFrame:
     """Classifier trained on the warehouse labelled set, keyed by session and
     tenant; runs only after the warehouse checks pass."""
     raw = read_table(spark, root, "browsing_train_raw")
@@ -228,7 +228,7 @@ def warehouse_intent_training(spark: SparkSession, root: str, run_id: str = "lat
     split = (intent_prep.random_split(labels, key=key)
              .withColumn("_key", key).cache())
     model, _ = im.train_intent_model(split.withColumn("session_id_hash", F.col("_key")))
-    im.save_model(model, spark, model_path(spark, f"warehouse_intent_model/{run_id}"))
+    im.save_model(model, spark, model_path(spark, f"warehouse_intent_model/{run_id or uuid.uuid4().hex[:12]}"))
     test = split.where(F.col("split") == "test")
     return model.score(test).select("session_id_hash", "organization_id", "label", "probability",
                                     "predicted")

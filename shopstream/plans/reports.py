@@ -41,11 +41,10 @@ def load_raw_table(spark: SparkSession, csv_path: str, schema: str,
 
 def load_raw_browsing(spark: SparkSession, csv_path: str, target: str,
                       org: str = ingest.DEFAULT_ORG) -> str:
-    """CSV export → raw warehouse table at ``target`` (replaced as a whole).
+    """CSV export → raw warehouse rows in the folder ``target``, overwritten.
 
-    The CSV is read by header name against the declared schema; the rows are
-    written to a fresh folder first and the table is then replaced, so readers
-    never see a half-written table.
+    The CSV is read by header name against the declared schema. Use
+    :func:`warehouse_raw_load` for a table that readers use meanwhile.
     """
     from ..sources.tables import BROWSING_SCHEMA, read_csv
     rows = ingest.warehouse_raw_load(read_csv(spark, csv_path, BROWSING_SCHEMA), org)
@@ -134,7 +133,7 @@ def store_check_results(spark: SparkSession, results: DataFrame, flow: str, run_
     rows = results.select(F.lit(flow).alias("flow"), F.lit(run_id).alias("run_id"),
                           F.lit(table_name).alias("table_name"), "*")
     replace_partitions(rows, path, ["flow", "run_id", "table_name"])
-    back = (spark.read.parquet(path)
+    back = (spark.read.schema(rows.schema).parquet(path)
             .where((F.col("flow") == flow) & (F.col("run_id") == run_id) & (F.col("table_name") == table_name)))
     return back.select(*results.columns)
 
@@ -143,8 +142,8 @@ def validation_history(spark: SparkSession, root: str, flow: str = "checks", run
                        history: str | None = None) -> DataFrame:
     """Append both suites' results to the history and read back this run.
 
-    The history is partitioned by ``run_id`` and written with dynamic
-    partition overwrite, so rerunning a run id replaces its rows.
+    The history is partitioned by flow and run id and written with dynamic
+    partition overwrite, so rerunning a run id replaces its rows and no others.
     """
     from ..operators import intent_prep, rec_prep
     path = history or work_path(spark, "validation_history")
@@ -156,8 +155,9 @@ def validation_history(spark: SparkSession, root: str, flow: str = "checks", run
     rows = results.select(F.lit(flow).alias("flow"), "table_name", "check", "column", "success",
                           "observed_value", "element_count", "unexpected_count",
                           F.lit(run_id).alias("run_id"))
-    replace_partitions(rows, path, ["run_id"])
-    back = spark.read.parquet(path).where(F.col("run_id") == run_id)
+    replace_partitions(rows, path, ["flow", "run_id"])
+    back = (spark.read.schema(rows.schema).parquet(path)
+            .where((F.col("flow") == flow) & (F.col("run_id") == run_id)))
     return back.select("flow", "run_id", "table_name", "check", "column", "success",
                        "observed_value", "element_count", "unexpected_count")
 

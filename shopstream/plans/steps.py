@@ -13,20 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+from ..sources.files import path_exists, touch
 
 
 class RunSteps:
@@ -42,7 +29,7 @@ class RunSteps:
         return f"{self.folder}/{name}"
 
     def done(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name) + "/_DONE")
+        return path_exists(self.spark, self.path(name) + "/_DONE")
 
     def step(self, name: str, compute: Callable[[], DataFrame],
              sort_by: list[str] | None = None) -> DataFrame:
@@ -53,7 +40,7 @@ class RunSteps:
             if sort_by:
                 out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
             out.write.mode("overwrite").parquet(path + "/data")
-            _touch(self.spark, path + "/_DONE")
+            touch(self.spark, path + "/_DONE")
         return self.spark.read.parquet(path + "/data")
 
     def record(self, name: str, df: DataFrame) -> DataFrame:

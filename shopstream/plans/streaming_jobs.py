@@ -48,24 +48,16 @@ def streaming_intent_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessions_upsert(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
-    """Apply the raw table as ``batches`` arrival-ordered batches (the second
+    """Apply the raw table as ``batches`` batches, dealt by row hash (the second
     one twice, as a retry would) and return the stored sessions."""
     table = work_path(spark, "tables", "sessions_upsert", unique=True)
-    raw = read_table(spark, root, "browsing_train_raw").withColumn(
-        "_arrival", F.monotonically_increasing_id()).checkpoint(eager=True)
-    bounds = raw.approxQuantile("_arrival", [i / batches for i in range(1, batches)], 0.0)
-    edges = [None] + bounds + [None]
+    raw = read_table(spark, root, "browsing_train_raw")
+    part = F.pmod(F.xxhash64(*raw.columns), F.lit(batches))
     order = list(range(batches))
     if batches > 1:
         order.insert(2, 1)
     for b in order:
-        lo, hi = edges[b], edges[b + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_arrival") > lo)
-        if hi is not None:
-            cond = cond & (F.col("_arrival") <= hi)
-        upserts.merge_raw_events(spark, table, raw.where(cond).drop("_arrival"), b)
+        upserts.merge_raw_events(spark, table, raw.where(part == b), b)
     return upserts.stored_sessions(spark, table)
 
 

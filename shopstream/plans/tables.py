@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
+from ..sources.files import point_to
 from ..sources.writers import replace_table
 
 
@@ -16,11 +19,23 @@ def table_location(spark: SparkSession, name: str, schema: str = "warehouse") ->
 
 def materialize(df: DataFrame, name: str, schema: str = "warehouse",
                 sort_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` with ``df`` (optionally range-sorted) and read it back."""
+    """Replace table ``name`` with ``df`` (optionally range-sorted) and read it back.
+
+    The rows go to a folder of their own; one rename then makes it the current
+    version, so readers see the old table or the new one.
+    """
     spark = df.sparkSession
-    path = table_location(spark, name, schema)
-    replace_table(df, path, sort_by=sort_by)
-    return spark.read.parquet(path)
+    location = table_location(spark, name, schema)
+    version = f"{location}/version-{uuid.uuid4().hex[:12]}"
+    replace_table(df, version, sort_by=sort_by)
+    point_to(spark, f"{location}/_CURRENT", version)
+    return spark.read.parquet(version)
+
+
+def read_materialized(spark: SparkSession, name: str, schema: str = "warehouse") -> DataFrame:
+    """The current version of a table written by :func:`materialize`."""
+    pointer = f"{table_location(spark, name, schema)}/_CURRENT"
+    return spark.read.parquet(spark.read.text(pointer, wholetext=True).first()[0])
 
 
 def publish(df: DataFrame, name: str, as_view: bool = True, schema: str = "warehouse") -> DataFrame:

@@ -117,7 +117,7 @@ def run_warehouse_job(spark: SparkSession, root: str, run_id: str, on_failure: s
     steps = RunSteps(spark, "warehouse", run_id, out_root)
     raw = _raw(spark, root)
     flat = steps.step("browsing_flattened", lambda: wh.browsing_flattened(raw))
-    steps.step("search_flattened", lambda: search_results_flat(read_table(spark, root, "search_train")))
+    searches = steps.step("search_flattened", lambda: search_results_flat(read_table(spark, root, "search_train")))
     content = steps.step("content_flattened",
                          lambda: content_flattened(read_table(spark, root, "sku_to_content")))
     events = steps.step("distinct_events", lambda: wh.distinct_events(flat))
@@ -131,7 +131,8 @@ def run_warehouse_job(spark: SparkSession, root: str, run_id: str, on_failure: s
     cart = wh.cart_sessions(sess)
     contracts = steps.record("model_contracts", quality.null_contracts({
         "browsing_flattened": flat, "distinct_events": events, "session_stats": stats,
-        "sessions": sess, "cart_sessions": cart}))
+        "sessions": sess, "cart_sessions": cart, "search_flattened": searches,
+        "content_flattened": content}))
     quality.enforce(contracts.select(F.lit("not_null").alias("check"),
                                      F.concat_ws(".", "model", "column").alias("column"), "success"),
                     "model_contracts", "warn")

@@ -4,7 +4,7 @@ A streaming job writes the rows it changed in micro-batch ``n`` to
 ``<table>/batch_id=n`` with overwrite, so a batch replayed after a failure
 replaces its own folder instead of adding rows. The current table is the
 newest change of every key, found with a window partitioned by key (no global
-ordering). :func:`compact` folds the changes into one folder when they pile up.
+ordering).
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.files import path_exists
+
 
 def write_changes(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -24,13 +26,15 @@ def current(spark: SparkSession, path: str, keys: list[str], schema: str | None
     """Rows of the newest batch of each key; ``live_col`` false marks a deletion.
 
     With ``before``, only batches with a smaller id count (the table as it was
-    before that batch), which makes re-applying a batch repeatable.
+    before that batch), which makes re-applying a batch repeatable. A table
+    that was never written is empty if its ``schema`` is given; any other
+    trouble with reading it stops the job.
     """
-    try:
+    if schema is None:
         changes = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    elif path_exists(spark, path):
+        changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    else:
         return spark.createDataFrame([], schema)
     if before is not None:
         changes = changes.where(F.col("batch_id") < F.lit(int(before)))

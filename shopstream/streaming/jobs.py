@@ -5,38 +5,33 @@ glob), so new files are picked up as they land and the offsets live in the
 checkpoint. Every sink is idempotent per micro-batch (see ``changes``), so a
 stop and restart from the checkpoint neither loses nor repeats rows.
 
-Session models are maintained by ``applyInPandasWithState`` keyed by
-(session, tenant): the state holds the session's de-duplicated events, so a
-late product event removes a pageview logged earlier at the same instant and
-a late purchase can turn an abandoned cart into a purchase. State of a
-session is dropped once the watermark passes its last event by the allowed
-lateness.
+Session models are kept by merging: each micro-batch is de-duplicated together
+with the stored events of the instants it touches, however old they are, and
+the sessions it touches are rebuilt from the stored events. A late product event
+so removes a pageview logged earlier at the same instant, and a late purchase
+turns an abandoned cart into a purchase. No state expires.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import warehouse as wh
 from ..sources.tables import INPUT_TABLES
 from .changes import current, write_changes
 
-EVENT_COLS = ["ts_us", "event_type", "product_action", "product_sku_hash", "hashed_url"]
-_STATE_SCHEMA = ("ts_us array<bigint>, event_type array<string>, product_action array<string>, "
-                 "product_sku_hash array<string>, hashed_url array<string>")
-_OUT_SCHEMA = ("session_id_hash string, organization_id string, ts_us bigint, event_type string, "
-               "product_action string, product_sku_hash string, hashed_url string, live boolean")
+INSTANT = [*wh.SESSION_KEYS, "server_timestamp"]
+EVENTS_SCHEMA = ("session_id_hash string, server_timestamp timestamp, organization_id string, event_type string, "
+                 "product_action string, product_sku_hash string, hashed_url string, normalized_action string")
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(INPUT_TABLES[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """New files of a table, which may be single files or a folder of part files."""
+    reader = spark.readStream.schema(INPUT_TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _start(writer, processing_time: str | None):
@@ -70,85 +65,46 @@ def flatten_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
     return spark.read.parquet(f"{out}/flattened").drop("batch_id")
 
 
-def _session_merger(lateness_ms: int):
-    def merge(key, frames, state):
-        return _merge_session(key, frames, state, lateness_ms)
-    return merge
-
-
-def _merge_session(key, frames, state, lateness_ms):
-    """Merge new rows of one session into its de-duplicated events."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    parts = [f[EVENT_COLS] for f in frames]
-    if state.exists:
-        old = state.get
-        parts.insert(0, pd.DataFrame({c: list(v) if v is not None else [] for c, v in zip(EVENT_COLS, old)}))
-    rows = pd.concat(parts, ignore_index=True)
-    winner = rows.groupby("ts_us")["event_type"].transform("min")
-    kept = rows[rows["event_type"] == winner].reset_index(drop=True)
-    state.update(tuple(kept[c].tolist() for c in EVENT_COLS))
-    expiry = int(kept["ts_us"].max() // 1000) + lateness_ms
-    state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-    out = kept.copy()
-    out.insert(0, "organization_id", key[1])
-    out.insert(0, "session_id_hash", key[0])
-    out["live"] = True
-    yield out
-
-
 def session_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                   allowed_lateness: str = "7 days", max_files: int | None = None,
-                   processing_time: str | None = None):
+                   max_files: int | None = None, processing_time: str | None = None):
     """Maintain de-duplicated events, statistics, sessions and cart labels.
 
-    Each micro-batch writes, for every session it touched, the session's
-    current rows to ``out/<model>/batch_id=n``; read them with
-    :func:`current_models`.
+    Each micro-batch writes the instants and sessions it touched to
+    ``out/<model>/batch_id=n``; read them with :func:`current_models`.
     """
     raw = table_stream(spark, folder, "browsing_train_raw", max_files)
-    flat = (wh.browsing_flattened(raw)
-            .where(F.col("session_id_hash").isNotNull() & F.col("server_timestamp").isNotNull()
-                   & F.col("event_type").isNotNull())
-            .withWatermark("server_timestamp", allowed_lateness)
-            .withColumn("ts_us", F.unix_micros("server_timestamp")))
-    tracked = flat.groupBy("session_id_hash", "organization_id").applyInPandasWithState(
-        _session_merger(_interval_ms(allowed_lateness)), _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        events = (batch.where("live")
-                  .select("session_id_hash", F.timestamp_micros("ts_us").alias("server_timestamp"),
-                          "organization_id", *wh.PAYLOAD_FIELDS,
-                          wh.normalized_action(F.col("event_type"), F.col("product_action"))
-                          .alias("normalized_action"))).cache()
-        write_changes(events, f"{out}/distinct_events", batch_id)
+        session = batch.sparkSession
+        flat = (wh.browsing_flattened(batch)
+                .where(F.col("session_id_hash").isNotNull() & F.col("server_timestamp").isNotNull()
+                       & F.col("event_type").isNotNull())).cache()
+        stored = current(session, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA, before=batch_id)
+        again = stored.join(flat.select(*INSTANT).distinct(), INSTANT, "left_semi").select(*flat.columns)
+        write_changes(wh.distinct_events(flat.unionByName(again)), f"{out}/distinct_events", batch_id)
+
+        touched = flat.select(*wh.SESSION_KEYS).distinct()
+        events = (current(session, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA, before=batch_id + 1)
+                  .join(touched, wh.SESSION_KEYS, "left_semi")).cache()
         write_changes(wh.session_stats(events), f"{out}/session_stats", batch_id)
         sess = wh.sessions(events)
         write_changes(sess, f"{out}/sessions", batch_id)
         labelled = wh.cart_labels(wh.cart_sessions(sess)).withColumn("live", F.lit(True))
-        touched = sess.select(*wh.SESSION_KEYS)
         gone = (touched.join(labelled.select(*wh.SESSION_KEYS), wh.SESSION_KEYS, "left_anti")
                 .select(*wh.SESSION_KEYS, F.lit(None).cast("int").alias("label"),
                         F.lit(None).cast("array<int>").alias("tokens"), F.lit(False).alias("live")))
         write_changes(labelled.unionByName(gone), f"{out}/cart_labels", batch_id)
         events.unpersist()
+        flat.unpersist()
 
-    return _start(tracked.writeStream.outputMode("update").foreachBatch(sink)
-                  .option("checkpointLocation", checkpoint), processing_time)
-
-
-def _interval_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
-    return int(float(amount) * scale[unit.rstrip("s")])
+    return _start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
 
 
 def current_models(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Current distinct events, statistics, sessions and cart labels."""
     keys = wh.SESSION_KEYS
     return {
-        "distinct_events": current(spark, f"{out}/distinct_events", keys),
+        "distinct_events": current(spark, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA),
         "session_stats": current(spark, f"{out}/session_stats", keys),
         "sessions": current(spark, f"{out}/sessions", keys),
         "cart_labels": current(spark, f"{out}/cart_labels", keys, live_col="live"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
+from ..sources.files import path_exists
 from .changes import current, write_changes
 
 SESSIONS_SCHEMA = ("session_id_hash string, organization_id string, events array<struct<"
@@ -29,6 +30,10 @@ def _record_batch(spark: SparkSession, table: str, batch_id: int, rows: int) ->
      .parquet(f"{table}/_applied"))
 
 
+def _is_applied(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{table}/_applied/batch_id={int(batch_id)}")
+
+
 def applied_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/_applied")
 
@@ -42,8 +47,11 @@ def merge_raw_events(spark: SparkSession, table: str, raw_batch: DataFrame, batc
 
     Touched sessions are rebuilt from their stored events plus the new rows:
     keeping only stored winners is enough, because a row that lost to a
-    simultaneous event can never win once more rows arrive.
+    simultaneous event can never win once more rows arrive. A batch that was
+    applied before is left alone.
     """
+    if _is_applied(spark, table, batch_id):
+        return
     flat = wh.browsing_flattened(raw_batch)
     stored = current(spark, f"{table}/changes", wh.SESSION_KEYS, SESSIONS_SCHEMA, before=batch_id)
     touched = flat.where(F.col("session_id_hash").isNotNull()).select(*wh.SESSION_KEYS).distinct()
@@ -75,7 +83,7 @@ def merge_catalog(spark: SparkSession, table: str, content: DataFrame, batch_id:
     write_changes(conflicts, f"{table}/conflicts", batch_id)
     _record_batch(spark, table, batch_id, content.count())
     picked.unpersist()
-    return spark.read.parquet(f"{table}/conflicts").where(F.col("batch_id") == batch_id).drop("batch_id")
+    return conflicts
 
 
 def stored_catalog(spark: SparkSession, table: str) -> DataFrame:

@@ -1,11 +1,12 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import warehouse as wh
 from shopstream.sources.ingest import content_flattened
 from shopstream.sources.tables import read_table
-from shopstream.streaming import jobs, upserts
+from shopstream.streaming import changes, jobs, upserts
 from tests.conftest import rows_of_spark
 
 
@@ -43,10 +44,9 @@ def test_session_stream_restarts_and_ends_equal_to_batch(spark, odd):
     out, ckpt = f"{base}/out", f"{base}/ckpt"
     for i in range(2):
         _publish(spark, staging[i], inbox, i)
-    # The odd table is not in arrival order, so allow any lateness.
-    jobs.session_stream(spark, inbox, out, ckpt, allowed_lateness="3650 days", max_files=1)
+    jobs.session_stream(spark, inbox, out, ckpt, max_files=1)
     _publish(spark, staging[2], inbox, 2)
-    jobs.session_stream(spark, inbox, out, ckpt, allowed_lateness="3650 days", max_files=1)
+    jobs.session_stream(spark, inbox, out, ckpt, max_files=1)
     got = jobs.current_models(spark, out)
     batch = wh.warehouse_models(read_table(spark, odd, "browsing_train_raw"))
     assert rows_of_spark(got["distinct_events"]) == rows_of_spark(batch["distinct_events"])
@@ -77,3 +77,33 @@ def test_catalog_merge_keeps_one_input_row_per_sku(spark, odd):
     inputs = set(rows_of_spark(content.select("product_sku_hash", "item_vector", "image_vector", "price_bucket")))
     assert set(first) <= inputs
     assert len(first) == content.select("product_sku_hash").distinct().count()
+
+
+def test_session_stream_keeps_events_of_long_sessions_in_part_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    payload = '{"event_type": "pageview", "product_action": null, "product_sku_hash": null, "hashed_url": "u"}'
+    for day in (1, 23):
+        (spark.createDataFrame([("s", "org", payload)], "session_id_hash string, organization_id string, p string")
+         .select("session_id_hash", F.make_timestamp(F.lit(2019), F.lit(1), F.lit(day), F.lit(0), F.lit(0), F.lit(0))
+                 .alias("server_timestamp"), "organization_id", F.col("p").alias("raw_browsing_event"))
+         .write.mode("append").parquet(f"{base}/in/browsing_train_raw.parquet"))
+        jobs.session_stream(spark, f"{base}/in", f"{base}/out", f"{base}/checkpoint")
+    got = jobs.current_models(spark, f"{base}/out")
+    assert got["distinct_events"].count() == 2
+    assert got["session_stats"].first().session_action_count == 2
+
+
+def test_catalog_without_conflicts_merges(spark):
+    table = tempfile.mkdtemp(prefix="catalog-") + "/catalog"
+    content = spark.createDataFrame([("a", [1.0], [2.0], 3)], "product_sku_hash string, item_vector array<double>, "
+                                    "image_vector array<double>, price_bucket int")
+    content = content.withColumn("price_bucket", F.col("price_bucket").cast("decimal(38,0)"))
+    assert upserts.merge_catalog(spark, table, content, 0).count() == 0
+    assert upserts.stored_catalog(spark, table).count() == 1
+
+
+def test_unreadable_table_stops_the_merge(spark):
+    path = tempfile.mkdtemp(prefix="broken-") + "/t/batch_id=0"
+    spark.createDataFrame([("not parquet",)], "value string").write.text(path)  # deliberately corrupted
+    with pytest.raises(Exception):
+        changes.current(spark, path.rsplit("/", 1)[0], ["a"], "a string").collect()

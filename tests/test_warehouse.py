@@ -89,3 +89,16 @@ def test_cart_labels_follow_the_rule(spark):
     labels = wh.cart_labels(wh.cart_sessions(wh.sessions(wh.distinct_events(wh.browsing_flattened(raw)))))
     got = {r.session_id_hash: (r.label, list(r.tokens)) for r in labels.collect()}
     assert got == {"s": (1, [0, 6, 2, 5, 1])}
+
+
+def test_python_literal_payloads_keep_their_text(spark):
+    # Made-up values with what could be mistaken for syntax.
+    values = ["x: None, y", "it's", 'say "hi"', "both ' and \"", "back\\slash \\x41", "\x07\xa0end", None, "None", "[None]",
+              "u" * 9000, "\n\t", "é 😀"]
+    rows = [(str(i), repr({"event_type": "pageview", "product_action": None, "product_sku_hash": v, "hashed_url": v}))
+            for i, v in enumerate(values)]
+    raw = spark.createDataFrame(rows, "session_id_hash string, raw_browsing_event string").selectExpr(
+        "session_id_hash", "'org' organization_id", "timestamp'2019-01-01' server_timestamp", "raw_browsing_event")
+    got = {int(r.session_id_hash): r for r in wh.browsing_flattened(raw).collect()}
+    assert [got[i].hashed_url for i in range(len(values))] == values
+    assert all(r.event_type == "pageview" and r.product_action is None for r in got.values())
