@@ -3,8 +3,8 @@
 Every document arrives in a stream as the digest of its text without white
 space. The stream's state, kept on disk by RocksDB and never expired, holds for
 each digest the identifier and the file position of the document that stays and
-the number of documents seen. A document that hits a digest already held is
-compared with the held one byte for byte.
+the number of documents seen. Documents that hit a digest already held are
+compared byte for byte.
 
 Defined results: a null text is an empty text; documents without any visible
 character are copies of one another; of equal texts the longest original stays,
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from ..session import work_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-COPIES_PER_TASK = 1000
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -93,15 +92,10 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     arrivals = spark.read.parquet(folder + "/arrivals")
     state = _keyed_state(spark, folder + "/arrivals", arrivals.schema, folder + "/state")
 
-    shared = texts.join(state.where("group_size > 1"), "digest")
-    parts = F.floor(F.col("group_size") / COPIES_PER_TASK)
-    held = (shared.where(_is_kept(F.col("keep")))
-            .select("digest", F.col("visible").alias("held"),
-                    F.explode(F.sequence(F.lit(0), parts)).alias("part")))
-    hits = (shared.where(~_is_kept(F.col("keep")))
-            .withColumn("part", F.pmod(F.xxhash64("_file", "_row"), parts + 1)))
-    differing = (hits.join(held, ["digest", "part"]).where("visible != held")
-                 .select("digest").distinct())
+    # Texts that hit the same digest are equal if the smallest and the largest are; copies
+    # combine before the shuffle, so a very large group costs no more than a small one.
+    differing = (texts.groupBy("digest").agg(F.min("visible").alias("low"), F.max("visible").alias("high"))
+                 .where("low != high").select("digest"))
     grouped = arrivals.join(state, "digest")
     if not differing.isEmpty():
         unequal = texts.join(differing, "digest")
