@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exact_dedup import with_positions
 from .words import full_windows, sequence_hashes, text_chunks, word_hashes, word_spans
 
 WINDOW = 13
@@ -101,9 +102,9 @@ def _packs(ranges: int, width: int, by_id: bool):
                 rows = []
                 for k in np.unique(part):
                     b, n = best[part == k], known[known_part == k]
-                    rows.append((int(k), _planes(sent[b]), keys[row[b]].tobytes(),
-                                 ids[row[b]].tobytes() if by_id else b"", _planes(places[b]),
-                                 keys[row[n]].tobytes(), _planes(places[n])))
+                    rows.append((int(k), _planes(sent[b]), _planes(keys[row[b]]),
+                                 _planes(ids[row[b]]) if by_id else b"", _planes(places[b]),
+                                 _planes(keys[row[n]]), _planes(places[n])))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
@@ -129,39 +130,36 @@ def _near_hits(batch: pa.RecordBatch):
     return near
 
 
-def _joined(table: pa.Table, name: str, dtype: type, planes: bool = False) -> np.ndarray:
-    packs = table.column(name).to_pylist()
-    return np.concatenate([_from_planes(p, dtype) if planes else np.frombuffer(p, dtype) for p in packs])
+def _joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return np.concatenate([_from_planes(p, dtype) for p in table.column(name).to_pylist()])
 
 
 def _shared(ranges: int, by_id: bool):
     """Finds the hits in one hash range, and packs them, with those known, by document range."""
     def find(table: pa.Table) -> pa.Table:
-        def joined(name: str, dtype: type, planes: bool = False) -> np.ndarray:
-            return _joined(table, name, dtype, planes)
-        hashes = joined("hashes", np.uint64 if by_id else np.uint32, True)
-        keys, places = joined("keys", np.int64), joined("places", np.uint32, True)
-        ids = joined("ids", np.int64)
+        hashes = _joined(table, "hashes", np.uint64 if by_id else np.uint32)
+        keys, places = _joined(table, "keys", np.int64), _joined(table, "places", np.uint32)
+        ids = _joined(table, "ids", np.int64)
         order, begins, own_begin = _first_of_equal(hashes, ids if by_id else places % BLOCK != 0)
         if by_id:
             hit = order[ids[order] > ids[order[own_begin]]]
         else:
             count = np.diff(np.append(begins, len(order)))
             hit = order[np.repeat((count > 1) & (places[order[begins]] % BLOCK == 0), count)]
-        keys = np.concatenate([keys[hit], joined("known_keys", np.int64)])
-        places = np.concatenate([places[hit], joined("known_places", np.uint32, True)])
+        keys = np.concatenate([keys[hit], _joined(table, "known_keys", np.int64)])
+        places = np.concatenate([places[hit], _joined(table, "known_places", np.uint32)])
         home = keys % ranges
         order = np.lexsort((keys, home))
         homes, begins = np.unique(home[order], return_index=True)
         parts = np.split(order, begins[1:]) if len(homes) else []
-        return pa.table({"home": homes, "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+        return pa.table({"home": homes, "keys": pa.array([_planes(keys[p]) for p in parts], pa.binary()),
                          "places": pa.array([_planes(places[p]) for p in parts], pa.binary())})
     return find
 
 
 def _by_document(table: pa.Table) -> pa.Table:
     """All hits of each document in one range of documents."""
-    keys, places = _joined(table, "keys", np.int64), _joined(table, "places", np.uint32, True)
+    keys, places = _joined(table, "keys", np.int64), _joined(table, "places", np.uint32)
     order = np.argsort(keys, kind="stable")
     distinct, begins = np.unique(keys[order], return_index=True)
     return pa.table({"key": distinct, "hits": pa.ListArray.from_arrays(
@@ -200,7 +198,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, text (the kept words, joined by single spaces), n_words and n_removed.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Neighbouring rows have neighbouring keys, which compress well.
+    texts = with_positions(docs.select("doc_id", "text")).select(
+        (F.shiftright(F.xxhash64("_file"), 1) + F.col("_row")).alias("key"),
+        F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // BYTES_PER_RANGE
     anchors = _hits(texts, ranges, BLOCK, by_id=False)
