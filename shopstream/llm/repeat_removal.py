@@ -19,7 +19,7 @@ with equal ids none is earlier than the other; a null id counts as the last.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +119,8 @@ def _near_hits(batch: pa.RecordBatch):
 
     def near(row: np.ndarray, places: np.ndarray) -> np.ndarray:
         wanted = np.zeros(len(row), bool)
-        edges = np.flatnonzero(np.append(True, np.diff(row) != 0)) if len(row) else []
-        for a, b in zip(edges, [*edges[1:], len(row)], strict=True):
+        edges = [*np.flatnonzero(np.diff(row, prepend=-1)), len(row)]
+        for a, b in pairwise(edges):
             given = hits[row[a]]
             if given:
                 _, hashes, _, short = next(_windows(texts.slice(row[a], 1), BLOCK))
