@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 SCORE_DECIMALS = 9
+PROBES = 7
+MAX_CENTROID_BYTES = 64 * 1024 * 1024
 
 
 def _block_counts(n_queries: int, n_items: int, block_queries: int, block_items: int,
@@ -61,17 +63,26 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
     if n_q == 0 or n_i == 0:
         schema = f"`{query_key}` {out_key_type}, rank int, `{item_key}` {item_key_type}, score double"
         return spark.createDataFrame([], schema)
-    blocks, shards = _block_counts(n_q, n_i, block_queries, block_items,
-                                   spark.sparkContext.defaultParallelism)
     # Block keys must have the same type on both sides for the cogroup's
     # hash partitioning to bring matching groups together.
-    group = [F.col(group_col).cast("int").alias("_g")] if group_col else [F.lit(0).alias("_g")]
-    q = (queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), *group)
-         .withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(blocks)).cast("int"))
-         .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    it = (items.select(F.col(item_key).alias("_ik"), F.col(item_vec).alias("_iv"), *group)
-          .withColumn("_ib", F.pmod(F.xxhash64("_ik"), F.lit(shards)).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    group = F.col(group_col).cast("int") if group_col else F.lit(0)
+    q = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), group.alias("_g"))
+    it = items.select(F.col(item_key).alias("_ik"), F.col(item_vec).alias("_iv"), group.alias("_g"))
+    if group_col:
+        # Every group is split by its own size, so only large groups copy rows.
+        sizes = (q.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / block_queries).cast("int").alias("_blocks"))
+                 .join(it.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int")
+                                            .alias("_shards")), "_g"))
+        q, it = q.join(sizes, "_g"), it.join(sizes, "_g")
+    else:
+        blocks, shards = _block_counts(n_q, n_i, block_queries, block_items,
+                                       spark.sparkContext.defaultParallelism)
+        split = {"_blocks": F.lit(blocks), "_shards": F.lit(shards)}
+        q, it = q.withColumns(split), it.withColumns(split)
+    q = q.select("_g", "_qk", "_qv", F.pmod(F.xxhash64("_qk"), "_blocks").cast("int").alias("_qb"),
+                 F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_ib"))
+    it = it.select("_g", "_ik", "_iv", F.pmod(F.xxhash64("_ik"), "_shards").cast("int").alias("_ib"),
+                   F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_qb"))
 
     def best(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         qdf = qdf.drop(columns=["_g"], errors="ignore")
@@ -123,7 +134,7 @@ def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_ha
     Exact cosines are computed only between an item and the items of the cells
     it probes, so the work is about ``probes / cells`` of the exact product.
     The centroid table (cells × dimension) is the only thing shipped to the
-    workers whole, and its size is checked.
+    workers whole; there are never more cells than ``MAX_CENTROID_BYTES`` hold.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -132,14 +143,13 @@ def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_ha
     spark = units.sparkSession
     if n == 0:
         return spark.createDataFrame([], f"`{key}` string, rank int, similar_sku_hash string, score double")
-    cells = cells or max(1, int(round(math.sqrt(n))))
-    probes = min(cells, probes or max(2, math.ceil(cells * 0.25)))
+    dimension = units.select(F.size(vec)).first()[0]
+    cells = min(cells or round(math.sqrt(n)), MAX_CENTROID_BYTES // (8 * max(dimension, 1)))
+    probes = min(cells, probes or PROBES)
     features = units.select(key, vec, array_to_vector(F.col(vec)).alias("_features"))
     model = KMeans(k=cells, seed=seed, maxIter=20, distanceMeasure="cosine",
                    featuresCol="_features").fit(features)
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
-    if centers.nbytes > 64 * 1024 * 1024:
-        raise ValueError("too many cells for the centroid table; lower 'cells'")
     shared = spark.sparkContext.broadcast(centers)
     take = probes
 
@@ -148,12 +158,10 @@ def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_ha
         for pdf in batches:
             mat = np.vstack(pdf[vec].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
             order = np.argsort(-(mat @ cmat.T), axis=1, kind="stable")[:, :take]
-            yield pd.DataFrame({key: pdf[key].to_numpy(), "_home": order[:, 0].astype("int32"),
-                                "_probe": [list(map(int, r)) for r in order]})
+            yield pdf.assign(_home=order[:, 0].astype("int32"), _probe=[list(map(int, r)) for r in order])
 
-    placed = units.select(key, vec).mapInPandas(
-        assign, f"`{key}` string, _home int, _probe array<int>")
-    located = units.join(placed, key)
+    located = units.select(key, vec).mapInPandas(
+        assign, f"`{key}` string, `{vec}` array<double>, _home int, _probe array<int>")
     queries = located.select(key, F.col(vec).alias("_qvec"), F.explode("_probe").alias("_cell"))
     items = located.select(F.col(key).alias("similar_sku_hash"), vec, F.col("_home").alias("_cell"))
     top = top_k_by_dot(queries, items, k, key, "_qvec", "similar_sku_hash", vec,

@@ -10,6 +10,7 @@ handful of rows ever reaches the driver. Set and range checks ignore nulls.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,15 @@ class Check:
     strict_min: bool = False
     strict_max: bool = False
     types: tuple = field(default_factory=tuple)
+    measure: Callable[[Column], Column] | None = None
+
+
+def measured(name: str, column: str, measure: Callable[[Column], Column], min_value=None,
+             max_value=None, strict_min=False, strict_max=False) -> Check:
+    """A check of your own: ``measure`` turns the column into one aggregate, such
+    as ``F.stddev``, whose value must lie within the bounds. Null is a failure."""
+    return Check(name, column, min_value=min_value, max_value=max_value, strict_min=strict_min,
+                 strict_max=strict_max, measure=measure)
 
 
 def not_null(column: str) -> Check:
@@ -57,8 +67,10 @@ def column_exists(column: str) -> Check:
 
 def avg_session_length(column: str, min_value=None, max_value=None, strict_min=False,
                        strict_max=False) -> Check:
-    return Check("avg_session_length", column, min_value=min_value, max_value=max_value,
-                 strict_min=strict_min, strict_max=strict_max)
+    """Rows per distinct session id."""
+    return measured("avg_session_length", column,
+                    lambda ids: F.try_divide(F.count(ids), F.count_distinct(ids)),
+                    min_value, max_value, strict_min, strict_max)
 
 
 def _bound_ok(value: Column, check: Check) -> Column:
@@ -101,8 +113,8 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
                 outside = outside | (col > c.max_value)
             aggs.append(F.count_if(col.isNotNull() & outside).alias(f"_u{i}"))
             rows.append(_result(c, F.col(f"_u{i}") == 0, null_double, F.col(f"_u{i}")))
-        elif c.name == "avg_session_length" and col is not None:
-            aggs.append(F.try_divide(F.count(col), F.count_distinct(col)).cast("double").alias(f"_o{i}"))
+        elif c.measure is not None and col is not None:
+            aggs.append(c.measure(col).cast("double").alias(f"_o{i}"))
             rows.append(_result(c, _bound_ok(F.col(f"_o{i}"), c), F.col(f"_o{i}"), null_long))
         elif c.name == "type_in":
             ok = c.column in present and dtypes[c.column] in c.types
@@ -111,6 +123,8 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
             rows.append(_result(c, F.lit(list(df.columns) == list(c.values)), null_double, null_long))
         elif c.name == "column_exists":
             rows.append(_result(c, F.lit(c.column in present), null_double, null_long))
+        elif c.measure is None and c.name not in ("not_null", "in_set", "between"):
+            raise ValueError(f"unknown check {c.name!r}; build your own with measured()")
         else:
             # A value check on a missing column fails without reading data.
             rows.append(_result(c, F.lit(False), null_double, null_long))

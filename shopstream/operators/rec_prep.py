@@ -93,11 +93,18 @@ def corpus_stats(labelled: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _encode_ordered(df: DataFrame, key: str, items_col: str, vocabulary: DataFrame,
-                    out: str) -> DataFrame:
-    """Per ``key``, the vocabulary ids of ``items_col`` in order; unknown SKUs
-    dropped, an empty array when none is known."""
+                    out: str, unknown_id: int | None = None) -> DataFrame:
+    """Per ``key``, the vocabulary ids of ``items_col`` in order.
+
+    Unknown SKUs take ``unknown_id``; without one they are dropped, which
+    leaves an empty array when none is known.
+    """
     exploded = df.select(key, F.posexplode(items_col).alias("_pos", "product_sku_hash"))
-    known = exploded.join(vocabulary.select("product_sku_hash", "id"), "product_sku_hash")
+    ids = vocabulary.select("product_sku_hash", "id")
+    if unknown_id is None:
+        known = exploded.join(ids, "product_sku_hash")
+    else:
+        known = exploded.join(ids, "product_sku_hash", "left").fillna({"id": unknown_id})
     ordered = (known.groupBy(key)
                .agg(F.sort_array(F.collect_list(F.struct("_pos", "id"))).alias("_o"))
                .select(key, F.transform("_o", lambda e: e["id"]).alias(out)))
@@ -135,10 +142,14 @@ def context_window(ids, mask_id: int | None = None,
 
 
 def rec_context_windows(requests: DataFrame, vocabulary: DataFrame,
-                        mask_id: int | None = None) -> DataFrame:
-    """Fixed-length id windows of each request's recent known items."""
+                        mask_id: int | None = None, unknown_id: int | None = None) -> DataFrame:
+    """Fixed-length id windows of each request's recent items.
+
+    ``unknown_id`` is the model's id for items outside the vocabulary, if it
+    has one; otherwise such items are left out.
+    """
     items = request_items(requests)
-    ids = _encode_ordered(items, "request_id", "items", vocabulary, "ids")
+    ids = _encode_ordered(items, "request_id", "items", vocabulary, "ids", unknown_id)
     return ids.select("request_id", context_window(F.col("ids"), mask_id).cast("array<int>")
                       .alias("window"), F.size("ids").alias("n_context"))
 

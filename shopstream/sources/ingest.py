@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fingerprint import vector_fingerprint
@@ -28,6 +28,10 @@ def warehouse_raw_load(browsing: DataFrame, org: str = DEFAULT_ORG) -> DataFrame
         payload.alias("raw_browsing_event"))
 
 
+def _whole_price(bucket: Column) -> Column:
+    return F.round(F.btrim(bucket).try_cast("decimal(38,10)"), 0).cast("decimal(38,0)")
+
+
 def content_flattened(catalog: DataFrame, org: str = DEFAULT_ORG,
                       ingestion_time: dt.datetime = DEFAULT_INGESTION_TIME) -> DataFrame:
     """Catalog rows with parsed vectors and a whole-number price bucket.
@@ -35,13 +39,12 @@ def content_flattened(catalog: DataFrame, org: str = DEFAULT_ORG,
     ``'7.5'`` rounds half away from zero to 8; empty, null or non-numeric
     buckets are null. Copies and repeated SKUs are kept.
     """
-    price = F.btrim(F.col("price_bucket")).try_cast("decimal(38,10)")
     return catalog.select(
         "product_sku_hash", F.lit(org).alias("organization_id"),
         F.lit(ingestion_time).cast("timestamp").alias("ingestion_timestamp"),
         parse_float_array(F.col("description_vector")).alias("item_vector"),
         parse_float_array(F.col("image_vector")).alias("image_vector"),
-        F.round(price, 0).cast("decimal(38,0)").alias("price_bucket"))
+        _whole_price(F.col("price_bucket")).alias("price_bucket"))
 
 
 def catalog_raw_table(catalog: DataFrame, org: str = DEFAULT_ORG,
@@ -64,11 +67,33 @@ def search_raw_table(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
 
 def search_raw_from_flat(flat: DataFrame) -> DataFrame:
     """The raw search form from already flattened result rows."""
-    payload = F.to_json(F.struct("product_sku_hash", "rank", "query_vector"), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.struct("product_sku_hash", "rank", F.col("query_string").alias("query"),
+                                 "query_vector"), {"ignoreNullFields": "false"})
     return flat.select("session_id_hash", "server_timestamp", "organization_id", "query_string",
                        payload.alias("raw_search_event"))
 
 
+def search_flat_from_raw(raw: DataFrame) -> DataFrame:
+    """Result rows of a raw search table, as :func:`search_results_flat` gives them.
+
+    A payload that is not JSON gives null SKU, rank and vector.
+    """
+    event = F.from_json("raw_search_event", "product_sku_hash string, rank int, query_vector array<double>")
+    return raw.select("session_id_hash", "organization_id", "server_timestamp", "query_string",
+                      event["product_sku_hash"].alias("product_sku_hash"), event["rank"].alias("rank"),
+                      event["query_vector"].alias("query_vector"))
+
+
+def content_from_raw(raw: DataFrame) -> DataFrame:
+    """Catalog rows of a raw catalog table, as :func:`content_flattened` gives them."""
+    metadata = F.from_json("metadata", "item_vector array<double>, image_vector array<double>, "
+                                       "price_bucket string")
+    return raw.select("product_sku_hash", "organization_id", "ingestion_timestamp",
+                      metadata["item_vector"].alias("item_vector"),
+                      metadata["image_vector"].alias("image_vector"),
+                      _whole_price(metadata["price_bucket"]).alias("price_bucket"))
+
+
 def search_raw(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """One row per search with its fingerprint, parsed vector and result list."""
     vector = parse_float_array(F.col("query_vector"))

@@ -11,11 +11,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     With ``sort_by`` the rows are range-partitioned and sorted on those
-    columns, so the files read back in that order.
+    columns, so the files read back in that order. Otherwise ``partition_by``
+    gathers each partition's rows in as few tasks as their size allows, so that
+    not every task writes a file for every partition.
     """
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    elif partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,11 +1,12 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.functions.fingerprint import fingerprint_bytes
 from shopstream.operators import quality
-from shopstream.sources import ingest
+from shopstream.sources import ingest, writers
 
 
 def test_avg_session_length_bounds(spark):
@@ -30,6 +31,41 @@ def test_checks_pass_and_fail(spark):
     assert all(r.element_count == 3 for r in res.values())
 
 
+def test_own_checks(spark):
+    df = spark.createDataFrame([(1.0,), (3.0,), (None,)], "price double")
+    res = {r.check: r for r in quality.run_checks(df, [
+        quality.measured("mean_price", "price", F.avg, 1, 2),
+        quality.measured("mean_price_strict", "price", F.avg, 1, 2, strict_max=True),
+        quality.measured("missing", "zz", F.avg, 1, 2)]).collect()}
+    assert res["mean_price"].success and res["mean_price"].observed_value == 2.0
+    assert not res["mean_price_strict"].success and not res["missing"].success
+    with pytest.raises(ValueError, match="unknown check"):
+        quality.run_checks(df, [quality.Check("no_such_check", "price")])
+
+
+def test_raw_tables_flatten_to_the_rows_they_were_made_from(spark):
+    search = spark.createDataFrame(
+        [("s", "[0.5, , 1e-7]", "['a', 'b']", 1000), ("s", "[1.0]", "[]", 2000), (None, None, None, 3000)],
+        "session_id_hash string, query_vector string, product_skus_hash string, server_timestamp_epoch_ms bigint")
+    catalog = spark.createDataFrame(
+        [("a", "[1, 2.5]", "[]", "7.5"), ("b", None, "[0.1]", ""), (None, "[]", None, None)],
+        "product_sku_hash string, description_vector string, image_vector string, price_bucket string")
+    for flat, back in [
+        (ingest.search_results_flat(search), ingest.search_flat_from_raw(ingest.search_raw_table(search))),
+        (ingest.content_flattened(catalog), ingest.content_from_raw(ingest.catalog_raw_table(catalog))),
+    ]:
+        assert back.dtypes == flat.dtypes
+        assert sorted(map(str, back.collect())) == sorted(map(str, flat.collect()))
+
+
+def test_files_by_date_are_not_split_over_tasks(spark, tmp_path):
+    day = 86_400_000
+    rows = spark.range(4000).select((F.col("id") % 5 * day).alias("server_timestamp_epoch_ms")).repartition(8)
+    back = writers.write_browsing_by_date(rows, str(tmp_path / "dated"))
+    assert back.count() == 4000
+    assert len(list((tmp_path / "dated").glob("event_date=*/*.parquet"))) == 5
+
+
 def test_fingerprints():
     assert fingerprint_bytes([0.5, 1.0]) == "79eefa853821e579e1cb3a257a43dedb028c59cfcb82bf0cbbd8c398ad268f12"
     assert fingerprint_bytes([]) == hashlib.sha256(b"").hexdigest()
