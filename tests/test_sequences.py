@@ -51,13 +51,17 @@ def test_vocabulary_ids_follow_falling_count(spark):
 
 
 def test_context_windows(spark):
-    vocab = spark.createDataFrame([(f"k{i}", i, 5) for i in range(1, 126)],
+    vocab = spark.createDataFrame([(f"k{i}", i, 5) for i in range(1, 31)],
                                   "product_sku_hash string, id int, count bigint")
-    req = spark.createDataFrame([(1, "k10,k124, k12,k45,k43,unknown,"), (2, ",".join(f"k{i}" for i in range(1, 26))),
+    req = spark.createDataFrame([(1, "k3,unknown, k3,k7,"), (2, ",".join(f"k{i}" for i in range(1, 26))),
                                  (3, None)], "request_id bigint, session string")
     plain = {r.request_id: list(r.window) for r in rec_prep.rec_context_windows(req, vocab).collect()}
-    assert plain[1] == [10, 124, 12, 45, 43] + [0] * 15
+    assert plain[1] == [3, 3, 7] + [0] * 17
     assert plain[3] == [0] * 20
+    with_unknown = {r.request_id: list(r.window)
+                    for r in rec_prep.rec_context_windows(req, vocab, unknown_id=31).collect()}
+    assert with_unknown[1] == [3, 31, 3, 7] + [0] * 16
+    assert with_unknown[3] == [0] * 20
     masked = {r.request_id: (list(r.window), r.n_context)
               for r in rec_prep.rec_context_windows(req, vocab, mask_id=99).collect()}
     assert masked[2] == (list(range(7, 26)) + [99], 25)
