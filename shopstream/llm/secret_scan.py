@@ -5,6 +5,7 @@ battery of tests then looks at every long run of key characters: from its
 characters the encoding is inferred, and a chi-squared test of even use, a runs
 test and a test of serial correlation ask whether it could be random text in
 that encoding. Ordinary long words, paths and repeated characters could not.
+UUIDs are tested without their dashes, which stand at fixed places.
 As short strings say less, a string is only compared with others of its length
 class: there, the strings called not random are chosen so that at most
 ``FALSE_SHARE`` of them are expected to be random after all (Benjamini-
@@ -18,8 +19,6 @@ then kind.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +30,13 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 KINDS = (("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]{32,}", 0, 32),
          ("random", "[A-Za-z0-9+/_-]{24,}", 0, 24))
 _HEX, _UPPER, _LOWER, _DIGIT = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-ALPHABETS = (("^[0-9a-f]+$", _HEX), ("^[A-Z2-7]+$", _UPPER + "234567"), ("^[A-Z0-9]+$", _UPPER + _DIGIT),
-             ("^[a-z0-9]+$", _LOWER + _DIGIT), ("^[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGIT),
-             (".", _UPPER + _LOWER + _DIGIT + "+/-_"))
+_LETTERS_DIGITS = _UPPER + _LOWER + _DIGIT
+# The first that fits counts; the last is for text that mixes both variants of base64.
+ALPHABETS = (("^[0-9a-f]+$", _HEX), ("^[0-9A-F]+$", _HEX.upper()), ("^[A-Z2-7]+$", _UPPER + "234567"),
+             ("^[A-Z0-9]+$", _UPPER + _DIGIT), ("^[a-z0-9]+$", _LOWER + _DIGIT), ("^[A-Za-z0-9]+$", _LETTERS_DIGITS),
+             ("^[A-Za-z0-9+/]+$", _LETTERS_DIGITS + "+/"), ("^[A-Za-z0-9_-]+$", _LETTERS_DIGITS + "-_"),
+             (".", _LETTERS_DIGITS + "+/-_"))
+UUID = "^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 FALSE_SHARE = 0.05
 _STEPS = 20  # p-values are compared in steps of 1 / 20 of a power of ten
 _MOST = 400
@@ -80,33 +83,39 @@ def _upper_tail(z: Column) -> Column:
     return (F.lit(0.30103) + (above * 0.717 + above * above * 0.416) * 0.4342945)
 
 
-def evidence_against_randomness(found: Column) -> Column:
-    """How surely a string is not random in its encoding, as -log10 of a p-value.
+def key_characters(found: Column) -> Column:
+    """The characters of a string that could be random: all, but for a UUID's dashes."""
+    return F.when(found.rlike(UUID), F.replace(found, F.lit("-"), F.lit(""))).otherwise(found)
 
-    The three tests' smallest p-value counts, times three.
-    """
-    def battery(alphabet: str) -> Column:
-        k, n = float(len(alphabet)), F.length(found).cast("double")
-        squares = reduce(lambda a, b: a + b, [
-            F.pow(n - F.length(F.replace(found, F.lit(c), F.lit(""))), F.lit(2.0)) for c in alphabet])
-        # The cube root of chi-squared over its degrees of freedom is close to normal (Wilson-Hilferty).
-        narrow = 2 / (9 * (k - 1))
-        chi = (F.cbrt((squares * k / n - n) / (k - 1)) - (1 - narrow)) / narrow ** 0.5
-        places = F.transform(F.split(found, ""), lambda c: (F.instr(F.lit(alphabet), c) - 1).cast("double"))
-        middle, spread = (k - 1) / 2, (k * k - 1) / 12
-        shifted = F.transform(places, lambda x: x - middle)
-        following = F.slice(shifted, F.lit(2), F.greatest(F.length(found) - 1, F.lit(0)))
-        leading = F.slice(shifted, F.lit(1), F.greatest(F.length(found) - 1, F.lit(0)))
-        serial = _total(F.zip_with(leading, following, lambda a, b: a * b)) / (spread * F.sqrt(n - 1))
-        changes = _total(F.zip_with(leading, following, lambda a, b: F.when(a * b < 0, 1.0).otherwise(0.0)))
-        runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
-        return F.greatest(_upper_tail(chi), _upper_tail(F.abs(serial)) - 0.30103,
-                          _upper_tail(F.abs(runs)) - 0.30103) - 0.47712
 
+def encoding(found: Column) -> Column:
+    """The alphabet of the encoding that a string seems to be in."""
     choice = F
     for pattern, alphabet in ALPHABETS:
-        choice = choice.when(found.rlike(pattern), battery(alphabet))
-    return F.greatest(choice, F.lit(0.0))
+        choice = choice.when(found.rlike(pattern), F.lit(alphabet))
+    return choice
+
+
+def evidence_against_randomness(found: Column, alphabet: Column) -> Column:
+    """How surely a string is not random in its encoding, as -log10 of a p-value.
+
+    The three tests' smallest p-value counts, times three.
+    """
+    k, n = F.length(alphabet).cast("double"), F.length(found).cast("double")
+    squares = _total(F.transform(F.split(alphabet, ""), lambda c: F.pow(
+        n - F.length(F.replace(found, c, F.lit(""))), F.lit(2.0))))
+    # The cube root of chi-squared over its degrees of freedom is close to normal (Wilson-Hilferty).
+    narrow = F.lit(2.0) / ((k - 1) * 9)
+    chi = (F.cbrt((squares * k / n - n) / (k - 1)) - (F.lit(1.0) - narrow)) / F.sqrt(narrow)
+    middle, spread = (k - 1) / 2, (k * k - 1) / 12
+    shifted = F.transform(F.split(found, ""), lambda c: F.instr(alphabet, c) - 1 - middle)
+    following = F.slice(shifted, F.lit(2), F.greatest(F.length(found) - 1, F.lit(0)))
+    leading = F.slice(shifted, F.lit(1), F.greatest(F.length(found) - 1, F.lit(0)))
+    serial = _total(F.zip_with(leading, following, lambda a, b: a * b)) / (spread * F.sqrt(n - 1))
+    changes = _total(F.zip_with(leading, following, lambda a, b: F.when(a * b < 0, 1.0).otherwise(0.0)))
+    runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
+    return F.greatest(_upper_tail(chi) - 0.47712, _upper_tail(F.abs(serial)) - 0.77815,
+                      _upper_tail(F.abs(runs)) - 0.77815, F.lit(0.0))
 
 
 def not_random(tested: DataFrame) -> DataFrame:
@@ -126,8 +135,9 @@ def not_random(tested: DataFrame) -> DataFrame:
 def scan(docs: DataFrame) -> DataFrame:
     """Spans of every document: _row_id, doc_id, spans (start, order, kind, end)."""
     path = work_path(docs.sparkSession, "secret-scan", unique=True)
-    evidence = F.when(F.col("kind") == "random", evidence_against_randomness(F.col("found")))
-    (find_spans(docs).withColumn("step", F.least(F.floor(evidence * _STEPS), F.lit(_MOST)))
+    evidence = F.when(F.col("kind") == "random", evidence_against_randomness(F.col("key"), F.col("alphabet")))
+    (find_spans(docs).withColumn("key", key_characters(F.col("found")))
+     .withColumn("alphabet", encoding(F.col("key"))).withColumn("step", F.least(F.floor(evidence * _STEPS), F.lit(_MOST)))
      .withColumn("length_class", F.floor(F.log2(F.length("found")) * 2))
      .select("_row_id", "doc_id", "kind", "order", "start", "end", "step", "length_class").write.parquet(path))
     spans = docs.sparkSession.read.parquet(path)
