@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 SCORE_DECIMALS = 9
-PROBES = 7
+PROBES = 7  # at least
+# Recall wanted for the measured products; what holds for all is within a few hundredths of it.
+RECALL = 0.95
+MEASURED = 1000
 MAX_CENTROID_BYTES = 64 * 1024 * 1024
 
 
@@ -124,6 +127,31 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
                     F.col("_ik").alias(item_key), "score"))
 
 
+def _cells_needed(measured: DataFrame, units: DataFrame, homes: DataFrame, shared, k: int, key: str,
+                  vec: str) -> int | None:
+    """How many cells the measured items must probe to find ``RECALL`` of their exact neighbours.
+
+    A neighbour is found once the cell it lives in is probed, so the place of
+    that cell in the item's order of cells says how many probes it takes.
+    """
+    exact = top_k_by_dot(measured.select(key, F.col(vec).alias("_qvec")),
+                         units.select(F.col(key).alias("_near"), vec), k, key, "_qvec", "_near", vec,
+                         exclude_same_key=True)
+
+    def depth(batches):
+        cmat = shared.value
+        for pdf in batches:
+            places = []
+            for vector, home in zip(pdf[vec], pdf["_home"], strict=True):
+                scores = cmat @ np.asarray(vector, dtype="float64")
+                places.append(int((scores > scores[home]).sum() + (scores[:home] == scores[home]).sum()) + 1)
+            yield pd.DataFrame({"depth": places})
+
+    pairs = (exact.join(homes.select(F.col(key).alias("_near"), "_home"), "_near")
+             .join(measured.select(key, vec), key).select(vec, "_home").mapInPandas(depth, "depth int"))
+    return pairs.agg(F.ceil(F.percentile("depth", F.lit(RECALL)))).first()[0]
+
+
 def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_hash",
                        vec: str = "unit", cells: int | None = None, probes: int | None = None,
                        seed: int = 11) -> DataFrame:
@@ -133,37 +161,46 @@ def approx_top_k_cells(units: DataFrame, k: int = 10, key: str = "product_sku_ha
     item lives in its nearest cell and probes its ``probes`` nearest cells.
     Exact cosines are computed only between an item and the items of the cells
     it probes, so the work is about ``probes / cells`` of the exact product.
+    By default the number of probes is the one by which about ``MEASURED``
+    items, chosen by hash, find ``RECALL`` of their exact neighbours.
     The centroid table (cells × dimension) is the only thing shipped to the
     workers whole; there are never more cells than ``MAX_CENTROID_BYTES`` hold.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    n = units.count()
     spark = units.sparkSession
+    checkpoint_root(spark)
+    units = units.select(key, vec).checkpoint(eager=True)
+    n = units.count()
     if n == 0:
         return spark.createDataFrame([], f"`{key}` string, rank int, similar_sku_hash string, score double")
     dimension = units.select(F.size(vec)).first()[0]
     cells = min(cells or round(math.sqrt(n)), MAX_CENTROID_BYTES // (8 * max(dimension, 1)))
-    probes = min(cells, probes or PROBES)
     features = units.select(key, vec, array_to_vector(F.col(vec)).alias("_features"))
     model = KMeans(k=cells, seed=seed, maxIter=20, distanceMeasure="cosine",
                    featuresCol="_features").fit(features)
     centers = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
     shared = spark.sparkContext.broadcast(centers)
-    take = probes
 
-    def assign(batches):
-        cmat = shared.value
-        for pdf in batches:
-            mat = np.vstack(pdf[vec].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
-            order = np.argsort(-(mat @ cmat.T), axis=1, kind="stable")[:, :take]
-            yield pdf.assign(_home=order[:, 0].astype("int32"), _probe=[list(map(int, r)) for r in order])
-
-    located = units.select(key, vec).mapInPandas(
-        assign, f"`{key}` string, `{vec}` array<double>, _home int, _probe array<int>")
-    queries = located.select(key, F.col(vec).alias("_qvec"), F.explode("_probe").alias("_cell"))
-    items = located.select(F.col(key).alias("similar_sku_hash"), vec, F.col("_home").alias("_cell"))
+    def located(take: int) -> DataFrame:
+        def assign(batches):
+            cmat = shared.value
+            for pdf in batches:
+                mat = np.vstack(pdf[vec].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
+                order = np.argsort(-(mat @ cmat.T), axis=1, kind="stable")[:, :take]
+                yield pdf.assign(_home=order[:, 0].astype("int32"), _probe=[list(map(int, r)) for r in order])
+
+        return units.mapInPandas(assign, f"`{key}` string, `{vec}` array<double>, _home int, _probe array<int>")
+
+    if probes is None:
+        probes = PROBES
+        if len(centers) > probes:
+            measured = units.where(F.pmod(F.xxhash64(key), F.lit(math.ceil(n / MEASURED))) == 0)
+            probes = max(probes, _cells_needed(measured, units, located(1), shared, k, key, vec) or 0)
+    found = located(min(len(centers), probes))
+    queries = found.select(key, F.col(vec).alias("_qvec"), F.explode("_probe").alias("_cell"))
+    items = found.select(F.col(key).alias("similar_sku_hash"), vec, F.col("_home").alias("_cell"))
     top = top_k_by_dot(queries, items, k, key, "_qvec", "similar_sku_hash", vec,
                        exclude_same_key=True, group_col="_cell")
     return top.select(key, "rank", "similar_sku_hash", "score")

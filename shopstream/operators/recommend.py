@@ -131,7 +131,7 @@ def similar_items(units: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def approx_similar_items(units: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
     """Approximate :func:`similar_items` through k-means cells; scores are exact
-    cosines of the returned pairs, recall depends on ``probes``."""
+    cosines of the returned pairs. Without ``probes``, as many cells are searched as recall needs."""
     return approx_top_k_cells(units, k, probes=probes)
 
 

@@ -78,11 +78,7 @@ def test_fallback_offsets(spark):
     assert got == [f"k{(o + j) % 12 + 1}" for j in range(10)]
 
 
-def test_approximate_similar_items_recall(spark):
-    rng = np.random.default_rng(5)
-    centers = rng.normal(size=(6, 8))
-    rows = [(f"k{i:03d}", [float(x) for x in centers[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(240)]
-    u = units(spark, rows)
+def recall_of_similar_items(u):
     exact = {}
     for r in recommend.similar_items(u).collect():
         exact.setdefault(r.product_sku_hash, set()).add(r.similar_sku_hash)
@@ -90,8 +86,20 @@ def test_approximate_similar_items_recall(spark):
     for r in recommend.approx_similar_items(u).collect():
         approx.setdefault(r.product_sku_hash, set()).add(r.similar_sku_hash)
         assert r.product_sku_hash != r.similar_sku_hash
-    recall = sum(len(exact[k] & approx.get(k, set())) / len(exact[k]) for k in exact) / len(exact)
-    assert recall >= 0.9
+    return sum(len(exact[k] & approx.get(k, set())) / len(exact[k]) for k in exact) / len(exact)
+
+
+def test_approximate_similar_items_recall(spark):
+    rng = np.random.default_rng(5)
+    centers = rng.normal(size=(6, 8))
+    rows = [(f"k{i:03d}", [float(x) for x in centers[i % 6] + 0.3 * rng.normal(size=8)]) for i in range(240)]
+    assert recall_of_similar_items(units(spark, rows)) >= 0.9
+
+
+def test_approximate_similar_items_recall_where_neighbours_lie_in_many_cells(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"k{i:04d}", [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(2500, 16)))]
+    assert recall_of_similar_items(units(spark, rows)) >= 0.9
 
 
 def test_masked_item_scorer_ranks_by_model_scores(spark):
