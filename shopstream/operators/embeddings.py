@@ -1,4 +1,4 @@
-"""Item embeddings learned from co-viewed items, and a masked-position scorer.
+"""Item embeddings learned from co-viewed items.
 
 ``Word2Vec`` (MLlib, skip-gram with hierarchical softmax) learns one vector per
 item from the item order of training sessions; items seen fewer than
@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import scale_to_unit
 
-
+DIMENSION = 48
 SESSIONS_PER_PARTITION = 500_000
 
 
-def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = 48,
+def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = DIMENSION,
                        window: int = 5, min_count: int = 3, passes: int = 15,
                        partitions: int | None = None, seed: int = 7) -> DataFrame:
     """``(product_sku_hash, vector)``: unit vectors of the vocabulary items.
@@ -58,28 +57,3 @@ def save_item_model(vectors: DataFrame, vocabulary: DataFrame, path: str) -> str
 def load_item_model(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """(vectors, vocabulary) as saved by :func:`save_item_model`."""
     return spark.read.parquet(path + "/vectors"), spark.read.parquet(path + "/vocabulary")
-
-
-def embedding_scorer(vectors_by_id: np.ndarray):
-    """A masked-item model: scores every id for each window by the dot product of
-    the mean vector of the window's non-padding, non-mask ids with each item.
-
-    ``vectors_by_id`` has one row per id (row 0 = padding, all zeros). The
-    returned ``predict`` maps a ``(batch, 20)`` id array to ``(batch, V + 1)``
-    scores, the shape a transformer-style masked-item model produces at the
-    mask position.
-    """
-    mat = np.asarray(vectors_by_id, dtype="float64")
-    size = mat.shape[0]
-
-    def predict(windows: np.ndarray) -> np.ndarray:
-        w = np.asarray(windows, dtype="int64")
-        valid = (w > 0) & (w < size)
-        safe = np.where(valid, w, 0)
-        summed = mat[safe].sum(axis=1)
-        counts = np.maximum(valid.sum(axis=1, keepdims=True), 1)
-        scores = (summed / counts) @ mat.T
-        scores[:, 0] = -np.inf
-        return scores
-
-    return predict

@@ -13,6 +13,7 @@ no task ever sees all pairs and no side is broadcast whole.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+# Scores of every query (row) and item (column) of two matrices.
+Score = Callable[[np.ndarray, np.ndarray], np.ndarray]
 SCORE_DECIMALS = 9
 PROBES = 7  # at least
 # Recall wanted for the measured products; what holds for all is within a few hundredths of it.
@@ -43,14 +46,16 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
                  query_key: str = "request_id", query_vec: str = "vector",
                  item_key: str = "product_sku_hash", item_vec: str = "unit",
                  exclude_same_key: bool = False, block_queries: int = 1024,
-                 block_items: int = 4096, group_col: str | None = None) -> DataFrame:
+                 block_items: int = 4096, group_col: str | None = None,
+                 make_score: Callable[[], Score] | None = None) -> DataFrame:
     """``(query_key, rank, item_key, score)``: the ``k`` best items per query.
 
     Ties (equal scores after rounding to 9 decimals) go to the smaller item
     key. With ``exclude_same_key`` an item never matches the query of the same
     key (for item-to-item similarity). With ``group_col`` (present on both
     sides) a query is only scored against items of its own groups; a query
-    may appear in several groups, an item in one.
+    may appear in several groups, an item in one. ``make_score`` loads another
+    measure than the dot product, once per task.
     """
     spark = queries.sparkSession
     # Both inputs are read three times (two counts for block sizing, then the
@@ -87,7 +92,11 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
     it = it.select("_g", "_ik", "_iv", F.pmod(F.xxhash64("_ik"), "_shards").cast("int").alias("_ib"),
                    F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_qb"))
 
+    loaded: list[Score] = []
+
     def best(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
+        if not loaded:
+            loaded.append(make_score() if make_score else lambda q, i: q @ i.T)
         qdf = qdf.drop(columns=["_g"], errors="ignore")
         idf = idf.drop(columns=["_g"], errors="ignore")
         empty = pd.DataFrame({"_qk": pd.Series([], dtype=object), "_ik": pd.Series([], dtype=object),
@@ -102,7 +111,7 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
         for start in range(0, len(qdf), 512):
             part = qdf.iloc[start:start + 512]
             qmat = np.vstack(part["_qv"].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
-            scores = qmat @ imat.T
+            scores = loaded[0](qmat, imat)
             if exclude_same_key:
                 same = part["_qk"].to_numpy()[:, None] == ikeys[None, :]
                 scores = np.where(same, -np.inf, scores)

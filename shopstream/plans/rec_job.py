@@ -3,20 +3,16 @@ vocabulary → item vectors → top-10 and hit rate, plus request serving."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import embeddings, quality, rec_prep, recommend
-from ..operators.next_item import score_windows
-from ..session import work_path
+from ..operators.next_item import score_item_chunks, window_vectors
+from ..session import checkpoint_root, work_path
 from ..sources.ingest import content_flattened
 from ..sources.tables import read_table
 from .steps import RunSteps
 
-# Largest item matrix shipped to Python workers for a masked-item model.
-MAX_MODEL_BYTES = 512 * 1024 * 1024
-
 
 def _browsing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "browsing_train")
@@ -175,34 +171,16 @@ def saved_item_model(spark: SparkSession, root: str) -> DataFrame:
         "product_sku_hash", "id", "count", "vector")
 
 
-def _id_matrix(vectors: DataFrame, vocabulary: DataFrame) -> np.ndarray:
-    size = vocabulary.count()
-    dim_row = vectors.select(F.size("vector").alias("d")).first()
-    dim = dim_row["d"] if dim_row else 0
-    if (size + 1) * max(dim, 1) * 8 > MAX_MODEL_BYTES:
-        raise ValueError("item matrix too large to ship to Python workers")
-    mat = np.zeros((size + 1, dim))
-    rows = vectors.join(vocabulary.select("product_sku_hash", "id"), "product_sku_hash").select(
-        "id", "vector").toLocalIterator()
-    for r in rows:
-        mat[r["id"]] = r["vector"]
-    return mat
-
-
 def score_next_item_model(spark: SparkSession, root: str) -> DataFrame:
     """Rank vocabulary items at the mask position of each request window with a
-    masked-item model (here the embedding scorer built from learned vectors)."""
+    masked-item model (here the mean of the window's learned vectors)."""
     training = training_sessions(spark, root)
     vocab = rec_prep.item_vocabulary(training).cache()
-    vectors = embeddings.train_item_vectors(training, vocab)
-    matrix = spark.sparkContext.broadcast(_id_matrix(vectors, vocab))
-    size = matrix.value.shape[0]
-    windows = rec_prep.rec_context_windows(read_table(spark, root, "rec_requests"), vocab, mask_id=size)
-
-    def make_predict():
-        return embeddings.embedding_scorer(matrix.value)
-
-    return score_windows(windows, make_predict, vocab)
+    checkpoint_root(spark)
+    items = embeddings.train_item_vectors(training, vocab).join(vocab, "product_sku_hash").checkpoint()
+    windows = rec_prep.rec_context_windows(read_table(spark, root, "rec_requests"), vocab,
+                                           mask_id=vocab.count() + 1)
+    return score_item_chunks(window_vectors(windows, items, embeddings.DIMENSION), items)
 
 
 FALLBACK_RECOMMENDATIONS_SQL = f"""

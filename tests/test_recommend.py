@@ -120,3 +120,26 @@ def test_masked_item_scorer_ranks_by_model_scores(spark):
     first = [r.product_sku_hash for r in got if r.request_id == 1]
     assert first == ["UNK", "k15", "k14", "k13", "k12"]
     assert [r.rank for r in got if r.request_id == 2] == [1, 2, 3, 4, 5]
+
+
+def test_windows_are_scored_against_chunks_of_items(spark):
+    from shopstream.operators.next_item import score_item_chunks, window_vectors
+    vectors = np.random.default_rng(4).normal(size=(300, 6))
+    items = spark.createDataFrame([(i + 1, f"k{i + 1}", [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                  "id int, product_sku_hash string, vector array<double>")
+    windows = spark.createDataFrame([(1, [3, 5, 3, 301] + [0] * 16), (2, [301] + [0] * 19)],
+                                    "request_id bigint, window array<int>")
+    inputs = window_vectors(windows, items, 6)
+
+    def ranked(make_score=None):
+        rows = score_item_chunks(inputs, items, make_score, k=5, block_items=40).orderBy("request_id", "rank").collect()
+        return [[r.product_sku_hash for r in rows if r.request_id == i] for i in (1, 2)]
+
+    mean = vectors[[2, 4, 2]].mean(axis=0)
+    assert ranked() == [[f"k{i + 1}" for i in np.argsort(-(vectors @ mean))[:5]], [f"k{i}" for i in range(1, 6)]]
+
+    def make_distance():
+        return lambda w, v: -((w[:, None] - v[None]) ** 2).sum(axis=2)
+
+    nearest = np.argsort(((vectors - mean) ** 2).sum(axis=1))[:5]
+    assert ranked(make_distance)[0] == [f"k{i + 1}" for i in nearest]
