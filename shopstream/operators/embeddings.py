@@ -1,50 +1,55 @@
 """Item embeddings learned from co-viewed items.
 
-``Word2Vec`` (MLlib, skip-gram with hierarchical softmax) learns one vector per
-item from the item order of training sessions; items seen fewer than
-``min_count`` times get none, which matches the item vocabulary. The vectors
-are scaled to unit length so that a dot product is a cosine.
+Items that stand near each other in training sessions are counted as pairs, and
+``ALS`` (MLlib, implicit feedback) factorises the counts: items seen next to the
+same others get similar vectors. Counts and factors stay spread over the cluster
+at every size. The vectors are scaled to unit length so that a dot product is a
+cosine.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import scale_to_unit
+from ..session import checkpoint_root
 
 DIMENSION = 48
-SESSIONS_PER_PARTITION = 500_000
+BLOCKS = 32
+
+
+def item_pairs(sessions: DataFrame, window: int) -> DataFrame:
+    """``(item, near, n)``: how often two different items stand at most ``window`` places apart."""
+    following = F.transform("items", lambda x, i: F.transform(
+        F.slice("items", i + 2, F.lit(window)), lambda y: F.array(F.struct(x.alias("item"), y.alias("near")),
+                                                                  F.struct(y.alias("item"), x.alias("near")))))
+    return (sessions.select(F.explode(F.flatten(F.flatten(following))).alias("pair")).select("pair.*")
+            .where(F.col("item") != F.col("near")).groupBy("item", "near").agg(F.count(F.lit(1)).alias("n")))
 
 
 def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = DIMENSION,
-                       window: int = 5, min_count: int = 3, passes: int = 15,
-                       partitions: int | None = None, seed: int = 7) -> DataFrame:
+                       window: int = 5, passes: int = 15, seed: int = 7) -> DataFrame:
     """``(product_sku_hash, vector)``: unit vectors of the vocabulary items.
 
-    Training runs on ``partitions`` tasks whose updates are averaged each
-    pass; by default one task per 500,000 training sessions, so a small corpus
-    trains in one task (best vectors) and a large one spreads over the cluster.
+    An item without another vocabulary item near it gets zeros.
     """
-    train = training.where(F.col("split") == "train").select("items")
-    if partitions is None:
-        sessions = train.count()
-        partitions = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4,
-                                math.ceil(sessions / SESSIONS_PER_PARTITION)))
-    w2v = Word2Vec(vectorSize=dimension, windowSize=window, minCount=min_count, maxIter=passes,
-                   numPartitions=partitions, seed=seed, inputCol="items", outputCol="_v",
-                   maxSentenceLength=1000)
-    model = w2v.fit(train)
-    from pyspark.ml.functions import vector_to_array
-    vectors = model.getVectors().select(F.col("word").alias("product_sku_hash"),
-                                        vector_to_array("vector").alias("_raw"))
-    return (vocabulary.select("product_sku_hash").join(vectors, "product_sku_hash", "left")
-            .select("product_sku_hash",
-                    F.coalesce(scale_to_unit(F.col("_raw")),
-                               F.array_repeat(F.lit(0.0), dimension)).alias("vector")))
+    checkpoint_root(training.sparkSession)
+    ids = vocabulary.select("product_sku_hash", "id")
+    pairs = (item_pairs(training.where(F.col("split") == "train"), window)
+             .join(ids.toDF("item", "item_id"), "item").join(ids.toDF("near", "near_id"), "near")
+             .select("item_id", "near_id", F.col("n").cast("float")))
+    spark = training.sparkSession
+    if pairs.isEmpty():
+        factors = spark.createDataFrame([], "id int, features array<float>")
+    else:
+        factors = ALS(rank=dimension, maxIter=passes, implicitPrefs=True, seed=seed, userCol="item_id",
+                      itemCol="near_id", ratingCol="n", numUserBlocks=BLOCKS,
+                      numItemBlocks=BLOCKS).fit(pairs).userFactors
+    return (ids.join(factors, "id", "left")
+            .select("product_sku_hash", F.coalesce(scale_to_unit(F.col("features").cast("array<double>")),
+                                                   F.array_repeat(F.lit(0.0), dimension)).alias("vector")))
 
 
 def save_item_model(vectors: DataFrame, vocabulary: DataFrame, path: str) -> str:

@@ -143,3 +143,23 @@ def test_windows_are_scored_against_chunks_of_items(spark):
 
     nearest = np.argsort(((vectors - mean) ** 2).sum(axis=1))[:5]
     assert ranked(make_distance)[0] == [f"k{i + 1}" for i in nearest]
+
+
+def test_item_vectors_do_not_depend_on_how_sessions_are_spread(spark):
+    from shopstream.operators import embeddings, rec_prep
+    draw = np.random.default_rng(7)
+    rows = [("train", [f"k{g}{i}" for i in draw.integers(0, 8, 6)]) for g in draw.integers(0, 4, 200)]
+    sessions = spark.createDataFrame(rows, "split string, items array<string>")
+    expected = {}
+    for _, items in rows:
+        for i, x in enumerate(items):
+            for y in items[max(i - 2, 0):i] + items[i + 1:i + 3]:
+                if x != y:
+                    expected[x, y] = expected.get((x, y), 0) + 1
+    assert {(r.item, r.near): r.n for r in embeddings.item_pairs(sessions, 2).collect()} == expected
+    vocabulary = rec_prep.item_vocabulary(sessions).cache()
+    one, many = ({r.product_sku_hash: np.array(r.vector) for r in
+                  embeddings.train_item_vectors(sessions.repartition(n), vocabulary).collect()} for n in (1, 7))
+    assert len(one) == 32 and all(one[k] @ many[k] > 0.999 for k in one)
+    near = np.mean([one["k00"] @ one[f"k0{i}"] for i in range(1, 8)])
+    assert near > np.mean([one["k00"] @ one[f"k1{i}"] for i in range(8)]) + 0.05
