@@ -9,7 +9,7 @@ passage, and words are removed wherever a document with a smaller id has them.
 
 Hashes travel in packs, one for each run of about a megabyte of text and hash
 range. A run settles what its own documents share and sends each hash only
-once, so a passage that very many documents hold does not pile up in one task.
+once (or once for each row with the smallest id), so a passage that very many documents hold does not pile up in one task.
 
 Windows are equal if their 64-bit hashes are. Defined results: null and empty
 texts have no words; documents shorter than a window are left alone; of rows
@@ -91,6 +91,9 @@ def _packs(ranges: int, width: int, by_id: bool):
                 best = order[begins]
                 if by_id:
                     known = order[ids[row[order]] > ids[row[order[own_begin]]]]
+                    # Rows that share the smallest id are all sent, as an earlier document may be in another run.
+                    new_row = (np.diff(row[order], prepend=-1) != 0) | (own_begin == np.arange(len(order)))
+                    best = order[new_row & (ids[row[order]] == ids[row[order[own_begin]]])]
                 elif len(order):
                     several = np.maximum.reduceat(row[order], begins) != np.minimum.reduceat(row[order], begins)
                     known = order[np.repeat(several, np.diff(np.append(begins, len(order))))]

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopstream.llm import exact_dedup, near_dedup, repeat_removal
@@ -93,3 +95,14 @@ def test_empty_tables(documents):
 def test_digest_is_of_text_without_white_space(documents):
     row = exact_dedup.exact_groups(documents(["a b\x0bc"])).first()
     assert row.digest == hashlib.sha256(b"abc").hexdigest()
+
+
+def test_rows_with_equal_or_null_ids_all_lose_what_another_run_has_earlier(words):
+    passage = words(20)
+    runs = [([1], [1]), ([2, 3], [5, 5]), ([4, 5], [None, None])]
+    batches = [pa.RecordBatch.from_pydict({
+        "key": pa.array(keys, pa.int64()), "doc_id": pa.array(ids, pa.int64()), "text": [passage] * len(keys),
+        "hits": pa.array([[0]] * len(keys), pa.list_(pa.int32()))}) for keys, ids in runs]
+    packs = pa.Table.from_batches(repeat_removal._packs(1, repeat_removal.WINDOW, True)(iter(batches)))
+    found = repeat_removal._shared(1, True)(packs)
+    assert {*repeat_removal._joined(found, "keys", np.int64).tolist()} == {2, 3, 4, 5}
