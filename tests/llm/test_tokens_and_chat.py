@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -35,3 +36,11 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert got[3].text == "user: hello\nassistant: hi\nuser: thanks\n" and got[3].n_logged == 2
     assert got[7].text == "unknown: x\nuser: y\n" and got[8].text == "user: first\nuser: last\n"
     assert chat_format.format_conversations(frame.limit(0)).count() == 0
+
+
+def test_encoded_corpus_decodes_to_its_texts(spark, documents, words):
+    import corpus_pipeline
+    texts = ["", "a  b\n\n c\t", "é 😀 한국어", words(300)]
+    rows = corpus_pipeline.encode(spark, documents(texts), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {
+        i: hashlib.sha256(text.encode()).hexdigest() for i, text in enumerate(texts)}
