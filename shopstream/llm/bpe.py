@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -103,6 +104,11 @@ class Vocabulary:
         self.offsets = np.cumsum([0, *map(len, parts)])
         self.content = np.frombuffer(b"".join(parts), np.uint8)
 
+    def forget(self) -> None:
+        """Lets go of most kept results, as a worker lives on when its task is done."""
+        self.pieces.older = {}
+        self.boundaries = {}
+
     def keeps_boundary(self, pair: tuple[int, int]) -> bool:
         """Whether merging by rank leaves a boundary between these two tokens.
 
@@ -183,9 +189,11 @@ def _vocabulary(definition: str) -> Vocabulary:
 def encoder(definition: str):
     """A column function: the ids of a text, as in ``Vocabulary.encode``."""
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(definition)
-        return texts.map(lambda text: vocabulary.encode(text or ""))
+        for texts in batches:
+            yield texts.map(lambda text: vocabulary.encode(text or ""))
+        vocabulary.forget()
     return encode
 
 

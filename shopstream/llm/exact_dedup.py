@@ -57,6 +57,8 @@ def _keyed_state(spark: SparkSession, arrivals: str, schema, folder: str) -> Dat
     for key, value in {
         "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+        "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
         "spark.sql.streaming.stateStore.unloadOnCommit": "true",
         "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
         "spark.sql.session.timeZone": "UTC",

@@ -19,17 +19,16 @@ _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CHUNK_BYTES = 1 << 20
-_powers: dict[str, np.ndarray] = {}
+_powers: dict[np.uint64, np.ndarray] = {}
 
 
-def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; kept by the worker."""
-    table = _powers.get(name)
-    if table is None or len(table) < n:
-        table = np.full(max(n, 2 * _CHUNK_BYTES), base, np.uint64)
+def _power_table(base: np.uint64) -> np.ndarray:
+    """base ** 0, base ** 1 and so on, modulo 2 ** 64, for a chunk of bytes; kept by the worker."""
+    if base not in _powers:
+        table = np.full(_CHUNK_BYTES + 1, base, np.uint64)
         table[0] = 1
-        table = _powers[name] = np.multiply.accumulate(table)
-    return table[:n]
+        _powers[base] = np.multiply.accumulate(table)
+    return _powers[base]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,26 +62,47 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in the bytes, and each row's bounds in the words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
-    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    for first in range(0, len(data), _CHUNK_BYTES):
+        np.logical_not(_IS_SPACE[data[first:first + _CHUNK_BYTES]],
+                       out=inside[first + 1:min(first + _CHUNK_BYTES, len(data)) + 1])
     edges = bounds[(bounds > 0) & (bounds < len(data))]
+    begins = inside[1:-1] & ~inside[:-2]
     begins[edges] |= inside[1:-1][edges]
-    ends[edges - 1] |= inside[1:-1][edges - 1]
     starts = np.flatnonzero(begins)
-    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds)
+    del begins
+    last = inside[1:-1] & ~inside[2:]
+    last[edges - 1] |= inside[1:-1][edges - 1]
+    ends = np.flatnonzero(last)
+    ends += 1
+    return starts, ends, np.searchsorted(starts, bounds)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word; ``lower`` reads A-Z as a-z."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
-    values += np.uint64(1)
-    values *= _power_table("base", _BASE, len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values, out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_table("inverse", _INVERSE, len(data))[starts])
+    """A 64-bit hash of each word; ``lower`` reads A-Z as a-z.
+
+    The bytes are read in chunks, so that a very long text takes little more
+    memory than its words do; a word may span chunks.
+    """
+    powers, inverses = _power_table(_BASE), _power_table(_INVERSE)
+    hashes, scale = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    total = np.uint64(0)
+    for first in range(0, len(data) if len(starts) else 0, _CHUNK_BYTES):
+        chunk = data[first:first + _CHUNK_BYTES]
+        sums = np.zeros(len(chunk) + 1, np.uint64)
+        np.add(_LOWER[chunk] if lower else chunk, np.uint64(1), out=sums[1:], casting="unsafe", dtype=np.uint64)
+        sums[1:] *= powers[:len(chunk)]
+        np.cumsum(sums, out=sums)
+        sums *= np.uint64(pow(int(_BASE), first, 1 << 64))
+        sums += total
+        total = sums[-1]
+        begun = slice(*np.searchsorted(starts, [first, first + len(chunk)]))
+        ended = slice(*np.searchsorted(ends, [first + 1, first + len(chunk) + 1]))
+        hashes[begun] -= sums[starts[begun] - first]
+        hashes[ended] += sums[ends[ended] - first]
+        scale[begun] = inverses[starts[begun] - first] * np.uint64(pow(int(_INVERSE), first, 1 << 64))
+    hashes *= scale
+    return mix(hashes)
 
 
 def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
