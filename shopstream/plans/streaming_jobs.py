@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..session import work_path
 from ..sources.ingest import content_flattened as flatten_catalog
 from ..sources.tables import read_table
-from ..streaming import jobs, upserts
+from ..streaming import jobs, open_carts, upserts
 
 
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -47,6 +47,13 @@ def streaming_intent_scoring(spark: SparkSession, root: str) -> DataFrame:
     return jobs.scoring_stream(spark, root, out, ckpt, model)
 
 
+def open_cart_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase probability of every session with something added and nothing bought."""
+    from .intent_job import saved_intent_model
+    out, ckpt = _fresh(spark, "open_carts")
+    return open_carts.open_cart_stream(spark, root, out, ckpt, saved_intent_model(spark, root))
+
+
 def sessions_upsert(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Apply the raw table as ``batches`` batches, dealt by row hash (the second
     one twice, as a retry would) and return the stored sessions."""

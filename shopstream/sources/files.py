@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern such as ``folder/day=*/_SUCCESS``."""
+    file_system, hadoop_path = _file_system(spark, pattern)
+    return [str(status.getPath()) for status in file_system.globStatus(hadoop_path) or []]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _file_system(spark, path)
     file_system.create(hadoop_path, True).close()

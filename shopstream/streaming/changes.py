@@ -1,46 +1,16 @@
-"""Idempotent per-batch change folders and their current view.
+"""Idempotent appends: the rows of micro-batch ``n`` go to ``<table>/batch_id=n``.
 
-A streaming job writes the rows it changed in micro-batch ``n`` to
-``<table>/batch_id=n`` with overwrite, so a batch replayed after a failure
-replaces its own folder instead of adding rows. The current table is the
-newest change of every key, found with a window partitioned by key (no global
-ordering).
+A batch that is repeated after a failure replaces its own folder instead of
+adding rows. For tables with keys, whose rows change, see ``store``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.files import path_exists
-
 
 def write_changes(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-
-
-def current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None,
-            live_col: str | None = None, before: int | None = None) -> DataFrame:
-    """Rows of the newest batch of each key; ``live_col`` false marks a deletion.
-
-    With ``before``, only batches with a smaller id count (the table as it was
-    before that batch), which makes re-applying a batch repeatable. A table
-    that was never written is empty if its ``schema`` is given; any other
-    trouble with reading it stops the job.
-    """
-    if schema is None:
-        changes = spark.read.parquet(path)
-    elif path_exists(spark, path):
-        changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    else:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        changes = changes.where(F.col("batch_id") < F.lit(int(before)))
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    out = changes.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
-    if live_col:
-        out = out.where(F.col(live_col))
-    cols = [c for c in changes.columns if c not in ("batch_id", live_col)]
-    return out.select(*cols)

@@ -19,22 +19,24 @@ from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
 from ..sources.tables import INPUT_TABLES
-from .changes import current, write_changes
+from .changes import write_changes
+from .store import KeyedTable
 
-INSTANT = [*wh.SESSION_KEYS, "server_timestamp"]
-EVENTS_SCHEMA = ("session_id_hash string, server_timestamp timestamp, organization_id string, event_type string, "
-                 "product_action string, product_sku_hash string, hashed_url string, normalized_action string")
+INSTANT = (*wh.SESSION_KEYS, "server_timestamp")
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """New files of a table, which may be single files or a folder of part files."""
+    """New files of a table, which may be a folder of part files or single files, also with numbers or dates.
+
+    Tables whose names go on with a word are other tables.
+    """
     reader = spark.readStream.schema(INPUT_TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,[-_.][0-9]*}}.parquet")
 
 
-def _start(writer, processing_time: str | None):
+def start(writer, processing_time: str | None):
     """Start a query: drain what is available and stop (default), or keep
     running with a fixed micro-batch interval such as ``'1 minute'``."""
     if processing_time:
@@ -61,54 +63,59 @@ def flatten_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
         bad = batch.where(~wh.payload_parsed(F.col("raw_browsing_event")))
         write_changes(bad, f"{out}/quarantine", batch_id)
 
-    _start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
+    start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
     return spark.read.parquet(f"{out}/flattened").drop("batch_id")
 
 
+def session_tables(spark: SparkSession, out: str) -> dict[str, KeyedTable]:
+    """The stored session models, each in buckets by session."""
+    models = wh.warehouse_models(spark.createDataFrame([], INPUT_TABLES["browsing_train_raw"]))
+
+    def table(name: str, keys: tuple[str, ...] = tuple(wh.SESSION_KEYS), live: str | None = None) -> KeyedTable:
+        columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in models[name].schema]
+        return KeyedTable(spark, f"{out}/{name}", keys, ", ".join(columns + [f"{live} boolean"] * bool(live)),
+                          bucket_by=tuple(wh.SESSION_KEYS), live=live)
+    return {"distinct_events": table("distinct_events", INSTANT), "session_stats": table("session_stats"),
+            "sessions": table("sessions"), "cart_labels": table("cart_labels", live="live")}
+
+
 def session_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                    max_files: int | None = None, processing_time: str | None = None):
     """Maintain de-duplicated events, statistics, sessions and cart labels.
 
-    Each micro-batch writes the instants and sessions it touched to
-    ``out/<model>/batch_id=n``; read them with :func:`current_models`.
+    Each micro-batch stores the instants and sessions it touched under ``out``;
+    read them with :func:`current_models`.
     """
     raw = table_stream(spark, folder, "browsing_train_raw", max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        tables = session_tables(batch.sparkSession, out)
         flat = (wh.browsing_flattened(batch)
                 .where(F.col("session_id_hash").isNotNull() & F.col("server_timestamp").isNotNull()
                        & F.col("event_type").isNotNull())).cache()
-        stored = current(session, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA, before=batch_id)
-        again = stored.join(flat.select(*INSTANT).distinct(), INSTANT, "left_semi").select(*flat.columns)
-        write_changes(wh.distinct_events(flat.unionByName(again)), f"{out}/distinct_events", batch_id)
+        again = tables["distinct_events"].read(flat.select(*INSTANT).distinct(), before=batch_id)
+        tables["distinct_events"].write(
+            wh.distinct_events(flat.unionByName(again.select(*flat.columns))), batch_id)
 
         touched = flat.select(*wh.SESSION_KEYS).distinct()
-        events = (current(session, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA, before=batch_id + 1)
-                  .join(touched, wh.SESSION_KEYS, "left_semi")).cache()
-        write_changes(wh.session_stats(events), f"{out}/session_stats", batch_id)
+        events = tables["distinct_events"].read(touched, before=batch_id + 1).cache()
+        tables["session_stats"].write(wh.session_stats(events), batch_id)
         sess = wh.sessions(events)
-        write_changes(sess, f"{out}/sessions", batch_id)
+        tables["sessions"].write(sess, batch_id)
         labelled = wh.cart_labels(wh.cart_sessions(sess)).withColumn("live", F.lit(True))
         gone = (touched.join(labelled.select(*wh.SESSION_KEYS), wh.SESSION_KEYS, "left_anti")
                 .select(*wh.SESSION_KEYS, F.lit(None).cast("int").alias("label"),
                         F.lit(None).cast("array<int>").alias("tokens"), F.lit(False).alias("live")))
-        write_changes(labelled.unionByName(gone), f"{out}/cart_labels", batch_id)
+        tables["cart_labels"].write(labelled.unionByName(gone), batch_id)
         events.unpersist()
         flat.unpersist()
 
-    return _start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
+    return start(raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
 
 
 def current_models(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Current distinct events, statistics, sessions and cart labels."""
-    keys = wh.SESSION_KEYS
-    return {
-        "distinct_events": current(spark, f"{out}/distinct_events", INSTANT, EVENTS_SCHEMA),
-        "session_stats": current(spark, f"{out}/session_stats", keys),
-        "sessions": current(spark, f"{out}/sessions", keys),
-        "cart_labels": current(spark, f"{out}/cart_labels", keys, live_col="live"),
-    }
+    return {name: table.read() for name, table in session_tables(spark, out).items()}
 
 
 def scoring_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, model,
@@ -122,6 +129,6 @@ def scoring_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(score_requests(model, intent_request_encoding(batch)), out, batch_id)
 
-    _start(requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
+    start(requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
            processing_time)
     return spark.read.parquet(out).drop("batch_id")

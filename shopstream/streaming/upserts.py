@@ -1,10 +1,9 @@
 """Merging batches into stored tables instead of rebuilding them.
 
-Each merge writes the new rows of the keys it touches as the change folder of
-its batch id; the stored table is the newest change per key. A merge reads
-the table as it was before its own batch id, so a retried batch recomputes
-exactly the same rows and overwrites its own folder: applying a batch twice
-leaves the table as if applied once. Applied batch ids are recorded.
+Each merge stores the new rows of the keys it touches (see ``store``) and reads
+only the buckets of those keys, as they were before its own batch id, so a retried
+batch recomputes exactly the same rows: applying a batch twice leaves the table as
+if applied once. Applied batch ids are recorded.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import warehouse as wh
 from ..sources.files import path_exists
-from .changes import current, write_changes
+from .changes import write_changes
+from .store import KeyedTable
 
 SESSIONS_SCHEMA = ("session_id_hash string, organization_id string, events array<struct<"
                    "normalized_action:string,event_type:string,product_action:string,"
@@ -38,8 +38,12 @@ def applied_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/_applied")
 
 
+def session_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table}/changes", tuple(wh.SESSION_KEYS), SESSIONS_SCHEMA)
+
+
 def stored_sessions(spark: SparkSession, table: str) -> DataFrame:
-    return current(spark, f"{table}/changes", wh.SESSION_KEYS, SESSIONS_SCHEMA)
+    return session_table(spark, table).read()
 
 
 def merge_raw_events(spark: SparkSession, table: str, raw_batch: DataFrame, batch_id: int) -> None:
@@ -53,14 +57,14 @@ def merge_raw_events(spark: SparkSession, table: str, raw_batch: DataFrame, batc
     if _is_applied(spark, table, batch_id):
         return
     flat = wh.browsing_flattened(raw_batch)
-    stored = current(spark, f"{table}/changes", wh.SESSION_KEYS, SESSIONS_SCHEMA, before=batch_id)
+    sessions = session_table(spark, table)
     touched = flat.where(F.col("session_id_hash").isNotNull()).select(*wh.SESSION_KEYS).distinct()
-    previous = (stored.join(touched, wh.SESSION_KEYS, "left_semi")
+    previous = (sessions.read(touched, before=batch_id)
                 .select(*wh.SESSION_KEYS, F.explode("events").alias("e"))
                 .select("session_id_hash", "organization_id", F.col("e.server_timestamp").alias("server_timestamp"),
                         *[F.col(f"e.{f}").alias(f) for f in wh.PAYLOAD_FIELDS]))
     rebuilt = wh.sessions(wh.distinct_events(flat.unionByName(previous)))
-    write_changes(rebuilt, f"{table}/changes", batch_id)
+    sessions.write(rebuilt, batch_id)
     _record_batch(spark, table, batch_id, raw_batch.count())
 
 
@@ -78,7 +82,7 @@ def merge_catalog(spark: SparkSession, table: str, content: DataFrame, batch_id:
                    F.count_distinct(F.to_json(F.struct("item_vector", "image_vector", "price_bucket")))
                    .alias("_versions"))
               .cache())
-    write_changes(picked.select("product_sku_hash", "_v.*"), f"{table}/changes", batch_id)
+    catalog_table(spark, table).write(picked.select("product_sku_hash", "_v.*"), batch_id)
     conflicts = picked.where(F.col("_versions") > 1).select("product_sku_hash", "_versions")
     write_changes(conflicts, f"{table}/conflicts", batch_id)
     _record_batch(spark, table, batch_id, content.count())
@@ -86,5 +90,9 @@ def merge_catalog(spark: SparkSession, table: str, content: DataFrame, batch_id:
     return conflicts
 
 
+def catalog_table(spark: SparkSession, table: str) -> KeyedTable:
+    return KeyedTable(spark, f"{table}/changes", ("product_sku_hash",), CATALOG_SCHEMA)
+
+
 def stored_catalog(spark: SparkSession, table: str) -> DataFrame:
-    return current(spark, f"{table}/changes", ["product_sku_hash"], CATALOG_SCHEMA)
+    return catalog_table(spark, table).read()
