@@ -19,34 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.actions import WAREHOUSE_LABEL_TOKEN_IDS, normalized_action
+from ..functions.payloads import read_payload
 from .labelling import label_sessions, label_sql, unknown_action_sessions
 
 SESSION_KEYS = ["session_id_hash", "organization_id"]
 PAYLOAD_FIELDS = ["event_type", "product_action", "product_sku_hash", "hashed_url"]
-_PAYLOAD_SCHEMA = ", ".join(f"{f} string" for f in PAYLOAD_FIELDS) + ", _corrupt_record string"
-_QUOTED = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
-# A Python-literal None; quoted text before it is passed over as a whole.
-_PY_NONE = rf"""\G((?:[^'"N]++|{_QUOTED}|N(?!one))*+)None"""
-# An escape that JSON lacks, after an even number of backslashes.
-_PY_BYTE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
-_PY_APOSTROPHE = r"(?<!\\)((?:\\\\)*)\\'"
 
 
 def parse_payload(raw: Column) -> Column:
-    """Parse a payload object written as JSON or as Python-literal text.
-
-    Python-literal text becomes JSON first: ``None`` outside of quotes is
-    ``null``, and the escapes that only Python has are written as code points.
-    Single quotes are accepted by the JSON reader. Text that is not an object
-    lands in ``_corrupt_record`` with every field null.
-    """
-    json = F.regexp_replace(raw, _PY_NONE, "$1null")
-    json = F.regexp_replace(json, _PY_BYTE, r"$1\\u00$2")
-    json = F.regexp_replace(json, _PY_APOSTROPHE, r"$1\\u0027")
-    fixed = F.when(raw.startswith("{'"), json).otherwise(raw)
-    return F.from_json(fixed, _PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": "_corrupt_record",
-                                                "allowSingleQuotes": "true"})
+    """The four event fields of a raw payload; see :func:`read_payload`."""
+    return read_payload(raw, ", ".join(f"{field} string" for field in PAYLOAD_FIELDS))
 
 
 def payload_parsed(raw: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,23 +54,33 @@ def load_raw_browsing(spark: SparkSession, csv_path: str, target: str,
     return target
 
 
+def search_raw_load(spark: SparkSession, root: str, org: str = ingest.DEFAULT_ORG) -> DataFrame:
+    """Replaces the raw search table and reads each stored payload back into columns."""
+    from .tables import materialize
+    raw = materialize(ingest.search_raw_table(read_table(spark, root, "search_train"), org), "search_train_raw", "raw")
+    return ingest.with_search_fields(raw)
+
+
 def search_results_flat(spark: SparkSession, root: str) -> DataFrame:
-    """One row per ranked result; also writes the raw search table and the
-    ``search_flattened`` model."""
+    """One row per ranked result; the raw search table is replaced first, and the
+    ``search_flattened`` model is built from it."""
     from .tables import materialize
-    search = read_table(spark, root, "search_train")
-    flat = materialize(ingest.search_results_flat(search), "search_flattened")
-    materialize(ingest.search_raw_from_flat(flat), "search_train_raw", "raw")
-    return flat
+    return materialize(search_raw_load(spark, root).drop("raw_search_event"), "search_flattened")
 
 
-def content_flattened(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed catalog rows; also writes the raw catalog table and warns when
-    a flattened column is missing."""
+def catalog_raw_load(spark: SparkSession, root: str, org: str = ingest.DEFAULT_ORG,
+                     ingestion_time: dt.datetime = ingest.DEFAULT_INGESTION_TIME) -> DataFrame:
+    """Replaces the raw catalog table and reads each stored payload back into columns."""
     from .tables import materialize
     catalog = read_table(spark, root, "sku_to_content")
-    materialize(ingest.catalog_raw_table(catalog), "sku_to_content_raw", "raw")
-    flat = ingest.content_flattened(catalog)
+    raw = materialize(ingest.catalog_raw_table(catalog, org, ingestion_time), "sku_to_content_raw", "raw")
+    return ingest.with_catalog_fields(raw)
+
+
+def content_flattened(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed catalog rows, built from the raw catalog table, which is replaced
+    first; warns when a flattened column is missing."""
+    flat = catalog_raw_load(spark, root).drop("metadata")
     quality.enforce(quality.run_checks(flat, quality.CONTENT_SUITE), "content_flattened", "warn")
     return flat
 

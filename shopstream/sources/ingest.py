@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fingerprint import vector_fingerprint
+from ..functions.payloads import read_payload
 from ..functions.text import parse_float_array, parse_string_array
 
 # Ingestion time stamped on catalog rows: epoch second 1622855987
@@ -54,44 +55,52 @@ def catalog_raw_table(catalog: DataFrame, org: str = DEFAULT_ORG,
     metadata = F.to_json(F.struct(parse_float_array(F.col("description_vector")).alias("item_vector"),
                                   parse_float_array(F.col("image_vector")).alias("image_vector"),
                                   F.col("price_bucket")), {"ignoreNullFields": "false"})
-    return catalog.select("product_sku_hash",
+    return catalog.select("product_sku_hash", F.lit(org).alias("organization_id"),
                           F.lit(ingestion_time).cast("timestamp").alias("ingestion_timestamp"),
-                          F.lit(org).alias("organization_id"), metadata.alias("metadata"))
+                          metadata.alias("metadata"))
 
 
 def search_raw_table(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
-    """Searches in the warehouse raw form: one row per ranked result with a
-    JSON payload of SKU, rank and query vector."""
-    return search_raw_from_flat(search_results_flat(search, org))
+    """Searches in the warehouse raw form: one row per ranked result, and one for a
+    search without results, with a JSON payload of SKU, rank, query fingerprint
+    and query vector. All four are text; the vector is the export's own text."""
+    ranked = search.select("session_id_hash", "server_timestamp_epoch_ms", "query_vector",
+                           vector_fingerprint(parse_float_array(F.col("query_vector"))).alias("query_string"),
+                           F.posexplode_outer(parse_string_array(F.col("product_skus_hash"))).alias("_pos", "_sku"))
+    payload = F.to_json(F.struct(F.coalesce("_sku", F.lit("")).alias("product_sku_hash"),
+                                 F.coalesce((F.col("_pos") + 1).cast("string"), F.lit("")).alias("rank"),
+                                 F.col("query_string").alias("query"), "query_vector"),
+                        {"ignoreNullFields": "false"})
+    return ranked.select("session_id_hash", F.lit(org).alias("organization_id"),
+                         F.timestamp_millis("server_timestamp_epoch_ms").alias("server_timestamp"),
+                         "query_string", payload.alias("raw_search_event"))
 
 
-def search_raw_from_flat(flat: DataFrame) -> DataFrame:
-    """The raw search form from already flattened result rows."""
-    payload = F.to_json(F.struct("product_sku_hash", "rank", F.col("query_string").alias("query"),
-                                 "query_vector"), {"ignoreNullFields": "false"})
-    return flat.select("session_id_hash", "server_timestamp", "organization_id", "query_string",
-                       payload.alias("raw_search_event"))
+def _numbers(text: Column) -> Column:
+    """A vector from a payload, where it is text or an array whose NaN may be quoted."""
+    return parse_float_array(F.translate(text, "\"'", ""))
 
 
-def search_flat_from_raw(raw: DataFrame) -> DataFrame:
-    """Result rows of a raw search table, as :func:`search_results_flat` gives them.
+def with_search_fields(raw: DataFrame) -> DataFrame:
+    """A raw search table with the SKU, rank and query vector of each payload.
 
-    A payload that is not JSON gives null SKU, rank and vector.
+    Rank and vector may be text or JSON numbers. A payload that can't be read gives
+    a null SKU and rank and an empty vector.
     """
-    event = F.from_json("raw_search_event", "product_sku_hash string, rank int, query_vector array<double>")
-    return raw.select("session_id_hash", "organization_id", "server_timestamp", "query_string",
-                      event["product_sku_hash"].alias("product_sku_hash"), event["rank"].alias("rank"),
-                      event["query_vector"].alias("query_vector"))
+    fields = "product_sku_hash string, rank string, query_vector string"
+    return (raw.withColumn("_event", read_payload(F.col("raw_search_event"), fields))
+            .withColumns({"product_sku_hash": F.col("_event.product_sku_hash"),
+                          "rank": F.col("_event.rank").try_cast("int"),
+                          "query_vector": _numbers(F.col("_event.query_vector"))}).drop("_event"))
 
 
-def content_from_raw(raw: DataFrame) -> DataFrame:
-    """Catalog rows of a raw catalog table, as :func:`content_flattened` gives them."""
-    metadata = F.from_json("metadata", "item_vector array<double>, image_vector array<double>, "
-                                       "price_bucket string")
-    return raw.select("product_sku_hash", "organization_id", "ingestion_timestamp",
-                      metadata["item_vector"].alias("item_vector"),
-                      metadata["image_vector"].alias("image_vector"),
-                      _whole_price(metadata["price_bucket"]).alias("price_bucket"))
+def with_catalog_fields(raw: DataFrame) -> DataFrame:
+    """A raw catalog table with both vectors and the whole-number price of each payload."""
+    fields = "item_vector string, image_vector string, price_bucket string"
+    return (raw.withColumn("_metadata", read_payload(F.col("metadata"), fields))
+            .withColumns({"item_vector": _numbers(F.col("_metadata.item_vector")),
+                          "image_vector": _numbers(F.col("_metadata.image_vector")),
+                          "price_bucket": _whole_price(F.col("_metadata.price_bucket"))}).drop("_metadata"))
 
 
 def search_raw(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
@@ -145,10 +154,10 @@ FINGERPRINT_SQL = (f"sha256(unhex(array_to_string(list_transform(list_transform(
                    f"lambda x: lpad(lower(hex({_BITS_SQL})), 16, '0')), {_LITTLE_ENDIAN_SQL}), '')))")
 
 PARSED_SEARCH_SQL = f"""
-SELECT session_id_hash, server_timestamp_epoch_ms, qv, {FINGERPRINT_SQL} AS query_string, res,
+SELECT session_id_hash, server_timestamp_epoch_ms, query_vector, qv, {FINGERPRINT_SQL} AS query_string, res,
   len(res) = 0 AS empty
 FROM (
-  SELECT session_id_hash, server_timestamp_epoch_ms,
+  SELECT session_id_hash, server_timestamp_epoch_ms, query_vector,
     CASE WHEN query_vector IS NULL OR trim(query_vector, '[] ') = '' THEN []::DOUBLE[]
          ELSE list_transform(string_split(trim(query_vector, '[] '), ','), lambda x: CASE
            WHEN trim(x) = '' THEN 'NaN'::DOUBLE ELSE TRY_CAST(trim(x) AS DOUBLE) END) END AS qv,
@@ -169,6 +178,19 @@ SELECT session_id_hash, 'org0' AS organization_id,
 FROM u
 """
 
+SEARCH_RAW_LOAD_SQL = f"""
+WITH p AS ({PARSED_SEARCH_SQL}),
+u AS (SELECT *, unnest(CASE WHEN empty THEN [NULL]::VARCHAR[] ELSE res END) AS sku,
+        generate_subscripts(CASE WHEN empty THEN [NULL]::VARCHAR[] ELSE res END, 1) AS i FROM p)
+SELECT session_id_hash, 'org0' AS organization_id,
+  TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(server_timestamp_epoch_ms) AS server_timestamp,
+  query_string,
+  CAST(json_object('product_sku_hash', coalesce(sku, ''), 'rank', CASE WHEN empty THEN '' ELSE CAST(i AS VARCHAR) END,
+                   'query', query_string, 'query_vector', query_vector) AS VARCHAR) AS raw_search_event,
+  coalesce(sku, '') AS product_sku_hash, CAST(CASE WHEN empty THEN NULL ELSE i END AS INTEGER) AS rank, qv AS query_vector
+FROM u
+"""
+
 WAREHOUSE_RAW_LOAD_SQL = """
 SELECT session_id_hash,
   TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(server_timestamp_epoch_ms) AS server_timestamp,

@@ -1,4 +1,5 @@
 import hashlib
+import json
 
 import numpy as np
 import pytest
@@ -43,19 +44,53 @@ def test_own_checks(spark):
         quality.run_checks(df, [quality.Check("no_such_check", "price")])
 
 
-def test_raw_tables_flatten_to_the_rows_they_were_made_from(spark):
+@pytest.fixture
+def odd_exports(spark):
     search = spark.createDataFrame(
-        [("s", "[0.5, , 1e-7]", "['a', 'b']", 1000), ("s", "[1.0]", "[]", 2000), (None, None, None, 3000)],
+        [("s", "[0.5, , 1e-7]", "['a', 'b']", 1000), ("s", "[1.0]", "[]", 2000), (None, None, None, 3000),
+         ("s", "[]", "['it\\'s \"c\"']", 4000), ("s", " [ 2 ,x] ", "['N', 'None']", 5000)],
         "session_id_hash string, query_vector string, product_skus_hash string, server_timestamp_epoch_ms bigint")
     catalog = spark.createDataFrame(
-        [("a", "[1, 2.5]", "[]", "7.5"), ("b", None, "[0.1]", ""), (None, "[]", None, None)],
+        [("a", "[1, 2.5]", "[]", "7.5"), ("b", None, "[0.1, , 3]", ""), (None, "[]", None, None), ("a", "[x]", "", "n/a")],
         "product_sku_hash string, description_vector string, image_vector string, price_bucket string")
-    for flat, back in [
-        (ingest.search_results_flat(search), ingest.search_flat_from_raw(ingest.search_raw_table(search))),
-        (ingest.content_flattened(catalog), ingest.content_from_raw(ingest.catalog_raw_table(catalog))),
-    ]:
-        assert back.dtypes == flat.dtypes
-        assert sorted(map(str, back.collect())) == sorted(map(str, flat.collect()))
+    return search, catalog
+
+
+def _sorted(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_raw_tables_flatten_to_the_rows_they_were_made_from(odd_exports):
+    search, catalog = odd_exports
+    back = ingest.with_search_fields(ingest.search_raw_table(search)).drop("raw_search_event")
+    assert back.dtypes == ingest.search_results_flat(search).dtypes
+    assert _sorted(back) == _sorted(ingest.search_results_flat(search))
+    back = ingest.with_catalog_fields(ingest.catalog_raw_table(catalog)).select(
+        "product_sku_hash", "organization_id", "ingestion_timestamp", "item_vector", "image_vector", "price_bucket")
+    assert back.dtypes == ingest.content_flattened(catalog).dtypes
+    assert _sorted(back) == _sorted(ingest.content_flattened(catalog))
+
+
+def test_payloads_in_python_form_give_the_same_columns(spark, odd_exports):
+    as_python = F.udf(lambda text: repr(json.loads(text.replace('"NaN"', "NaN"))))
+    for raw, column, flatten in [(ingest.search_raw_table(odd_exports[0]), "raw_search_event", ingest.with_search_fields),
+                                 (ingest.catalog_raw_table(odd_exports[1]), "metadata", ingest.with_catalog_fields)]:
+        rewritten = raw.withColumn(column, as_python(column))
+        assert rewritten.where(F.col(column).startswith("{'")).count() == raw.count()
+        assert _sorted(flatten(rewritten).drop(column)) == _sorted(flatten(raw).drop(column))
+    # Deliberately broken payloads, and one with numbers instead of text.
+    odd = spark.createDataFrame([(t,) for t in ["{'rank': '1', ", None, "[]", '{"rank": 3, "query_vector": [1, "NaN"]}']],
+                                "raw_search_event string")
+    assert [(r.rank, len(r.query_vector)) for r in ingest.with_search_fields(odd).collect()] == [
+        (None, 0), (None, 0), (None, 0), (3, 2)]
+
+
+def test_search_payloads_hold_the_text_of_the_export(odd_exports):
+    payloads = [json.loads(r.raw_search_event) for r in ingest.search_raw_table(odd_exports[0]).collect()]
+    assert all(set(p) == {"product_sku_hash", "rank", "query", "query_vector"} for p in payloads)
+    assert [(p["rank"], p["query_vector"]) for p in payloads] == [
+        ("1", "[0.5, , 1e-7]"), ("2", "[0.5, , 1e-7]"), ("", "[1.0]"), ("", None), ("1", "[]"),
+        ("1", " [ 2 ,x] "), ("2", " [ 2 ,x] ")]
 
 
 def test_files_by_date_are_not_split_over_tasks(spark, tmp_path):
@@ -92,7 +127,6 @@ def test_price_bucket_rounding(spark):
 
 
 def test_raw_load_keeps_nulls_as_json_null(spark):
-    import json
     b = spark.createDataFrame([("s", "pageview", None, None, 1547510400000, "u")],
                               "session_id_hash string, event_type string, product_action string, product_sku_hash string, server_timestamp_epoch_ms bigint, hashed_url string")
     row = ingest.warehouse_raw_load(b).first()

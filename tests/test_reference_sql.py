@@ -49,6 +49,7 @@ CASES = [
     ("content_checks", warehouse_job.content_checks, reports.CONTENT_CHECKS_SQL),
     ("model_contracts", warehouse_job.model_contracts, warehouse_job.MODEL_CONTRACTS_SQL),
     ("search_results_flat", reports.search_results_flat, ingest.SEARCH_RESULTS_FLAT_SQL),
+    ("search_raw_load", reports.search_raw_load, ingest.SEARCH_RAW_LOAD_SQL),
     ("search_query_stats", reports.search_query_stats, analytics.SEARCH_QUERY_STATS_SQL),
     ("warehouse_raw_load", reports.warehouse_raw_load, ingest.WAREHOUSE_RAW_LOAD_SQL),
     ("validation_history", reports.validation_history, reports.VALIDATION_HISTORY_SQL),
