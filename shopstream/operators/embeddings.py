@@ -9,6 +9,8 @@ cosine.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,41 +19,51 @@ from ..functions.vectors import scale_to_unit
 from ..session import checkpoint_root
 
 DIMENSION = 48
-BLOCKS = 32
+PAIRS_PER_BLOCK = 100_000
 
 
 def item_pairs(sessions: DataFrame, window: int) -> DataFrame:
-    """``(item, near, n)``: how often two different items stand at most ``window`` places apart."""
+    """``(item, near, distance, n)``: how often two different items stand so many places apart, up to ``window``."""
     following = F.transform("items", lambda x, i: F.transform(
-        F.slice("items", i + 2, F.lit(window)), lambda y: F.array(F.struct(x.alias("item"), y.alias("near")),
-                                                                  F.struct(y.alias("item"), x.alias("near")))))
+        F.slice("items", i + 2, F.lit(window)), lambda y, j: F.array(
+            F.struct(x.alias("item"), y.alias("near"), (j + 1).alias("distance")),
+            F.struct(y.alias("item"), x.alias("near"), (j + 1).alias("distance")))))
     return (sessions.select(F.explode(F.flatten(F.flatten(following))).alias("pair")).select("pair.*")
-            .where(F.col("item") != F.col("near")).groupBy("item", "near").agg(F.count(F.lit(1)).alias("n")))
+            .where(F.col("item") != F.col("near"))
+            .groupBy("item", "near", "distance").agg(F.count(F.lit(1)).alias("n")))
 
 
-def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = DIMENSION,
+def vectors_from_pairs(pairs: DataFrame, vocabulary: DataFrame, dimension: int = DIMENSION,
                        window: int = 5, passes: int = 15, seed: int = 7) -> DataFrame:
     """``(product_sku_hash, vector)``: unit vectors of the vocabulary items.
 
-    An item without another vocabulary item near it gets zeros.
+    An item without another vocabulary item near it gets zeros. The factors are
+    split over tasks by the number of pairs.
     """
-    checkpoint_root(training.sparkSession)
+    checkpoint_root(pairs.sparkSession)
     ids = vocabulary.select("product_sku_hash", "id")
-    pairs = (item_pairs(training.where(F.col("split") == "train"), window)
-             .join(ids.toDF("item", "item_id"), "item").join(ids.toDF("near", "near_id"), "near")
-             .select("item_id", "near_id", F.col("n").cast("float")))
-    spark = training.sparkSession
-    if pairs.isEmpty():
-        factors = spark.createDataFrame([], "id int, features array<float>")
-    else:
+    numbered = (pairs.where(F.col("distance") <= window)
+                .join(ids.toDF("item", "item_id"), "item").join(ids.toDF("near", "near_id"), "near")
+                .groupBy("item_id", "near_id").agg(F.sum("n").cast("float").alias("n")).checkpoint())
+    blocks = math.ceil(numbered.count() / PAIRS_PER_BLOCK)
+    if blocks:
         factors = ALS(rank=dimension, maxIter=passes, implicitPrefs=True, seed=seed, userCol="item_id",
-                      itemCol="near_id", ratingCol="n", numUserBlocks=BLOCKS,
-                      numItemBlocks=BLOCKS).fit(pairs).userFactors
+                      itemCol="near_id", ratingCol="n", numUserBlocks=blocks,
+                      numItemBlocks=blocks).fit(numbered).userFactors
+    else:
+        factors = pairs.sparkSession.createDataFrame([], "id int, features array<float>")
     return (ids.join(factors, "id", "left")
             .select("product_sku_hash", F.coalesce(scale_to_unit(F.col("features").cast("array<double>")),
                                                    F.array_repeat(F.lit(0.0), dimension)).alias("vector")))
 
 
+def train_item_vectors(training: DataFrame, vocabulary: DataFrame, dimension: int = DIMENSION,
+                       window: int = 5, passes: int = 15, seed: int = 7) -> DataFrame:
+    """Unit vectors of the vocabulary items, learned from the training sessions."""
+    pairs = item_pairs(training.where(F.col("split") == "train"), window)
+    return vectors_from_pairs(pairs, vocabulary, dimension, window, passes, seed)
+
+
 def save_item_model(vectors: DataFrame, vocabulary: DataFrame, path: str) -> str:
     """Write vocabulary and vectors as two Parquet tables under ``path``."""
     vocabulary.select("product_sku_hash", "id", "count").write.mode("overwrite").parquet(path + "/vocabulary")

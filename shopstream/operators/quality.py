@@ -140,7 +140,8 @@ def enforce(results: DataFrame, suite: str, on_failure: str = "raise") -> list:
     rows = results.collect()
     failed = [r for r in rows if not r["success"]]
     if failed:
-        message = f"suite {suite} failed: " + ", ".join(f"{r['check']}({r['column']})" for r in failed)
+        message = f"suite {suite} failed: " + ", ".join(
+            f"{r['check']}({r['column']})" if "column" in r else r["check"] for r in failed)
         if on_failure == "raise":
             raise SuiteFailed(message)
         warnings.warn(message)

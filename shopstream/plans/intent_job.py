@@ -40,7 +40,7 @@ def intent_events(spark: SparkSession, root: str, run_id: str | None = None,
 
 
 def intent_event_checks(spark: SparkSession, root: str, flow: str = "intent",
-                        run_id: str | None = None, on_failure: str = "warn") -> DataFrame:
+                        run_id: str | None = None, on_failure: str = "raise") -> DataFrame:
     """The intent suite's results, stored under flow, run id and table."""
     from .reports import store_check_results
     results = quality.run_checks(intent_prep.intent_events(_browsing(spark, root)),

@@ -3,16 +3,23 @@ vocabulary → item vectors → top-10 and hit rate, plus request serving."""
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import embeddings, quality, rec_prep, recommend
+from ..operators import baselines, embeddings, quality, rec_prep, recommend
 from ..operators.next_item import score_item_chunks, window_vectors
 from ..session import checkpoint_root, work_path
 from ..sources.ingest import content_flattened
 from ..sources.tables import read_table
 from .steps import RunSteps
 
+# Dimension and window of the item vectors that the sweep compares.
+SWEEP_CONFIGS = ((24, 3), (24, 5), (48, 3), (48, 5))
+
 
 def _browsing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "browsing_train")
@@ -22,7 +29,6 @@ def detail_events(spark: SparkSession, root: str, run_id: str | None = None,
                   on_failure: str = "warn") -> DataFrame:
     """Prepared detail events, written sorted by session and time under the
     run's folder and validated with the recommendation suite before use."""
-    import uuid
     steps = RunSteps(spark, "recommendation", run_id or uuid.uuid4().hex[:12])
     details = steps.step("detail_events", lambda: rec_prep.detail_events(_browsing(spark, root)),
                          sort_by=["session_id_hash", "server_timestamp_epoch_ms"])
@@ -33,9 +39,8 @@ def detail_events(spark: SparkSession, root: str, run_id: str | None = None,
 
 
 def detail_event_checks(spark: SparkSession, root: str, flow: str = "recommendation",
-                        run_id: str | None = None, on_failure: str = "warn") -> DataFrame:
+                        run_id: str | None = None, on_failure: str = "raise") -> DataFrame:
     """The recommendation suite's results, stored under flow, run id and table."""
-    import uuid
     from .reports import store_check_results
     results = quality.run_checks(rec_prep.detail_events(_browsing(spark, root)), quality.DETAIL_EVENT_SUITE)
     stored = store_check_results(spark, results, flow, run_id or uuid.uuid4().hex[:12], "detail_events")
@@ -127,7 +132,6 @@ def rec_training_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole recommendation job for a fresh run id, reporting failed
     checks as warnings (detail rows without a SKU fail the not-null check).
     Use :func:`run_rec_job` to stop on failure."""
-    import uuid
     return run_rec_job(spark, root, uuid.uuid4().hex[:12], on_failure="warn")
 
 
@@ -159,14 +163,51 @@ def run_rec_job(spark: SparkSession, root: str, run_id: str, on_failure: str = "
     return steps.record("hit_rate", summary).drop("run_id")
 
 
+def recommender_baselines(spark: SparkSession, root: str) -> DataFrame:
+    training = training_sessions(spark, root)
+    return baselines.recommender_baselines(training, rec_prep.item_vocabulary(training))
+
+
+def item_model_sweep(spark: SparkSession, root: str, configs: tuple[tuple[int, int], ...] = SWEEP_CONFIGS,
+                     run_id: str | None = None) -> DataFrame:
+    """Trains item vectors for every (dimension, window) and keeps the best model.
+
+    All trainings share one table of pair counts and run at the same time, so
+    their stages fill the cluster together. Each setting's hit rate, the chosen
+    vectors and the vocabulary are stored under the run id; a rerun of it resumes.
+    """
+    steps = RunSteps(spark, "item_model_sweep", run_id or uuid.uuid4().hex[:12])
+    training = steps.step("training_sessions", lambda: training_sessions(spark, root))
+    vocab = steps.step("vocabulary", lambda: rec_prep.item_vocabulary(training))
+    pairs = steps.step("pairs", lambda: embeddings.item_pairs(
+        training.where(F.col("split") == "train"), max(window for _, window in configs)))
+
+    @inheritable_thread_target(spark)
+    def measure(config: tuple[int, int]) -> tuple:
+        dimension, window = config
+        vectors = steps.step(f"vectors-{dimension}-{window}",
+                             lambda: embeddings.vectors_from_pairs(pairs, vocab, dimension, window))
+        units = vectors.select("product_sku_hash", F.col("vector").alias("unit"))
+        return (dimension, window, *recommend.hit_rate_at_k(training, units).first())
+
+    with ThreadPoolExecutor(min(4, len(configs))) as threads:
+        measured = [*threads.map(measure, configs)]
+    best = min(measured, key=lambda row: (-row[-1], *row[:2]))
+    embeddings.save_item_model(spark.read.parquet(steps.path(f"vectors-{best[0]}-{best[1]}/data")), vocab,
+                               steps.path("model"))
+    return steps.record("settings", spark.createDataFrame(
+        [(*row, row == best) for row in measured],
+        "dimension int, window int, sessions bigint, scored bigint, hits bigint, hit_rate double, chosen boolean"))
+
+
 def saved_item_model(spark: SparkSession, root: str) -> DataFrame:
-    """Learned vectors and vocabulary after a save and reload."""
+    """Learned vectors and vocabulary after a save and a reload in a new session."""
     training = training_sessions(spark, root)
     vocab = rec_prep.item_vocabulary(training)
     vectors = embeddings.train_item_vectors(training, vocab)
     path = work_path(spark, "models", "item_model", unique=True)
     embeddings.save_item_model(vectors, vocab, path)
-    back_vectors, back_vocab = embeddings.load_item_model(spark, path)
+    back_vectors, back_vocab = embeddings.load_item_model(spark.newSession(), path)
     return back_vocab.join(back_vectors, "product_sku_hash").select(
         "product_sku_hash", "id", "count", "vector")
 

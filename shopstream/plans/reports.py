@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ..operators.intent_prep import LABELLED_INTENT_SET_SQL as _LABELLED_SQL
 from ..operators.ranking import first_rows
 from ..operators.rec_prep import DETAIL_EVENTS_SQL as _DETAIL_EVENTS_SQL
 from ..operators.rec_prep import TRAINING_SESSIONS_SQL as _TRAINING_SQL
+from ..operators.table_checks import BROWSING_CHECKS, TableCheck, run_table_checks
 from ..operators.warehouse import SESSION_STATS_SQL as _SESSION_STATS_SQL
 from ..session import work_path
 from ..sources import ingest
@@ -150,6 +152,18 @@ def store_check_results(spark: SparkSession, results: DataFrame, flow: str, run_
     return back.select(*results.columns)
 
 
+def user_defined_checks(spark: SparkSession, root: str, checks: list[TableCheck] | None = None, flow: str = "browsing",
+                        run_id: str | None = None, on_failure: str = "raise") -> DataFrame:
+    """Holds measures of the browsing export, also ones of your own, against their
+    bounds; the results are stored under flow, run id and table, and a failed check
+    stops the job unless ``on_failure`` is ``"warn"``."""
+    results = run_table_checks(_browsing(spark, root), BROWSING_CHECKS if checks is None else checks)
+    stored = store_check_results(spark, results, flow, run_id or uuid.uuid4().hex[:12], "browsing_train",
+                                 work_path(spark, "table_check_results"))
+    quality.enforce(stored, "browsing_train", on_failure)
+    return stored
+
+
 def validation_history(spark: SparkSession, root: str, flow: str = "checks", run_id: str = "latest",
                        history: str | None = None) -> DataFrame:
     """Append both suites' results to the history and read back this run.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, approx, quality
+from ..operators import analytics, approx, journeys, quality
 from ..operators import warehouse as wh
 from ..sources.ingest import CONTENT_FLATTENED_SQL, content_flattened, search_results_flat
 from ..sources.tables import read_table
@@ -93,6 +93,14 @@ def abandonment_by_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.abandonment_by_day(labels)
 
 
+def session_funnel_paths(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.session_funnel_paths(_events(spark, root))
+
+
+def abandoned_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.abandoned_cart_items(_events(spark, root))
+
+
 def tenant_summary(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     sess = wh.sessions(wh.distinct_events(wh.browsing_flattened(raw)))

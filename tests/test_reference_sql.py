@@ -1,8 +1,11 @@
 """Each query that has reference SQL beside its code is compared with it."""
 
+from functools import partial
+
 import pytest
 
-from shopstream.operators import analytics, encoding, intent_prep, quality, rec_prep, recommend, warehouse
+from shopstream.operators import (
+    analytics, baselines, encoding, intent_prep, journeys, quality, rec_prep, recommend, table_checks, warehouse)
 from shopstream.plans import intent_job, rec_job, reports, warehouse_job
 from shopstream.sources import ingest
 from tests.conftest import assert_same, duck
@@ -32,8 +35,8 @@ CASES = [
     ("random_split", intent_job.random_split, intent_prep.RANDOM_SPLIT_SQL),
     ("intent_tensor_shapes", intent_job.intent_tensor_shapes, intent_prep.INTENT_TENSOR_SHAPES_SQL),
     ("intent_query_tokens", intent_job.intent_query_tokens, encoding.INTENT_QUERY_TOKENS_SQL),
-    ("intent_event_checks", intent_job.intent_event_checks, reports.INTENT_EVENT_CHECKS_SQL),
-    ("detail_event_checks", rec_job.detail_event_checks, reports.DETAIL_EVENT_CHECKS_SQL),
+    ("intent_event_checks", partial(intent_job.intent_event_checks, on_failure="warn"), reports.INTENT_EVENT_CHECKS_SQL),
+    ("detail_event_checks", partial(rec_job.detail_event_checks, on_failure="warn"), reports.DETAIL_EVENT_CHECKS_SQL),
     ("session_stats_checks", warehouse_job.session_stats_checks, reports.SESSION_STATS_CHECKS_SQL),
     ("corpus_stats", rec_job.corpus_stats, reports.CORPUS_STATS_SQL),
     ("intent_request_encoding", intent_job.intent_request_encoding, encoding.INTENT_REQUEST_ENCODING_SQL),
@@ -54,6 +57,10 @@ CASES = [
     ("warehouse_raw_load", reports.warehouse_raw_load, ingest.WAREHOUSE_RAW_LOAD_SQL),
     ("validation_history", reports.validation_history, reports.VALIDATION_HISTORY_SQL),
     ("serve_recommendations", rec_job.serve_recommendations, rec_job.SERVE_RECOMMENDATIONS_SQL),
+    ("user_defined_checks", partial(reports.user_defined_checks, on_failure="warn"), table_checks.BROWSING_CHECKS_SQL),
+    ("recommender_baselines", rec_job.recommender_baselines, baselines.RECOMMENDER_BASELINES_SQL),
+    ("session_funnel_paths", warehouse_job.session_funnel_paths, journeys.SESSION_FUNNEL_PATHS_SQL),
+    ("abandoned_cart_items", warehouse_job.abandoned_cart_items, journeys.ABANDONED_CART_ITEMS_SQL),
     ("table_profile", reports.table_profile, reports.TABLE_PROFILE_SQL),
 ]
 
