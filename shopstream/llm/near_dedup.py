@@ -7,9 +7,12 @@ groups of such documents are then compared on their full sets, so every reported
 link is exact. With 32 bands, a pair at a similarity of 0.75 is missed with a
 probability of about 5 in a million.
 
-Documents with equal sets are one node from the start. A group with very many
-members is dealt to tasks as pairs of parts of at most ``PART`` members, and
-each task returns at most one link per member.
+Documents with equal sets are one node from the start. Every node is first compared
+with the smallest one in each of its bands, which settles most groups: the texts of
+a large group of near copies are sent about once. Only where that leaves a group in
+several classes, all members outside of its largest class are compared with the
+whole group, in pairs of parts of at most ``PART`` members. A task returns at most
+one link per member.
 
 Defined results: null texts and texts without words have an empty set and are
 linked with nothing. Rows that share an id are one document. A row without an
@@ -103,6 +106,65 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[far], "b": reached[far]})
 
 
+def _compare_with_first(table: pa.Table) -> pa.Table:
+    """Links members to the smallest one, ``b``, if they are similar to it."""
+    table = table.combine_chunks()
+    sets = [*shingle_sets(pa.concat_arrays(table.column("text").chunks))]
+    nodes, first = table.column("node").to_numpy(), table.column("b")[0].as_py()
+    base = sets[int(np.flatnonzero(nodes == first)[0])]
+    common = np.array([np.intersect1d(base, own, assume_unique=True).size for own in sets])
+    either = len(base) + np.array([len(own) for own in sets]) - common
+    linked = (100 * common >= SIMILAR_PERCENT * either) & (nodes != first)
+    return pa.table({"a": nodes[linked], "b": np.full(linked.sum(), first)})
+
+
+def _links_to_first(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Which of the ``pairs`` of a node ``a`` and the smallest node ``b`` of a band are similar."""
+    parts = pairs.groupBy("b").agg(F.floor((F.count(F.lit(1)) - 1) / PART).cast("int").alias("parts"))
+    members = pairs.join(parts, "b").select(
+        F.col("a").alias("node"), "b", F.pmod(F.xxhash64("a"), F.col("parts") + 1).cast("int").alias("part"))
+    firsts = parts.select(F.col("b").alias("node"), "b", F.explode(F.sequence(F.lit(0), F.col("parts"))).alias("part"))
+    dealt = members.unionByName(firsts)
+    return (texts.join(dealt, texts["doc_id"] == dealt["node"]).drop("doc_id")
+            .groupBy("b", "part").applyInArrow(_compare_with_first, "a long, b long"))
+
+
+def _unsettled_groups(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Nodes of classes that share a band with another class: ``node``, ``class`` and their common ``component``."""
+    def class_of(column: str) -> DataFrame:
+        return classes.select(F.col("node").alias(column), F.col("component").alias(f"class_{column}"))
+    apart = (pairs.join(class_of("a"), "a", "left").join(class_of("b"), "b", "left")
+             .select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b")).where("a != b"))
+    together = connected_components(apart).select(F.col("node").alias("class"), "component")
+    members = classes.select("node", F.col("component").alias("class"))
+    return (together.join(members, "class", "left")
+            .select(F.coalesce("node", "class").alias("node"), "class", "component"))
+
+
+def _remaining_links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the classes of each group.
+
+    ``groups`` has ``node``, its ``component`` and its ``class``. Members of a
+    component's largest class are compared with the others only.
+    """
+    classes = groups.groupBy("component", "class").agg(F.count(F.lit(1)).alias("n"))
+    largest = (classes.groupBy("component").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("members"))
+               .select("component", F.col("main.class").alias("main"), F.col("main.n").alias("in_main"),
+                       (F.col("members") - F.col("main.n")).alias("others"))
+               .where("others > 0 and others + in_main > 2"))  # two nodes have been compared
+    other_parts, main_parts = F.ceil(F.col("others") / PART), F.ceil(F.col("in_main") / PART)
+    in_main = F.col("class") == F.col("main")
+    own = F.when(in_main, other_parts + F.pmod(F.xxhash64("node"), main_parts)).otherwise(
+        F.pmod(F.xxhash64("node"), other_parts))
+    last = F.when(in_main, other_parts).otherwise(other_parts + main_parts) - 1
+    dealt = (groups.join(largest, "component").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+             .select("node", "component", F.least("own", "other").alias("part"),
+                     F.greatest("own", "other").alias("with_part")))
+    return (texts.join(dealt, texts["doc_id"] == dealt["node"]).drop("doc_id")
+            .groupBy("component", "part", "with_part").applyInArrow(_compare, "a long, b long"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document."""
     spark = docs.sparkSession
@@ -119,18 +181,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     banded = (linkable.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
               .select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")))
     shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("top")).where("b < top")
-    candidates = connected_components(banded.join(shared, "band").select("a", "b"))
-
-    parts = (F.floor((F.col("members") - 1) / PART)).cast("int")
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    dealt = (candidates.join(sizes, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), parts + 1).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts)))
-             .select("node", "component", F.least("own", "other").alias("part"),
-                     F.greatest("own", "other").alias("with_part")))
-    links = (texts.join(dealt, texts["doc_id"] == dealt["node"]).drop("doc_id")
-             .groupBy("component", "part", "with_part").applyInArrow(_compare, "a long, b long"))
-    reached = connected_components(links.unionByName(copies))
+    pairs = banded.join(shared, "band").where("a != b").select("a", "b").distinct()
+    pairs.write.parquet(path + "-pairs")
+    pairs = spark.read.parquet(path + "-pairs")
+    _links_to_first(pairs, texts).write.parquet(path + "-links")
+    links = spark.read.parquet(path + "-links")
+
+    groups = _unsettled_groups(pairs, connected_components(links))
+    reached = connected_components(links.unionByName(_remaining_links(groups, texts)).unionByName(copies))
     return (signed.join(reached, signed["doc_id"] == reached["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
