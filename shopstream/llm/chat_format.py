@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TEMPLATE = "<|{role}|>\n{text}\n<|end|>\n"
+MARK, BROKEN_MARK = "<|", "< |"
 
 
 def _turn_hash(seed: int) -> Column:
@@ -52,10 +53,16 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
-    """One text per conversation: its turns in order, each in ``template``."""
+    """One text per conversation: its turns in order, each in ``template``.
+
+    Where the template uses ``MARK``, it is broken up in roles and texts, so that
+    no text can end its turn or begin another.
+    """
+    def safe(column: str) -> Column:
+        return F.replace(F.col(column), F.lit(MARK), F.lit(BROKEN_MARK)) if MARK in template else F.col(column)
     before, rest = template.split("{role}")
     between, after = rest.split("{text}")
-    line = F.concat(F.lit(before), "role", F.lit(between), "text", F.lit(after))
+    line = F.concat(F.lit(before), safe("role"), F.lit(between), safe("text"), F.lit(after))
     lines = F.array_sort(F.collect_list(F.struct("position", line.alias("line"))))
     return turns.groupBy("conv_id").agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias("text"))
 

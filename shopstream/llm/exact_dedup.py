@@ -15,15 +15,17 @@ columns are not looked at.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Steps of a plan that give each row of a file at most once.
+_ROW_BY_ROW = {"Project", "Filter", "Relation", "SubqueryAlias"}
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,15 +42,16 @@ def with_positions(docs: DataFrame) -> DataFrame:
     """``docs`` plus the file (``_file``) and the row in it (``_row``) of each row.
 
     Rows that do not come straight from files are written to the shared folder
-    first, so that each has a position that stays the same.
+    first, so that each has a position that stays the same. So are those that
+    Spark may have repeated after reading, as in a join.
     """
     place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    try:
+    plan = docs._jdf.queryExecution().analyzed().toString()
+    if set(re.findall(r"^[\s:+|-]*'?([A-Z]\w*)", plan, re.MULTILINE)) <= _ROW_BY_ROW:
         return docs.withColumns(place)
-    except AnalysisException:
-        path = work_path(docs.sparkSession, "documents", unique=True)
-        docs.write.parquet(path)
-        return docs.sparkSession.read.parquet(path).withColumns(place)
+    path = work_path(docs.sparkSession, "documents", unique=True)
+    docs.write.parquet(path)
+    return docs.sparkSession.read.parquet(path).withColumns(place)
 
 
 def _keyed_state(spark: SparkSession, arrivals: str, schema, folder: str) -> DataFrame:

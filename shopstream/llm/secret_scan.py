@@ -141,10 +141,11 @@ def scan(docs: DataFrame) -> DataFrame:
      .withColumn("length_class", F.floor(F.log2(F.length("found")) * 2))
      .select("_row_id", "doc_id", "kind", "order", "start", "end", "step", "length_class").write.parquet(path))
     spans = docs.sparkSession.read.parquet(path)
+    # Lengths have at most two classes for each doubling, so the limits are a few dozen rows.
     limits = not_random(spans.where("kind = 'random'"))
     kept = (F.col("kind").isNotNull()
             & ((F.col("kind") != "random") | F.col("from_step").isNull() | (F.col("step") < F.col("from_step"))))
-    return (spans.join(limits, "length_class", "left")
+    return (spans.join(F.broadcast(limits), "length_class", "left")
             .groupBy("_row_id", "doc_id")
             .agg(F.sort_array(F.collect_list(F.when(kept, F.struct("start", "order", "kind", "end")))).alias("spans")))
 

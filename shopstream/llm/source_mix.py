@@ -7,7 +7,8 @@ allows are void, and a last shard makes up for what the draws leave short. The
 n-th draw of a source is mapped to a block by a pseudorandom permutation of its
 block numbers, so that no block comes again before all others have come once.
 
-The seed decides every draw, so reruns agree. Defined results: null texts and
+The seed decides every draw, and documents are packed by their ids, so reruns agree,
+also on the same documents in other files. Defined results: null texts and
 texts without words have size 0 and are never taken; documents without a source
 are a source of their own, last in order; repeated rows are separate documents;
 an empty table gives an empty mix.
@@ -135,7 +136,7 @@ def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, mos
     sources = spark.read.parquet(folder + "/sources")
     numbered = sources.select("source_no", F.col("source").alias("_source"))
     (_with_starts(sizes.join(numbered, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
-                  .withColumn("part", F.pmod(F.xxhash64("doc_id", "_row"), F.lit(_PARTS))))
+                  .withColumn("part", F.pmod(F.xxhash64(F.coalesce("doc_id", "_row")), F.lit(_PARTS))))
      .write.parquet(folder + "/sized"))
     sized = spark.read.parquet(folder + "/sized")
 

@@ -42,6 +42,15 @@ def test_one_of_fully_repeated_rows_stays(documents):
     assert kept.columns == docs.columns and kept.count() == 1
 
 
+def test_rows_repeated_after_reading_are_copies(spark, documents, tmp_path):
+    documents(["one", "two", "three"]).write.parquet(f"{tmp_path}/docs")
+    read = spark.read.parquet(f"{tmp_path}/docs")
+    repeated = read.withColumn("size", F.explode(F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))))
+    assert exact_dedup.drop_copies(repeated).count() == 3
+    assert exact_dedup.drop_copies(read.where("doc_id > 0").select("doc_id", "text")).count() == 2
+    assert {*exact_dedup.with_positions(read).inputFiles()} == {*read.inputFiles()}
+
+
 def test_near_copies_match_brute_force(documents, words):
     texts = odd_texts(words)
     sets = []
