@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import return_memory
+
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -194,6 +196,7 @@ def encoder(definition: str):
         for texts in batches:
             yield texts.map(lambda text: vocabulary.encode(text or ""))
         vocabulary.forget()
+        return_memory()
     return encode
 
 

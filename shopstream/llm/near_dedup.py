@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from .components import connected_components
-from .words import mix, sequence_hashes, text_chunks, word_hashes, word_spans
+from .words import mix, return_memory, sequence_hashes, text_chunks, word_hashes, word_spans
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -73,6 +73,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_key": [np.array([mix(s).sum(), np.bitwise_xor.reduce(s)], np.uint64).tobytes() for s in sets],
             "bands": pa.array([bands(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64()))})
+    return_memory()
 
 
 def _linked(sizes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:

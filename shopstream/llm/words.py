@@ -7,6 +7,7 @@ found on the bytes of a text column, without a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,18 @@ _CHUNK_BYTES = 1 << 20
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
+def return_memory() -> None:
+    """Gives freed memory back to the system at the end of a task.
+
+    Spark keeps its Python workers for later tasks, and their allocators keep
+    what a task has freed, which other operators then lack.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def _power_table(base: np.uint64) -> np.ndarray:
     """base ** 0, base ** 1 and so on, modulo 2 ** 64, for a chunk of bytes; kept by the worker."""
     if base not in _powers:
