@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import mix, sequence_hashes, text_chunks, word_hashes, word_spans
+from .words import mix, return_memory, sequence_hashes, text_chunks, word_hashes, word_spans
 
 CELLS = 1 << 18
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -117,9 +117,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
 def scorer(weights: np.ndarray):
     """A column function: how likely a text is of good quality, from 0 to 1."""
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        sums = np.array([weights[cells] @ values for cells, values in vectors(texts)])
-        return pa.array(1 / (1 + np.exp(-(sums + weights[CELLS]))), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sums = np.array([weights[cells] @ values for cells, values in vectors(texts)])
+            yield pa.array(1 / (1 + np.exp(-(sums + weights[CELLS]))), pa.float64())
+        return_memory()
     return score
 
 

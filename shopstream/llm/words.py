@@ -19,7 +19,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
@@ -52,7 +52,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Splits a string column into runs of rows of about a megabyte.
+    """Splits a string column into runs of rows of about 256 kilobytes.
 
     Yields (first row, bytes, row bounds in the bytes); a longer text is a run
     of its own. Null texts count as empty.
