@@ -3,7 +3,8 @@
 The words of each source, document after document, are packed into blocks of a
 fixed length. Output shards of ``SHARD`` slots draw how many blocks each source
 gives from a multinomial distribution; draws beyond what a source's target
-allows are void, and a last shard makes up for what the draws leave short. The
+allows are void, and a last shard makes up for what the draws leave short. Of the
+block that a source gives last, the mix takes only the words still owed. The
 n-th draw of a source is mapped to a block by a pseudorandom permutation of its
 block numbers, so that no block comes again before all others have come once.
 
@@ -38,7 +39,7 @@ class Mix:
     """Sized documents, per-source targets, and the word ranges that the mix takes."""
 
     sized: DataFrame  # _file, _row, doc_id, source_no, size, start (first word's place in the source)
-    sources: DataFrame  # source_no, source, source_size, target, blocks, quota
+    sources: DataFrame  # source_no, source, source_size, target, blocks, quota, last_words
     taken: DataFrame  # shard, draw, pass, source_no, block, start, from_word, n_words
 
 
@@ -110,11 +111,12 @@ def _draws(sources: DataFrame, slots: int, seed: int) -> DataFrame:
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return (counts.unionByName(rest)
             .withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .join(sources.select("source_no", "blocks", "quota"), "source_no")
+            .join(sources.select("source_no", "blocks", "quota", "last_words"), "source_no")
             .withColumn("last", F.least(F.col("first") + F.col("n"), F.col("quota")) - 1)
             .where("n > 0 and first <= last")
             .withColumn("draw", F.explode(F.sequence("first", "last")))
-            .select("source_no", "shard", "draw", "blocks"))
+            .withColumn("words", F.when(F.col("draw") == F.col("quota") - 1, F.col("last_words")))
+            .select("source_no", "shard", "draw", "blocks", "words"))
 
 
 def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, most: float = 2.0,
@@ -127,11 +129,12 @@ def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, mos
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes.write.parquet(folder + "/sizes")
     sizes = spark.read.parquet(folder + "/sizes")
-    blocks = F.ceil(F.col("source_size") / block_words)
+    passes = F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0)
+    owed = F.round("target").cast("long") - passes * F.col("source_size")
     (source_targets(sizes, share, most, weights)
-     .withColumn("blocks", blocks)
-     .withColumn("quota", F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * blocks))
-                 .otherwise(0).cast("long"))
+     .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+     .withColumn("quota", (passes * F.col("blocks") + F.ceil(owed / block_words)).cast("long"))
+     .withColumn("last_words", F.when(owed > 0, (owed - 1) % block_words + 1).otherwise(block_words))
      .write.parquet(folder + "/sources"))
     sources = spark.read.parquet(folder + "/sources")
     numbered = sources.select("source_no", F.col("source").alias("_source"))
@@ -142,7 +145,8 @@ def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, mos
 
     slots = sources.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
     drawn = _draws(sources, slots, seed).select(
-        "source_no", "shard", "draw", F.floor(F.col("draw") / F.col("blocks")).alias("pass"),
+        "source_no", "shard", "draw", F.coalesce("words", F.lit(block_words)).alias("words"),
+        F.floor(F.col("draw") / F.col("blocks")).alias("pass"),
         permuted(F.col("draw") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no")).alias("block"))
     end = F.col("start") + F.col("size")
     pieces = (sized.where("size > 0")
@@ -152,7 +156,10 @@ def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, mos
               .select("source_no", "block", "start", "from_word",
                       (F.least((F.col("block") + 1) * block_words, end) - F.col("start") - F.col("from_word"))
                       .alias("n_words")))
-    return Mix(sized, sources, drawn.join(pieces, ["source_no", "block"]))
+    left = F.col("block") * block_words + F.col("words") - F.col("start") - F.col("from_word")
+    taken = (drawn.join(pieces, ["source_no", "block"])
+             .withColumn("n_words", F.least("n_words", left)).where("n_words > 0").drop("words"))
+    return Mix(sized, sources, taken)
 
 
 def mixed_documents(docs: DataFrame, block_words: int = 1024, **settings) -> DataFrame:
