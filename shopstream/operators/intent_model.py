@@ -118,11 +118,15 @@ def train_intent_model(split_df: DataFrame, seed: str = "0", valid_share: float
                                                   "selection_log_loss": best[0]}
 
 
-def evaluate(scored: DataFrame) -> DataFrame:
-    """Mean clipped log loss and accuracy of scored labelled rows."""
+def measures() -> list[F.Column]:
+    """Mean clipped log loss and accuracy, as aggregates over scored labelled rows."""
     y = F.col("label").cast("double")
-    return scored.agg(F.avg(log_loss(F.col("probability"), y)).alias("log_loss"),
-                      F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+    return [F.avg(log_loss(F.col("probability"), y)).alias("log_loss"),
+            F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")]
+
+
+def evaluate(scored: DataFrame) -> DataFrame:
+    return scored.agg(*measures())
 
 
 def one_hot_to_ids(one_hot_col: str = "one_hot") -> F.Column:

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.actions import LABEL_TOKEN_IDS, PAD_ID, local_action_token, one_hot
+from ..functions.actions import (LABEL_TOKEN_IDS, PAD_ID, START_ID, local_action_token, lookup_id,
+                                 one_hot)
 from ..functions.text import md5_fraction, seeded_key
-from .labelling import label_sessions, label_sql, unknown_action_sessions
+from .labelling import label_sessions, label_sql
 
 INTENT_EVENT_COLUMNS = ["session_id_hash", "event_type", "product_action", "server_timestamp_epoch_ms"]
 
@@ -69,9 +70,42 @@ def labelled_from_browsing(browsing: DataFrame) -> DataFrame:
     return labelled_intent_set(action_sequences(kept))
 
 
-def sessions_with_unknown_tokens(sequences: DataFrame) -> DataFrame:
-    """Sessions left out of the labelled set because of tokens such as ``click``."""
-    return unknown_action_sessions(sequences, "tokens", LABEL_TOKEN_IDS, ["session_id_hash"])
+def sessions_with_unknown_tokens(browsing: DataFrame) -> DataFrame:
+    """Sessions left out of the labelled set because of tokens such as ``click``.
+
+    Only those tokens are gathered, in order, so long sessions stay small.
+    """
+    token = local_action_token(F.col("product_action"), F.col("event_type"))
+    unknown = action_sequences(browsing.where(~token.isin(list(LABEL_TOKEN_IDS))))
+    return unknown.select("session_id_hash", F.col("tokens").alias("unknown_actions"))
+
+
+def sequences_to_first_add(browsing: DataFrame) -> DataFrame:
+    """What a session did up to its first ``add``, and whether it bought something later.
+
+    The order is that of :func:`action_sequences`. Sessions that bought before
+    they added are left out. The ids have no end id, as the session is still
+    open, and tokens outside the vocabulary are skipped. Events after the first
+    ``add`` only set the label and are never gathered into lists.
+    """
+    token = local_action_token(F.col("product_action"), F.col("event_type"))
+    events = (browsing.where("session_id_hash is not null")
+              .select("session_id_hash", token.alias("token"),
+                      F.struct("server_timestamp_epoch_ms", "event_type", "product_action").alias("at"))
+              .where("token is not null"))
+    bought_at = F.when(F.col("token") == "purchase", F.col("at"))
+    carts = (events.groupBy("session_id_hash")
+             .agg(F.min(F.when(F.col("token") == "add", F.col("at"))).alias("added"),
+                  F.min(bought_at).alias("bought"))
+             .where("added is not null and (bought is null or bought > added)")
+             .select("session_id_hash", "added", F.col("bought").isNotNull().cast("int").alias("label")))
+    token_id = lookup_id(LABEL_TOKEN_IDS, F.col("token"))
+    step = F.when((F.col("at") < F.col("added")) & token_id.isNotNull(), F.struct("at", token_id.alias("id")))
+    return (events.join(carts, "session_id_hash").where("at <= added")
+            .groupBy("session_id_hash", "label").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .select("session_id_hash", "label",
+                    F.concat(F.array(F.lit(START_ID)), F.transform("steps", lambda s: s["id"]),
+                             F.array(F.lit(LABEL_TOKEN_IDS["add"]))).cast("array<int>").alias("tokens")))
 
 
 def random_split(df: DataFrame, key: F.Column | None = None, seed: str = "0",
@@ -141,6 +175,15 @@ SELECT session_id_hash, label, tokens,
 FROM ({LABELLED_INTENT_SET_SQL})
 """
 
+SEQUENCES_TO_FIRST_ADD_SQL = f"""
+WITH s AS (SELECT session_id_hash, tokens, list_position(tokens, 'add') AS a, list_position(tokens, 'purchase') AS p
+           FROM ({ACTION_SEQUENCES_SQL}))
+SELECT session_id_hash, CASE WHEN p > 0 THEN 1 ELSE 0 END AS label,
+  [0] || list_filter(list_transform(tokens[1:a], lambda x: CASE x WHEN 'add' THEN 2 WHEN 'remove' THEN 3
+    WHEN 'detail' THEN 5 WHEN 'view' THEN 6 END), lambda i: i IS NOT NULL) AS tokens
+FROM s WHERE a > 0 AND (coalesce(p, 0) = 0 OR p > a)
+"""
+
 INTENT_TENSOR_SHAPES_SQL = f"""
 WITH l AS ({LABELLED_INTENT_SET_SQL})
 SELECT count(*) AS sessions, count(*) FILTER (WHERE label = 1) AS positives,

@@ -126,6 +126,30 @@ def leave_last_out(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
                     F.coalesce("_known", F.lit(False)).alias("known_target")))
 
 
+def masked_eval_windows(training: DataFrame, vocabulary: DataFrame, unknown_id: int | None = None,
+                        mask_id: int | None = None) -> DataFrame:
+    """Validation sessions as windows that end in a mask where the last product stood.
+
+    Products outside the vocabulary stay as ``unknown_id`` (by default the id
+    after the last one, ``mask_id`` the next). A session whose last product is
+    unknown has no target and counts as a miss.
+    """
+    if unknown_id is None or mask_id is None:
+        size = vocabulary.count()
+        unknown_id = size + 1 if unknown_id is None else unknown_id
+        mask_id = size + 2 if mask_id is None else mask_id
+    valid = (training.where("split = 'valid'")
+             .select("session_id_hash", F.element_at("items", -1).alias("_last"),
+                     F.slice("items", 1, F.size("items") - 1).alias("_earlier")))
+    ids = _encode_ordered(valid, "session_id_hash", "_earlier", vocabulary, "ids", unknown_id)
+    targets = vocabulary.select(F.col("product_sku_hash").alias("_last"), F.col("id").alias("target_id"))
+    window = context_window(F.col("ids"), mask_id).cast("array<int>")
+    return (valid.select("session_id_hash", "_last").join(ids, "session_id_hash").join(targets, "_last", "left")
+            .withColumn("window", window)
+            .select("session_id_hash", "window",
+                    F.size(F.filter("window", lambda i: i == unknown_id)).alias("n_unknown"), "target_id"))
+
+
 def request_items(requests: DataFrame) -> DataFrame:
     """SKUs of comma-separated requests, trimmed, empty entries dropped."""
     return requests.select("request_id", F.filter(split_list(F.col("session"), ",", trim=True),
@@ -267,3 +291,15 @@ SELECT val.session_id_hash, CAST(coalesce(c.ctx, []) AS INTEGER[]) AS context, v
   val.items[len(val.items)] IN (SELECT product_sku_hash FROM v) AS known_target
 FROM val LEFT JOIN c USING (session_id_hash)
 """
+
+MASKED_EVAL_WINDOWS_SQL = f"""
+WITH v AS ({ITEM_VOCABULARY_SQL}), n AS (SELECT count(*) AS n FROM v),
+t AS (SELECT session_id_hash, items FROM ({TRAINING_SESSIONS_SQL}) WHERE split = 'valid'),
+u AS (SELECT session_id_hash, unnest(items) AS sku, generate_subscripts(items, 1) AS i, len(items) AS last FROM t),
+w AS (SELECT session_id_hash, list(coalesce(v.id, n.n + 1) ORDER BY i) FILTER (WHERE i < last) AS ids,
+        max(v.id) FILTER (WHERE i = last) AS target_id
+      FROM u LEFT JOIN v ON v.product_sku_hash = u.sku CROSS JOIN n GROUP BY 1)
+SELECT session_id_hash, CAST(ids || [n.n + 2] || list_transform(range(19 - len(ids)), lambda x: 0) AS INTEGER[]) AS window,
+  CAST(len(list_filter(ids, lambda x: x = n.n + 1)) AS INTEGER) AS n_unknown, target_id
+FROM w CROSS JOIN n
+"""

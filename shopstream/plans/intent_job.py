@@ -71,7 +71,7 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 def labelled_intent_set(spark: SparkSession, root: str) -> DataFrame:
     """Labelled sessions; sessions left out for unknown tokens are written as
     a side table and their number is logged."""
-    left_out = materialize(intent_prep.sessions_with_unknown_tokens(action_sequences(spark, root)),
+    left_out = materialize(intent_prep.sessions_with_unknown_tokens(_browsing(spark, root)),
                            "left_out_sessions", "intent")
     log.warning("labelled intent set: %d sessions left out for unknown tokens", left_out.count())
     return _labelled(spark, root)

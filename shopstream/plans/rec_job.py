@@ -71,6 +71,11 @@ def leave_last_out(spark: SparkSession, root: str) -> DataFrame:
     return rec_prep.leave_last_out(training, rec_prep.item_vocabulary(training))
 
 
+def masked_eval_windows(spark: SparkSession, root: str) -> DataFrame:
+    training = training_sessions(spark, root)
+    return rec_prep.masked_eval_windows(training, rec_prep.item_vocabulary(training))
+
+
 def rec_context_windows(spark: SparkSession, root: str, mask_id: int | None = None) -> DataFrame:
     return rec_prep.rec_context_windows(read_table(spark, root, "rec_requests"),
                                         item_vocabulary(spark, root), mask_id)

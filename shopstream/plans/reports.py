@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, approx, quality, rec_prep, recommend
+from ..operators import analytics, approx, merchandising, quality, rec_prep, recommend
 from ..operators.intent_prep import INTENT_EVENTS_SQL as _INTENT_EVENTS_SQL
 from ..operators.intent_prep import LABELLED_INTENT_SET_SQL as _LABELLED_SQL
 from ..operators.ranking import first_rows
@@ -135,6 +135,18 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analytics.catalog_coverage(_browsing(spark, root), catalog, units)
 
 
+def cart_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return merchandising.cart_affinity(_browsing(spark, root))
+
+
+def category_price_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return merchandising.category_price_funnel(_browsing(spark, root), read_table(spark, root, "sku_to_content"))
+
+
+def search_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return merchandising.search_to_purchase(read_table(spark, root, "search_train"), _browsing(spark, root))
+
+
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_profile({name: read_table(spark, root, name) for name in INPUT_TABLES})
 

@@ -29,7 +29,7 @@ def warehouse_raw_load(browsing: DataFrame, org: str = DEFAULT_ORG) -> DataFrame
         payload.alias("raw_browsing_event"))
 
 
-def _whole_price(bucket: Column) -> Column:
+def whole_price(bucket: Column) -> Column:
     return F.round(F.btrim(bucket).try_cast("decimal(38,10)"), 0).cast("decimal(38,0)")
 
 
@@ -45,7 +45,7 @@ def content_flattened(catalog: DataFrame, org: str = DEFAULT_ORG,
         F.lit(ingestion_time).cast("timestamp").alias("ingestion_timestamp"),
         parse_float_array(F.col("description_vector")).alias("item_vector"),
         parse_float_array(F.col("image_vector")).alias("image_vector"),
-        _whole_price(F.col("price_bucket")).alias("price_bucket"))
+        whole_price(F.col("price_bucket")).alias("price_bucket"))
 
 
 def catalog_raw_table(catalog: DataFrame, org: str = DEFAULT_ORG,
@@ -100,7 +100,7 @@ def with_catalog_fields(raw: DataFrame) -> DataFrame:
     return (raw.withColumn("_metadata", read_payload(F.col("metadata"), fields))
             .withColumns({"item_vector": _numbers(F.col("_metadata.item_vector")),
                           "image_vector": _numbers(F.col("_metadata.image_vector")),
-                          "price_bucket": _whole_price(F.col("_metadata.price_bucket"))}).drop("_metadata"))
+                          "price_bucket": whole_price(F.col("_metadata.price_bucket"))}).drop("_metadata"))
 
 
 def search_raw(search: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:

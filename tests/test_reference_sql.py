@@ -5,8 +5,8 @@ from functools import partial
 import pytest
 
 from shopstream.operators import (
-    analytics, baselines, encoding, intent_prep, journeys, quality, rec_prep, recommend, table_checks, warehouse)
-from shopstream.plans import intent_job, rec_job, reports, warehouse_job
+    analytics, baselines, encoding, intent_prep, journeys, merchandising, monitoring, quality, rec_prep, recommend, table_checks, warehouse)
+from shopstream.plans import intent_job, intent_monitoring, rec_job, reports, warehouse_job
 from shopstream.sources import ingest
 from tests.conftest import assert_same, duck
 
@@ -61,6 +61,12 @@ CASES = [
     ("recommender_baselines", rec_job.recommender_baselines, baselines.RECOMMENDER_BASELINES_SQL),
     ("session_funnel_paths", warehouse_job.session_funnel_paths, journeys.SESSION_FUNNEL_PATHS_SQL),
     ("abandoned_cart_items", warehouse_job.abandoned_cart_items, journeys.ABANDONED_CART_ITEMS_SQL),
+    ("cart_affinity", reports.cart_affinity, merchandising.CART_AFFINITY_SQL),
+    ("category_price_funnel", reports.category_price_funnel, merchandising.CATEGORY_PRICE_FUNNEL_SQL),
+    ("search_to_purchase", reports.search_to_purchase, merchandising.SEARCH_TO_PURCHASE_SQL),
+    ("masked_eval_windows", rec_job.masked_eval_windows, rec_prep.MASKED_EVAL_WINDOWS_SQL),
+    ("sequences_to_first_add", intent_monitoring.sequences_to_first_add, intent_prep.SEQUENCES_TO_FIRST_ADD_SQL),
+    ("serving_drift", intent_monitoring.serving_drift, monitoring.SERVING_DRIFT_SQL),
     ("table_profile", reports.table_profile, reports.TABLE_PROFILE_SQL),
 ]
 
