@@ -1,15 +1,14 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
+"""Near-duplicate embeddings by comparing all vectors in blocks.
 
-Unit vectors are rotated at random and split into blocks of coordinates. Two
-vectors at a cosine of at least ``threshold`` are close: their squared distance
-is at most ``2 - 2 * threshold``. In at least one block the squared distance is
-then at most that block's proportional share. Each block is range-joined on its
-leading coordinate, pairs within the block's share are compared in full, in
-double precision, and a pair found in several blocks counts in the first.
+Distinct vectors are dealt into parts, and every pair of parts is one task: a
+matrix product in single precision finds the pairs that may reach the threshold,
+and their cosines are then computed in double precision. A vector is sent once for
+each part. Parts are as large as a task's memory allows, so there are few of them:
+what is shuffled grows with the input up to about a million vectors of 64
+components. The comparisons themselves grow with the square of the distinct vectors.
 
-Equal vectors are one node with a count. The rows of a busy range are dealt to
-tasks in pairs of parts of at most ``PART`` rows; a task returns sums and at
-most one link per vector and slice, never all pairs.
+Equal vectors are one node with a count. A task returns sums and one link per
+vector for each slice of pairs, never all pairs.
 
 Defined results: vectors that are null, zero, or hold null or non-finite
 components are linked with nothing; vectors of different lengths are not
@@ -30,20 +29,12 @@ from ..session import work_path
 from .components import connected_components
 
 THRESHOLD = 0.95
-BLOCKS = 4
-PART = 8192
-_ROWS = 1024
-_SLACK = 1e-5
-
-
-def rotation(dims: int) -> np.ndarray:
-    """A random rotation, the same for every worker."""
-    q, r = np.linalg.qr(np.random.default_rng(dims).normal(size=(dims, dims)))
-    return q * np.sign(np.diag(r))
-
-
-def block_bounds(dims: int) -> np.ndarray:
-    return np.unique(np.linspace(0, dims, min(BLOCKS, dims) + 1).astype(int))
+PART = 1 << 17
+PART_BYTES = 1 << 25
+SPREAD = 8  # parts of a table that would fit in fewer, so that all tasks get work
+_SPREAD_ROWS = 2048
+_ROWS, _COLUMNS = 1024, 2048
+_PAIRS = 1 << 20
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -66,26 +57,12 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "vector": pa.array([v for _, v in kept], pa.binary())})
 
 
-def _ranges(threshold: float):
-    """Places each vector in its own range of every block, and as a visitor in the next one."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, copies = batch.column("node").to_numpy(), batch.column("copies").to_numpy()
-            raw = np.array(batch.column("vector").to_pylist(), object)
-            lengths = np.array([len(v) // 4 for v in raw])
-            for dims in np.unique(lengths):
-                own = np.flatnonzero(lengths == dims)
-                turned = _unit(np.frombuffer(b"".join(raw[own]), np.float32).reshape(-1, dims)) @ rotation(dims)
-                bounds = block_bounds(dims)
-                for block, (first, last) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    reach = np.sqrt((2 - 2 * threshold) * (last - first) / dims) * (1 + 1e-6) + 1e-9
-                    cell = np.floor(turned[:, first] / reach).astype(np.int64)
-                    for visits in (False, True):
-                        yield pa.RecordBatch.from_pydict({
-                            "dims": np.full(len(own), dims, np.int32), "block": np.full(len(own), block, np.int32),
-                            "cell": cell + visits, "visits": np.full(len(own), visits), "node": nodes[own],
-                            "copies": copies[own], "vector": pa.array(raw[own], pa.binary())})
-    return place
+def _components(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
+    """The vectors of a group, which all have ``dims`` components, as one matrix without a copy of each."""
+    values = pa.concat_arrays(vectors.chunks)
+    _, bounds, data = values.buffers()
+    first = np.frombuffer(bounds, np.int64 if pa.types.is_large_binary(values.type) else np.int32)[values.offset]
+    return np.frombuffer(data, np.uint8)[first:first + 4 * dims * len(values)].view(np.float32).reshape(-1, dims)
 
 
 def _lowest_reached(a: np.ndarray, b: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -100,45 +77,74 @@ def _lowest_reached(a: np.ndarray, b: np.ndarray, nodes: np.ndarray) -> np.ndarr
             return reached
 
 
+def _close_pairs(raw: np.ndarray, left: np.ndarray, right: np.ndarray,
+                 threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row in ``left`` and one in ``right`` with a cosine of at least ``threshold``.
+
+    If both are the same rows, each pair comes once.
+    """
+    unit = np.empty(raw.shape, np.float32)
+    for first in range(0, len(raw), _ROWS):
+        unit[first:first + _ROWS] = _unit(raw[first:first + _ROWS])
+    maybe = threshold - 1e-6 - 1.2e-7 * raw.shape[1]  # more than single precision can be off
+    same = left is right
+    others = unit[right]
+    for first in range(0, len(left), _ROWS):
+        rows = left[first:first + _ROWS]
+        own = unit[rows]
+        for start in range(first // _COLUMNS * _COLUMNS if same else 0, len(right), _COLUMNS):
+            near = own @ others[start:start + _COLUMNS].T >= maybe
+            if not near.any():
+                continue
+            a = rows[near.any(axis=1)]
+            b = right[start:start + _COLUMNS][near.any(axis=0)]
+            i, j = np.nonzero(_unit(raw[a]) @ _unit(raw[b]).T >= threshold)
+            i, j = a[i], b[j]
+            yield (i[i < j], j[i < j]) if same else (i, j)
+
+
 def _links(threshold: float):
-    """Finds the close pairs between two parts of a range."""
+    """Finds the close pairs between two parts."""
     def find(key: tuple, table: pa.Table) -> pa.Table:
-        dims, block, _, part, with_part = (k.as_py() for k in key)
-        nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        own, visits = table.column("own").to_numpy(), table.column("visits").to_numpy()
-        raw = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float32).reshape(-1, dims)
-        unit = _unit(raw)
-        turned, bounds = unit @ rotation(dims), block_bounds(dims)
-        shares = (2 - 2 * threshold) * np.diff(bounds) / dims * (1 + 1e-9)
-        near = turned[:, bounds[block]:bounds[block + 1]].astype(np.float32)
-        squares = np.einsum("ij,ij->i", near, near)
-        left, right = np.flatnonzero(own == part), np.flatnonzero(own == with_part)
-        out = [(np.zeros(0, np.int64),) * 3]
-        for first in range(0, len(left), _ROWS):
-            rows = left[first:first + _ROWS]
-            distance = near[rows] @ near[right].T
-            distance *= -2
-            distance += squares[rows][:, None]
-            distance += squares[right][None, :]
-            i, j = np.nonzero(distance <= shares[block] + _SLACK)
-            i, j = rows[i], right[j]
-            wanted = ~(visits[i] & visits[j]) & ((i < j) | (part != with_part))
-            i, j = i[wanted], j[wanted]
-            good = np.zeros(len(i), bool)
-            for k in range(0, len(i), 1 << 16):
-                a, b = i[k:k + (1 << 16)], j[k:k + (1 << 16)]
-                apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1)
-                good[k:k + (1 << 16)] = (np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold) & (
-                    np.argmax(apart <= shares, axis=1) == block)
-            i, j = i[good], j[good]
+        size, part, with_part = (k.as_py() for k in key)
+        nodes, copies, own = (table.column(name).to_numpy() for name in ("node", "copies", "own"))
+        left = np.flatnonzero(own == part)
+        right = left if part == with_part else np.flatnonzero(own == with_part)
+        out, found, waiting = [(np.zeros(0, np.int64),) * 3], [], 0
+
+        def add_up() -> None:
+            i, j = map(np.concatenate, zip(*found, strict=True))
             count = (np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))).astype(np.int64)
             linked = np.flatnonzero(count)
             out.append((nodes[linked], count[linked], _lowest_reached(i, j, nodes)[linked]))
+
+        for pairs in _close_pairs(_components(table.column("vector"), size // 4), left, right, threshold):
+            found.append(pairs)
+            waiting += len(pairs[0])
+            if waiting >= _PAIRS:
+                add_up()
+                found, waiting = [], 0
+        if waiting:
+            add_up()
         node, n_links, reached = map(np.concatenate, zip(*out, strict=True))
         return pa.table({"node": node, "n_links": n_links, "reached": reached})
     return find
 
 
+def dealt_vectors(classes: DataFrame) -> DataFrame:
+    """A row of each distinct vector for every part that its own part is compared with."""
+    classes = classes.withColumn("size", F.octet_length("vector"))
+    members = F.count(F.lit(1))
+    parts = classes.groupBy("size").agg(F.greatest(
+        F.ceil(members / PART), F.ceil(members * F.col("size") / PART_BYTES),
+        F.least(F.lit(SPREAD), F.ceil(members / _SPREAD_ROWS))).cast("int").alias("parts"))
+    return (classes.join(F.broadcast(parts), "size")  # one row for each length of vectors
+            .withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("size", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("with_part"),
+                    "own", "node", "copies", "vector"))
+
+
 def similar_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector."""
     spark = embeddings.sparkSession
@@ -151,16 +157,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
     classes.write.parquet(path + "/classes")
     classes = spark.read.parquet(path + "/classes")
 
-    key = ["dims", "block", "cell"]
-    placed = classes.mapInArrow(_ranges(threshold), "dims int, block int, cell long, visits boolean, node long, "
-                                                    "copies long, vector binary")
-    parts = F.floor((F.col("members") - 1) / PART).cast("int")
-    sizes = placed.groupBy(*key).agg(F.count(F.lit(1)).alias("members"))
-    dealt = (placed.join(sizes, key)
-             .withColumn("own", F.pmod(F.xxhash64("node"), parts + 1).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts)))
-             .withColumn("part", F.least("own", "other")).withColumn("with_part", F.greatest("own", "other")))
-    (dealt.groupBy(*key, "part", "with_part")
+    (dealt_vectors(classes).groupBy("size", "part", "with_part")
      .applyInArrow(_links(threshold), "node long, n_links long, reached long").write.parquet(path + "/links"))
     links = spark.read.parquet(path + "/links")
 
