@@ -71,19 +71,26 @@ def search_to_purchase(search: DataFrame, browsing: DataFrame) -> DataFrame:
 
     The last purchase of a product in a session decides whether one followed a
     search, so purchases shrink to one row per session and product before the join.
+    A result is looked up with a hash of the list that it comes from, not with the
+    list itself, and only bought results are grouped back into searches. Equal
+    searches give equal rows for a result, so their number is that of the searches.
     """
     bought = (browsing.where("product_action = 'purchase'")
               .groupBy("session_id_hash", F.col("product_sku_hash").alias("_result"))
               .agg(F.max(F.timestamp_millis("server_timestamp_epoch_ms")).alias("_bought_at")))
-    one_search = ["session_id_hash", "server_timestamp", "query_string", "results"]
-    searches = search_raw(search).groupBy(*one_search).agg(F.count(F.lit(1)).alias("_searches"))
-    followed = F.coalesce(F.max(F.col("_bought_at") >= F.col("server_timestamp")), F.lit(False))
-    return (searches.withColumn("_result", F.explode_outer("results"))
-            .join(bought, ["session_id_hash", "_result"], "left")
-            .groupBy(*one_search, "_searches").agg(followed.alias("_followed"))
-            .groupBy("query_string")
-            .agg(F.sum("_searches").alias("searches"),
-                 F.sum(F.when(F.col("_followed"), F.col("_searches")).otherwise(0)).alias("purchased"))
+    searches = search_raw(search)
+    one_search = ["session_id_hash", "server_timestamp", "query_string", "_results"]
+    followed = (searches.select("session_id_hash", "server_timestamp", "query_string",
+                                F.xxhash64("results").alias("_results"),
+                                F.explode(F.array_distinct("results")).alias("_result"))
+                .join(bought, ["session_id_hash", "_result"]).where("_bought_at >= server_timestamp")
+                .groupBy(*one_search, "_result").agg(F.count(F.lit(1)).alias("_searches"))
+                .groupBy(*one_search).agg(F.max("_searches").alias("_searches")))
+    return (searches.groupBy("query_string").agg(F.count(F.lit(1)).alias("searches"))
+            .withColumn("purchased", F.lit(0).cast("long"))
+            .unionByName(followed.select("query_string", F.lit(0).cast("long").alias("searches"),
+                                         F.col("_searches").alias("purchased")))
+            .groupBy("query_string").agg(F.sum("searches").alias("searches"), F.sum("purchased").alias("purchased"))
             .withColumn("purchase_rate", F.col("purchased") / F.col("searches")))
 
 
