@@ -119,6 +119,19 @@ def _compare_with_first(table: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[linked], "b": np.full(linked.sum(), first)})
 
 
+def _texts_of_pairs(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The texts of the nodes in ``pairs``, stored under ``path``.
+
+    Most documents share a band with no other one. They are left behind here, in one
+    pass over all texts, and the comparisons move only what they compare.
+    """
+    spark = pairs.sparkSession
+    (pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+     .write.parquet(path + "-nodes"))  # stored, so that Spark knows the size when it plans the join
+    texts.join(spark.read.parquet(path + "-nodes"), "doc_id", "left_semi").write.parquet(path + "-texts")
+    return spark.read.parquet(path + "-texts")
+
+
 def _links_to_first(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Which of the ``pairs`` of a node ``a`` and the smallest node ``b`` of a band are similar."""
     parts = pairs.groupBy("b").agg(F.floor((F.count(F.lit(1)) - 1) / PART).cast("int").alias("parts"))
@@ -185,6 +198,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     pairs = banded.join(shared, "band").where("a != b").select("a", "b").distinct()
     pairs.write.parquet(path + "-pairs")
     pairs = spark.read.parquet(path + "-pairs")
+    texts = _texts_of_pairs(pairs, texts, path)
     _links_to_first(pairs, texts).write.parquet(path + "-links")
     links = spark.read.parquet(path + "-links")
 

@@ -115,3 +115,10 @@ def test_rows_with_equal_or_null_ids_all_lose_what_another_run_has_earlier(words
     packs = pa.Table.from_batches(repeat_removal._packs(1, repeat_removal.WINDOW, True)(iter(batches)))
     found = repeat_removal._shared(1, True)(packs)
     assert {*repeat_removal._joined(found, "keys", np.int64).tolist()} == {2, 3, 4, 5}
+
+
+def test_only_texts_that_share_a_band_are_compared(spark, documents, tmp_path):
+    pairs = spark.createDataFrame([(3, 1), (4, 1)], "a long, b long")
+    texts = documents([f"text {i}" for i in range(9)]).select("doc_id", "text")
+    kept = near_dedup._texts_of_pairs(pairs, texts, f"{tmp_path}/near")
+    assert sorted(map(tuple, kept.collect())) == [(i, f"text {i}") for i in (1, 3, 4)]
