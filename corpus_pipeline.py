@@ -33,10 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids, and a digest of the text that they decode to."""
-    definition = bpe.read_definition()
-    encoded = bpe.encode_documents(docs, definition)
-    return (encoded.withColumn("n_tokens", bpe.n_tokens(F.col("ids")))
-            .withColumn("decoded_sha256", F.sha2(bpe.decoder(definition)("ids"), 256)))
+    encoded = bpe.encode_documents(docs, bpe.read_definition(), digest=True)
+    return encoded.select("doc_id", "ids", bpe.n_tokens(F.col("ids")).alias("n_tokens"), "decoded_sha256")
 
 
 STAGES = [

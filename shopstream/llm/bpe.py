@@ -13,6 +13,7 @@ in a text is that token. Texts of any length are encoded whole.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +32,9 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_CACHED_TEXTS = 250_000
-_CACHED_PAIRS = 500_000
+_CACHED_TEXTS = 125_000
+_CACHED_PAIRS = 250_000
+_ROWS = 64
 _NEVER = 1 << 40
 
 
@@ -188,18 +191,6 @@ def _vocabulary(definition: str) -> Vocabulary:
     return _vocabularies[key]
 
 
-def encoder(definition: str):
-    """A column function: the ids of a text, as in ``Vocabulary.encode``."""
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(definition)
-        for texts in batches:
-            yield texts.map(lambda text: vocabulary.encode(text or ""))
-        vocabulary.forget()
-        return_memory()
-    return encode
-
-
 def decoder(definition: str):
     """A column function: the text of ids."""
     @F.pandas_udf("string")
@@ -218,15 +209,35 @@ def n_tokens(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """Every document's id and token ids (binary, four bytes each)."""
-    return docs.select("doc_id", encoder(definition)("text").alias("ids"))
+def encode_documents(docs: DataFrame, definition: str, digest: bool = False) -> DataFrame:
+    """Every document's id and token ids (binary, four bytes each).
+
+    With ``digest``, ``decoded_sha256`` is the SHA-256 of the text that the ids decode
+    to. The worker that encodes a text decodes it too, so that a task needs one worker
+    with one vocabulary, and no decoded text is sent back.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(definition)
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
+                ids = [vocabulary.encode(text.as_py() or "") for text in part.column("text")]
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+                if digest:
+                    columns["decoded_sha256"] = pa.array(
+                        [hashlib.sha256(vocabulary.decode(own).encode()).hexdigest() for own in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+        vocabulary.forget()
+        return_memory()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids binary" + ", decoded_sha256 string" * digest)
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     definition = read_definition()
-    encoded = encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), definition)
+    encoded = encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), definition, digest=True)
     return encoded.select("doc_id", n_tokens(F.col("ids")).alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decoder(definition)("ids"), 256).alias("decoded_sha256"))
+                          F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")

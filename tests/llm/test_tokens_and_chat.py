@@ -23,6 +23,15 @@ def test_ids_equal_merging_and_decode_to_the_text(documents, words):
         assert row.back == theirs.decode(ids, skip_special_tokens=False) == text
 
 
+def test_one_worker_encodes_and_decodes(documents, words):
+    texts = [None, "", "é́ 😀 <|endoftext|>", words(300)] * 40
+    encoded = bpe.encode_documents(documents(texts), bpe.read_definition(), digest=True)
+    assert [row.decoded_sha256 for row in encoded.orderBy("doc_id").collect()] == [
+        hashlib.sha256((text or "").encode()).hexdigest() for text in texts]
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns: 1 and 2 are snapshots of 3, 4 equals 3, 5 differs early.
     hello, reply, more = ("user", "hello"), ("assistant", "hi"), ("user", "thanks")
