@@ -1,64 +1,26 @@
 """Purchase probabilities of open carts, kept up to date while events arrive.
 
-The state holds, for every session, the steps seen so far and whether a product
-was added or bought. A purchase closes the session for good: its steps leave the
-state, its row leaves the result, and whatever arrives later changes nothing.
-Steps take their place by time, so the result does not depend on how the events
-were batched. Nothing expires, as events may come days late.
+A stored table holds, for every session, the steps seen so far and whether a product
+was added or bought. A micro-batch adds its steps to the sessions it touches, all at
+once. A purchase closes the session for good: its steps leave the table, its row
+leaves the result, and whatever arrives later changes nothing. Steps take their place
+by time, so the result does not depend on how the events were batched. Nothing
+expires, as events may come days late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.actions import END_ID, LABEL_TOKEN_IDS, START_ID, local_action_token, lookup_id
 from .jobs import start, table_stream
 from .store import KeyedTable
 
-STEP = "at bigint, event_type string, product_action string, id int"
-SESSION = "session_id_hash string, ids array<int>, open boolean"
+STEP = ["at", "event_type", "product_action", "id"]
+SESSIONS = ("session_id_hash string, steps array<struct<at: bigint, event_type: string, product_action: string, id: int>>, "
+            "added boolean, bought boolean, was_open boolean")
 SCORES = "session_id_hash string, ids array<int>, probability double, predicted int, open boolean"
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-class OpenCarts(StatefulProcessor):
-    """Steps of each session without a purchase; tells every change of an open cart."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.steps = handle.getListState("steps", STEP)
-        self.status = handle.getValueState("status", "added boolean, bought boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        added, bought = self.status.get() or (False, False)
-        if bought:
-            return
-        was_open = added
-        for part in rows:
-            added = added or bool((part["id"] == LABEL_TOKEN_IDS["add"]).any())
-            bought = bought or bool((part["id"] == LABEL_TOKEN_IDS["purchase"]).any())
-            if not bought:
-                self.steps.appendList([*part[["at", "event_type", "product_action", "id"]]
-                                       .itertuples(index=False, name=None)])
-        self.status.update((added, bought))
-        if bought:
-            self.steps.clear()
-            if was_open:
-                yield pd.DataFrame({"session_id_hash": [key[0]], "ids": [None], "open": [False]})
-        elif added:
-            ids = [step[-1] for step in sorted(self.steps.get())]
-            yield pd.DataFrame({"session_id_hash": [key[0]], "ids": [[START_ID, *ids, END_ID]], "open": [True]})
-
-    def close(self) -> None:
-        pass
 
 
 def session_steps(browsing: DataFrame) -> DataFrame:
@@ -75,6 +37,28 @@ def open_cart_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ("session_id_hash",), SCORES, live="open")
 
 
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Steps and state of every session; ``was_open`` tells whether its cart was open before the last change."""
+    return KeyedTable(spark, f"{path}/sessions", ("session_id_hash",), SESSIONS)
+
+
+def with_new_steps(batch: DataFrame, sessions: KeyedTable, batch_id: int) -> DataFrame:
+    """The sessions that a micro-batch touches, as they are after it."""
+    def has(action: str) -> F.Column:
+        return F.max(F.col("id") == LABEL_TOKEN_IDS[action])
+    new = batch.groupBy("session_id_hash").agg(
+        F.collect_list(F.struct(*STEP)).alias("_steps"), has("add").alias("_added"), has("purchase").alias("_bought"))
+    known = sessions.read(batch.select("session_id_hash").distinct(), before=batch_id)
+    was_added, was_bought = (F.coalesce(name, F.lit(False)) for name in ("added", "bought"))
+    bought = was_bought | F.col("_bought")
+    return new.join(known, "session_id_hash", "left").select(
+        "session_id_hash",
+        F.when(~bought, F.concat(F.coalesce("steps", F.array().cast(known.schema["steps"].dataType)), "_steps"))
+        .alias("steps"),
+        (was_added | F.col("_added")).alias("added"), bought.alias("bought"),
+        (was_added & ~was_bought).alias("was_open"))
+
+
 def open_cart_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, model,
                      max_files: int | None = None, processing_time: str | None = None) -> DataFrame:
     """Scores open carts with a saved model as files of browsing events arrive.
@@ -82,24 +66,21 @@ def open_cart_stream(spark: SparkSession, folder: str, out: str, checkpoint: str
     Only sessions that a micro-batch changes are scored again. Started again with
     the same folders, it goes on where it stopped.
     """
-    session = spark.newSession()
-    for key, value in (_STATE_SETTINGS | {
-            "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}).items():
-        session.conf.set(key, value)
-    carts = (session_steps(table_stream(session, folder, "browsing_train", max_files))
-             .groupBy("session_id_hash")
-             .transformWithStateInPandas(OpenCarts(), SESSION, "Update", "None"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        scored = model.score(changed.where("open").select("session_id_hash", F.col("ids").alias("tokens"), "open"))
-        closed = changed.where("not open").select(
-            "session_id_hash", "ids", F.lit(None).cast("double").alias("probability"),
-            F.lit(None).cast("int").alias("predicted"), "open")
+        sessions = session_table(batch.sparkSession, out)
+        sessions.write(with_new_steps(batch, sessions, batch_id), batch_id)
+        changed = sessions.changes(batch_id)
+        ids = F.concat(F.array(F.lit(START_ID)), F.transform(F.array_sort("steps"), lambda step: step["id"]),
+                       F.array(F.lit(END_ID)))
+        scored = model.score(changed.where("added and not bought").select(
+            "session_id_hash", ids.alias("tokens"), F.lit(True).alias("open")))
+        closed = changed.where("was_open and bought").select(
+            "session_id_hash", F.lit(None).cast("array<int>").alias("ids"),
+            F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("predicted"),
+            F.lit(False).alias("open"))
         open_cart_table(batch.sparkSession, out).write(
             scored.withColumnRenamed("tokens", "ids").unionByName(closed), batch_id)
-        changed.unpersist()
 
-    start(carts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint),
-          processing_time)
+    steps = session_steps(table_stream(spark, folder, "browsing_train", max_files))
+    start(steps.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), processing_time)
     return open_cart_table(spark, out).read()

@@ -99,6 +99,10 @@ class KeyedTable:
         rows = rows.where(F.col(self.live)) if self.live else rows
         return rows.drop("batch_id", "level", "first", "last", "bucket", *([self.live] if self.live else []))
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that a batch has just written, marks of keys that are gone included."""
+        return self._newest([Run(batch_id, batch_id, 0)]).drop("batch_id", "level", "first", "last", "bucket")
+
     def _write(self, rows: DataFrame, run: Run) -> None:
         columns = [field.name for field in self.spark.createDataFrame([], self.schema).schema]
         (rows.select(*columns, "batch_id", self._bucket().alias("bucket")).hint("rebalance", "bucket")

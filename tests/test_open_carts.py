@@ -61,3 +61,12 @@ def test_stream_does_not_read_tables_with_longer_names(spark, tmp_path):
     query.awaitTermination()
     assert {row.hashed_url for row in spark.table("names_read").collect()} == {
         "browsing_train", "browsing_train_2019-01", "browsing_train-2"}
+
+
+def test_a_batch_updates_its_sessions_without_a_call_for_each(spark, tmp_path):
+    steps = open_carts.session_steps(spark.createDataFrame(
+        [("s", "event_product", "add", "sku", 2, "url"), ("s", "pageview", None, None, 1, "url")], BROWSING_SCHEMA))
+    changed = open_carts.with_new_steps(steps, open_carts.session_table(spark, str(tmp_path)), 0)
+    assert [(row.added, row.bought, len(row.steps)) for row in changed.collect()] == [(True, False, 2)]
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan and "EvalPython" not in plan
