@@ -2,10 +2,11 @@
 
 Queries are hashed into ``R`` blocks and items into ``S`` shards. Each query
 row is copied to every item shard and each item row to every query block, so
-the pair (query block, item shard) is a bounded group of about
-``block_queries × block_items`` scores. A pandas function multiplies the
-group's matrices with numpy and keeps only the best ``k`` items per query under
-the final order (rounded score descending, then item key ascending). The final
+the pair (query block, item shard) is a bounded group. Blocks and shards are as
+large as a worker's memory allows, because every further one copies the other
+side once more. A pandas function multiplies the group's matrices piece by
+piece with numpy and keeps only the best ``k`` items per query under the final
+order (rounded score descending, then item key ascending). The final
 ``row_number`` window is partitioned by query over at most ``k × S`` rows, so
 no task ever sees all pairs and no side is broadcast whole.
 """
@@ -30,23 +31,41 @@ PROBES = 7  # at least
 RECALL = 0.95
 MEASURED = 1000
 MAX_CENTROID_BYTES = 64 * 1024 * 1024
+# Vectors of a query block and of an item shard. Shards are larger, as each also returns k rows per query.
+QUERY_BLOCK_BYTES = 16 * 1024 * 1024
+ITEM_SHARD_BYTES = 32 * 1024 * 1024
+# Rows that a worker multiplies at once.
+SCORED_QUERIES = 512
+SCORED_ITEMS = 4096
 
 
 def _block_counts(n_queries: int, n_items: int, block_queries: int, block_items: int,
                   parallelism: int) -> tuple[int, int]:
-    shards = max(1, math.ceil(n_items / block_items))
-    blocks = max(1, math.ceil(n_queries / block_queries))
-    # Spread small inputs over the cluster while keeping blocks worth a task.
-    wanted = max(1, parallelism // shards)
-    blocks = max(blocks, min(wanted, math.ceil(n_queries / 256)))
+    """Query blocks and item shards: a group for every core, and as few copied rows as that allows."""
+    # Every shard costs a query its vector and k results, about three times what a block costs an item.
+    blocks = round(math.sqrt(3 * parallelism * n_queries / n_items))
+    blocks = max(1, math.ceil(n_queries / block_queries), min(blocks, parallelism, math.ceil(n_queries / 256)))
+    shards = max(1, math.ceil(n_items / block_items),
+                 min(math.ceil(parallelism / blocks), math.ceil(n_items / 1024)))
     return blocks, shards
 
 
+def _block_rows(query_length: int, item_length: int) -> tuple[int, int]:
+    """Rows of a query block and of an item shard whose vectors have these lengths."""
+    return math.ceil(QUERY_BLOCK_BYTES / (8 * query_length)), math.ceil(ITEM_SHARD_BYTES / (8 * item_length))
+
+
+def _count_and_length(df: DataFrame, vec: str) -> tuple[int, int]:
+    """Rows of ``df`` and the length of its longest vector (at least 1)."""
+    n, length = df.agg(F.count(F.lit(1)), F.max(F.size(vec))).first()
+    return n, max(length or 1, 1)
+
+
 def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
                  query_key: str = "request_id", query_vec: str = "vector",
                  item_key: str = "product_sku_hash", item_vec: str = "unit",
-                 exclude_same_key: bool = False, block_queries: int = 1024,
-                 block_items: int = 4096, group_col: str | None = None,
+                 exclude_same_key: bool = False, block_queries: int | None = None,
+                 block_items: int | None = None, group_col: str | None = None,
                  make_score: Callable[[], Score] | None = None) -> DataFrame:
     """``(query_key, rank, item_key, score)``: the ``k`` best items per query.
 
@@ -55,17 +74,18 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
     key (for item-to-item similarity). With ``group_col`` (present on both
     sides) a query is only scored against items of its own groups; a query
     may appear in several groups, an item in one. ``make_score`` loads another
-    measure than the dot product, once per task.
+    measure than the dot product, once per task. By default the rows of a block
+    follow from the length of the vectors.
     """
     spark = queries.sparkSession
-    # Both inputs are read three times (two counts for block sizing, then the
+    # Both inputs are read twice (once for block sizing, then for the
     # product); checkpointing them to the shared folder computes each once.
     checkpoint_root(spark)
     extra = [group_col] if group_col else []
     queries = queries.select(query_key, query_vec, *extra).checkpoint(eager=True)
     items = items.select(item_key, item_vec, *extra).checkpoint(eager=True)
-    n_q = queries.count()
-    n_i = items.count()
+    n_q, query_length = _count_and_length(queries, query_vec)
+    n_i, item_length = _count_and_length(items, item_vec)
     out_key_type = dict(queries.dtypes)[query_key]
     item_key_type = dict(items.dtypes)[item_key]
     if n_q == 0 or n_i == 0:
@@ -77,13 +97,15 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
     q = queries.select(F.col(query_key).alias("_qk"), F.col(query_vec).alias("_qv"), group.alias("_g"))
     it = items.select(F.col(item_key).alias("_ik"), F.col(item_vec).alias("_iv"), group.alias("_g"))
     if group_col:
+        block_queries, block_items = block_queries or 2 * SCORED_QUERIES, block_items or SCORED_ITEMS
         # Every group is split by its own size, so only large groups copy rows.
         sizes = (q.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / block_queries).cast("int").alias("_blocks"))
                  .join(it.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int")
                                             .alias("_shards")), "_g"))
         q, it = q.join(sizes, "_g"), it.join(sizes, "_g")
     else:
-        blocks, shards = _block_counts(n_q, n_i, block_queries, block_items,
+        most_queries, most_items = _block_rows(query_length, item_length)
+        blocks, shards = _block_counts(n_q, n_i, block_queries or most_queries, block_items or most_items,
                                        spark.sparkContext.defaultParallelism)
         split = {"_blocks": F.lit(blocks), "_shards": F.lit(shards)}
         q, it = q.withColumns(split), it.withColumns(split)
@@ -94,6 +116,12 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
 
     loaded: list[Score] = []
 
+    def first_k(rows: np.ndarray, cols: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Places of each row's ``k`` largest keys; of equal keys, the smaller column comes first."""
+        order = np.lexsort((cols, -keys, rows))
+        rows = rows[order]
+        return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+
     def best(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if not loaded:
             loaded.append(make_score() if make_score else lambda q, i: q @ i.T)
@@ -108,23 +136,29 @@ def top_k_by_dot(queries: DataFrame, items: DataFrame, k: int = 10,
         imat = np.vstack(idf["_iv"].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
         ikeys = idf["_ik"].to_numpy()
         outs = []
-        for start in range(0, len(qdf), 512):
-            part = qdf.iloc[start:start + 512]
+        for start in range(0, len(qdf), SCORED_QUERIES):
+            part = qdf.iloc[start:start + SCORED_QUERIES]
+            qkeys = part["_qk"].to_numpy()
             qmat = np.vstack(part["_qv"].map(lambda v: np.asarray(v, dtype="float64")).to_numpy())
-            scores = loaded[0](qmat, imat)
-            if exclude_same_key:
-                same = part["_qk"].to_numpy()[:, None] == ikeys[None, :]
-                scores = np.where(same, -np.inf, scores)
-            rounded = np.round(scores, SCORE_DECIMALS)
-            take = min(k, imat.shape[0])
-            order = np.argsort(-rounded, axis=1, kind="stable")[:, :take]
-            rows = np.repeat(np.arange(len(part)), take)
-            cols = order.reshape(-1)
-            picked = scores[rows, cols]
-            keep = np.isfinite(picked)
-            outs.append(pd.DataFrame({
-                "_qk": part["_qk"].to_numpy()[rows][keep], "_ik": ikeys[cols][keep],
-                "score": picked[keep], "_key": rounded[rows, cols][keep]}))
+            found = []
+            for at in range(0, len(imat), SCORED_ITEMS):
+                scores = loaded[0](qmat, imat[at:at + SCORED_ITEMS])
+                if exclude_same_key:
+                    same = qkeys[:, None] == ikeys[None, at:at + SCORED_ITEMS]
+                    scores = np.where(same, -np.inf, scores)
+                rounded = np.round(scores, SCORE_DECIMALS)
+                rounded[np.isnan(rounded)] = -np.inf
+                take = min(k, rounded.shape[1])
+                least = np.partition(rounded, -take, axis=1)[:, -take]
+                rows, cols = np.nonzero(rounded >= least[:, None])
+                kept = first_k(rows, cols, rounded[rows, cols])
+                rows, cols = rows[kept], cols[kept]
+                found.append((rows, cols + at, scores[rows, cols], rounded[rows, cols]))
+            rows, cols, picked, keys = map(np.concatenate, zip(*found, strict=True))
+            kept = first_k(rows, cols, keys)
+            kept = kept[np.isfinite(picked[kept])]
+            outs.append(pd.DataFrame({"_qk": qkeys[rows[kept]], "_ik": ikeys[cols[kept]],
+                                      "score": picked[kept], "_key": keys[kept]}))
         return pd.concat(outs, ignore_index=True) if outs else empty
 
     schema = f"_qk {out_key_type}, _ik {item_key_type}, score double, _key double"

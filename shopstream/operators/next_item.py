@@ -33,7 +33,7 @@ def window_vectors(windows: DataFrame, items: DataFrame, dimension: int) -> Data
 
 def score_item_chunks(windows: DataFrame, items: DataFrame, make_score: Callable[[], Score] | None = None,
                       k: int = 10, window_col: str = "vector", item_col: str = "vector",
-                      block_items: int = 4096) -> DataFrame:
+                      block_items: int | None = None) -> DataFrame:
     """``(request_id, rank, product_sku_hash, score)``: the best items by a model's scores.
 
     ``make_score`` loads the model in a worker: a function from the arrays in

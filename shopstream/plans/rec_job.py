@@ -184,8 +184,9 @@ def item_model_sweep(spark: SparkSession, root: str, configs: tuple[tuple[int, i
     steps = RunSteps(spark, "item_model_sweep", run_id or uuid.uuid4().hex[:12])
     training = steps.step("training_sessions", lambda: training_sessions(spark, root))
     vocab = steps.step("vocabulary", lambda: rec_prep.item_vocabulary(training))
-    pairs = steps.step("pairs", lambda: embeddings.item_pairs(
-        training.where(F.col("split") == "train"), max(window for _, window in configs)))
+    widest = max(window for _, window in configs)
+    pairs = steps.step("numbered_pairs", lambda: embeddings.numbered_pairs(
+        embeddings.item_pairs(training.where(F.col("split") == "train"), widest), vocab, widest))
 
     @inheritable_thread_target(spark)
     def measure(config: tuple[int, int]) -> tuple:

@@ -43,6 +43,27 @@ def test_blocked_top_k_equals_brute_force(spark, block_items):
     assert len(by_q) == len(queries)
 
 
+def test_top_k_of_more_items_than_are_multiplied_at_once(spark):
+    rng = np.random.default_rng(5)
+    imat, qmat = rng.integers(-2, 3, size=(9000, 3)).astype(float), rng.integers(-2, 3, size=(40, 3)).astype(float)
+    it = spark.createDataFrame([(f"i{j:04d}", row.tolist()) for j, row in enumerate(imat)],
+                               "product_sku_hash string, unit array<double>")
+    qs = spark.createDataFrame([(q, row.tolist()) for q, row in enumerate(qmat)],
+                               "request_id bigint, vector array<double>")
+    got = top_k_by_dot(qs, it, 7, block_items=9000).orderBy("request_id", "rank").collect()
+    want = np.argsort(-(qmat @ imat.T), axis=1, kind="stable")[:, :7]
+    assert [(r.request_id, r.product_sku_hash) for r in got] == [
+        (q, f"i{j:04d}") for q, row in enumerate(want) for j in row]
+
+
+def test_search_copies_few_rows_of_large_tables():
+    from shopstream.operators import knn
+    queries, items = 150_000, 750_000
+    blocks, shards = knn._block_counts(queries, items, *knn._block_rows(48, 48), parallelism=12)
+    assert blocks * shards >= 12
+    assert items * blocks + queries * shards < 8 * (items + queries)
+
+
 def test_similar_items_never_lists_itself(spark):
     u = units(spark, [(f"k{i}", [1.0, float(i % 3)]) for i in range(15)])
     sim = recommend.similar_items(u).collect()
@@ -165,3 +186,17 @@ def test_item_vectors_do_not_depend_on_how_sessions_are_spread(spark):
     assert len(one) == 32 and all(one[k] @ many[k] > 0.999 for k in one)
     near = np.mean([one["k00"] @ one[f"k0{i}"] for i in range(1, 8)])
     assert near > np.mean([one["k00"] @ one[f"k1{i}"] for i in range(8)]) + 0.05
+
+
+def test_factors_are_copied_no_more_often_when_pairs_grow():
+    from shopstream.operators.embeddings import factor_blocks
+    assert [factor_blocks(n) for n in (0, 1, 400_000, 4_000_000, 24_000_000)] == [0, 1, 2, 2, 2]
+
+
+def test_one_table_of_pairs_serves_every_window(spark):
+    from shopstream.operators import embeddings
+    sessions = spark.createDataFrame([(["a", "b", "x", "a"],), (["a", "c", "b"],)], "items array<string>")
+    vocabulary = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "product_sku_hash string, id int")
+    pairs = embeddings.numbered_pairs(embeddings.item_pairs(sessions, 3), vocabulary, 3)
+    assert {(r.item_id, r.near_id): r.within for r in pairs.collect() if r.item_id < r.near_id} == {
+        (1, 2): [1, 3, 3], (1, 3): [1, 1, 1], (2, 3): [1, 1, 1]}
